@@ -103,3 +103,163 @@ def filter_text(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY) ->
 def route_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv.route_files(headers(spark, data_dir), items(spark, data_dir))
 
+
+
+# ----------------------------------------------------------------- reference SQL
+# DuckDB SQL over the same tables (registered as views under their names),
+# stating what each job returns; the tests compare the jobs with it.
+
+
+def _dec(col: str, p: int = 18, s: int = 2) -> str:
+    return rf"CASE WHEN regexp_full_match({col}, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST({col} AS DECIMAL({p},{s})) END"
+
+
+def _ts(col: str) -> str:
+    return (
+        rf"COALESCE(CASE WHEN regexp_full_match({col}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+        rf"THEN try_strptime({col}, '%d/%m/%Y %H:%M:%S') END, "
+        rf"CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(Z|[+-][0-9]{{2}}:?[0-9]{{2}})?') "
+        rf"THEN try_strptime(substr({col}, 1, 19), '%Y-%m-%dT%H:%M:%S') END)"
+    )
+
+
+_LATEST_CTE = f"""
+latest AS (
+  SELECT chave_acesso, cpf_cnpj_emitente, uf_emitente, uf_destinatario, {_ts('data_emissao')} AS data_emissao,
+         evento_mais_recente, ts AS data_hora_evento, {_dec('valor_nota_fiscal')} AS valor_nota_fiscal,
+         COALESCE(evento_mais_recente = 'Cancelamento', false) AS cancelada, n_linhas
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY chave_acesso ORDER BY ts DESC NULLS LAST) AS rn,
+           COUNT(*) OVER (PARTITION BY chave_acesso) AS n_linhas
+    FROM (SELECT *, {_ts('data_hora_evento')} AS ts FROM nf_headers)
+  ) WHERE rn = 1
+)"""
+
+_LINES_CTE = f"""
+lines AS (
+  SELECT chave_acesso, numero_produto, any_value(codigo_ncm_sh) AS codigo_ncm_sh, any_value(cfop) AS cfop,
+         max({_dec('valor_total')}) AS valor
+  FROM nf_items GROUP BY chave_acesso, numero_produto
+)"""
+
+COUNT_INVOICES_SQL = "SELECT COUNT(*) AS Quantidade_Notas_Fiscais FROM nf_headers"
+
+REVENUE_BY_STATE_SQL = f"""
+SELECT uf_emitente, CAST(SUM(v) AS DECIMAL(38,2)) AS total_vendas, MAX(v) AS maior_nota, COUNT(*) AS notas
+FROM (SELECT uf_emitente, {_dec('valor_nota_fiscal')} AS v FROM nf_headers) GROUP BY uf_emitente
+"""
+
+TOP_STATES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_vendas DESC, uf_emitente) AS INTEGER) AS posicao, uf_emitente, total_vendas
+FROM ({REVENUE_BY_STATE_SQL}) WHERE total_vendas IS NOT NULL
+ORDER BY total_vendas DESC, uf_emitente LIMIT 5
+"""
+
+COUNT_INVOICE_ITEMS_SQL = """
+SELECT h.chave_acesso, CAST(COUNT(i.chave_acesso) AS BIGINT) AS Quantidade_Itens
+FROM (SELECT DISTINCT chave_acesso FROM nf_headers) h LEFT JOIN nf_items i ON h.chave_acesso = i.chave_acesso
+GROUP BY h.chave_acesso
+"""
+
+LATEST_INVOICE_EVENTS_SQL = f"""
+WITH {_LATEST_CTE}
+SELECT chave_acesso, cpf_cnpj_emitente, uf_emitente, data_emissao, evento_mais_recente, data_hora_evento,
+       valor_nota_fiscal, cancelada, n_linhas FROM latest
+"""
+
+MONTHLY_REVENUE_BY_STATE_SQL = f"""
+WITH {_LATEST_CTE}
+SELECT uf_emitente, strftime(data_emissao, '%Y-%m') AS mes, COUNT(*) AS notas,
+       CAST(SUM(valor_nota_fiscal) AS DECIMAL(38,2)) AS receita
+FROM latest WHERE NOT cancelada AND data_emissao IS NOT NULL GROUP BY 1, 2
+"""
+
+INTERSTATE_FLOWS_SQL = f"""
+WITH {_LATEST_CTE}
+SELECT uf_emitente, uf_destinatario, COUNT(*) AS notas, CAST(SUM(valor_nota_fiscal) AS DECIMAL(38,2)) AS receita,
+       COALESCE(uf_emitente <> uf_destinatario, false) AS interestadual
+FROM latest WHERE NOT cancelada GROUP BY 1, 2
+"""
+
+TOP_ISSUERS_SQL = f"""
+WITH {_LATEST_CTE},
+per AS (SELECT cpf_cnpj_emitente, CAST(SUM(valor_nota_fiscal) AS DECIMAL(38,2)) AS receita, COUNT(*) AS notas
+        FROM latest WHERE NOT cancelada GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY receita DESC NULLS LAST, cpf_cnpj_emitente) AS INTEGER) AS posicao,
+       cpf_cnpj_emitente, receita, notas
+FROM per ORDER BY receita DESC NULLS LAST, cpf_cnpj_emitente LIMIT 10
+"""
+
+REVENUE_BY_NCM_SQL = f"""
+WITH {_LINES_CTE}
+SELECT l.codigo_ncm_sh, n.ncm_sh, COUNT(*) AS linhas, COUNT(DISTINCT chave_acesso) AS notas,
+       CAST(SUM(valor) AS DECIMAL(38,2)) AS receita
+FROM lines l LEFT JOIN (SELECT codigo_ncm_sh, MIN(ncm_sh) AS ncm_sh FROM nf_items GROUP BY 1) n
+  ON l.codigo_ncm_sh IS NOT DISTINCT FROM n.codigo_ncm_sh
+GROUP BY l.codigo_ncm_sh, n.ncm_sh
+"""
+
+CFOP_SUMMARY_SQL = f"""
+WITH {_LINES_CTE}
+SELECT cfop, CASE WHEN cfop LIKE '5%' THEN 'interno' WHEN cfop LIKE '6%' THEN 'interestadual'
+                  WHEN cfop LIKE '7%' THEN 'exterior' ELSE 'outro' END AS escopo,
+       COUNT(*) AS linhas, COUNT(DISTINCT chave_acesso) AS notas, CAST(SUM(valor) AS DECIMAL(38,2)) AS receita
+FROM lines GROUP BY cfop
+"""
+
+HEADER_ITEM_RECONCILIATION_SQL = f"""
+WITH {_LATEST_CTE}, {_LINES_CTE.strip()},
+per AS (SELECT chave_acesso, COUNT(*) AS n_itens, CAST(SUM(valor) AS DECIMAL(38,2)) AS soma_itens FROM lines GROUP BY 1),
+j AS (SELECT COALESCE(l.chave_acesso, p.chave_acesso) AS chave_acesso, l.valor_nota_fiscal, p.soma_itens,
+             p.n_itens, l.chave_acesso IS NOT NULL AS has_h
+      FROM latest l FULL OUTER JOIN per p ON l.chave_acesso = p.chave_acesso)
+SELECT chave_acesso, valor_nota_fiscal, soma_itens, CAST(COALESCE(n_itens, 0) AS BIGINT) AS n_itens,
+       CAST(valor_nota_fiscal - soma_itens AS DECIMAL(38,2)) AS diferenca,
+       CASE WHEN NOT has_h THEN 'sem_cabecalho' WHEN n_itens IS NULL THEN 'sem_itens'
+            WHEN valor_nota_fiscal - soma_itens = 0 THEN 'confere' ELSE 'diverge' END AS situacao
+FROM j
+"""
+
+JOIN_HEADERS_ITEMS_SQL = f"""
+SELECT h.chave_acesso, h.uf_emitente, h.municipio_emitente, h.evento_mais_recente, i.numero_produto,
+       i.descricao_produto, {_dec('i.valor_total')} AS valor_total
+FROM nf_headers h JOIN nf_items i ON h.chave_acesso = i.chave_acesso
+"""
+
+AVG_ITEM_VALUE_BY_CITY_SQL = f"""
+SELECT upper(h.municipio_emitente) AS cidade, AVG({_dec('i.valor_total')}) AS media_valor_total, COUNT(*) AS linhas
+FROM nf_headers h JOIN nf_items i ON h.chave_acesso = i.chave_acesso
+WHERE h.municipio_emitente IS NOT NULL GROUP BY 1
+"""
+
+FILTER_TEXT_SQL = """
+SELECT chave_acesso, municipio_emitente, uf_emitente, data_hora_evento, arquivo
+FROM nf_headers WHERE upper(municipio_emitente) = upper('são jerônimo do açaí')
+"""
+
+ROUTE_FILES_SQL = """
+SELECT arquivo, CASE WHEN arquivo LIKE '%Cabecalho.csv' THEN 'cabecalho' WHEN arquivo LIKE '%Itens.csv' THEN 'itens'
+                     ELSE 'ignorado' END AS destino, CAST(SUM(n) AS BIGINT) AS linhas
+FROM (SELECT arquivo, COUNT(*) AS n FROM nf_headers GROUP BY 1 UNION ALL SELECT arquivo, COUNT(*) FROM nf_items GROUP BY 1)
+GROUP BY arquivo
+"""
+
+LOAD_INVOICE_HEADERS_SQL = f"""
+SELECT chave_acesso, modelo, serie, numero, natureza_operacao, {_ts('data_emissao')} AS data_emissao,
+       evento_mais_recente, {_ts('data_hora_evento')} AS data_hora_evento, cpf_cnpj_emitente, razao_social_emitente,
+       inscricao_estadual_emitente, uf_emitente, municipio_emitente, cnpj_destinatario, nome_destinatario,
+       uf_destinatario, indicador_ie_destinatario, destino_operacao, consumidor_final, presenca_comprador,
+       {_dec('valor_nota_fiscal')} AS valor_nota_fiscal
+FROM nf_headers
+"""
+
+LOAD_INVOICE_ITEMS_SQL = f"""
+SELECT chave_acesso, modelo, serie, numero, natureza_operacao, {_ts('data_emissao')} AS data_emissao,
+       cpf_cnpj_emitente, razao_social_emitente, inscricao_estadual_emitente, uf_emitente, municipio_emitente,
+       cnpj_destinatario, nome_destinatario, uf_destinatario, indicador_ie_destinatario, destino_operacao,
+       consumidor_final, presenca_comprador,
+       CASE WHEN regexp_full_match(numero_produto, '[0-9]+') THEN TRY_CAST(numero_produto AS INTEGER) END AS numero_produto,
+       descricao_produto, codigo_ncm_sh, ncm_sh, cfop, {_dec('quantidade', 18, 4)} AS quantidade, unidade,
+       {_dec('valor_unitario', 28, 10)} AS valor_unitario, {_dec('valor_total')} AS valor_total
+FROM nf_items
+"""
