@@ -78,3 +78,94 @@ def meal_voucher_roster(
     df = roster(spark, data_dir, cutoff)
     export_roster(df, out_dir or run_dir(spark, "roster"))
     return df
+
+
+# ----------------------------------------------------------------- reference SQL
+# DuckDB SQL over the same tables, stating each job's result with the default
+# cutoff 2025-05-15; the tests compare the jobs with it.
+
+_CUT = "DATE '2025-05-15'"
+_RET = (
+    "CASE WHEN lower(trim(unnamed_3)) LIKE 'retorno%' AND regexp_matches(trim(unnamed_3), '[0-9]{2}/[0-9]{2}$') "
+    "THEN CAST(try_strptime('2025-' || regexp_extract(trim(unnamed_3), '([0-9]{2})/([0-9]{2})$', 2) || '-' || "
+    "regexp_extract(trim(unnamed_3), '([0-9]{2})/([0-9]{2})$', 1), '%Y-%m-%d') AS DATE) END"
+)
+_STATE = (
+    "CASE WHEN upper(trim(sindicato)) LIKE 'SINDPD SP%' THEN 'São Paulo' "
+    "WHEN upper(trim(sindicato)) LIKE 'SINDPPD RS%' THEN 'Rio Grande do Sul' "
+    "WHEN upper(trim(sindicato)) LIKE 'SITEPD PR%' THEN 'Paraná' "
+    "WHEN upper(trim(sindicato)) LIKE 'SINDPD RJ%' THEN 'Rio de Janeiro' END"
+)
+
+EXTRACT_RETURN_DATES_SQL = f"SELECT matricula, unnamed_3, {_RET} AS data_retorno FROM hr_leaves"
+
+LEAVE_DAYS_SQL = f"""
+SELECT matricula, MAX(ret) AS data_retorno, bool_or(ret IS NULL OR ret >= {_CUT}) AS ainda_afastado,
+       CAST(CASE WHEN bool_or(ret IS NULL OR ret >= {_CUT}) THEN 0 ELSE date_diff('day', MAX(ret), {_CUT}) END AS INTEGER)
+         AS qtde_dias_licenca
+FROM (SELECT matricula, {_RET} AS ret FROM hr_leaves) GROUP BY matricula
+"""
+
+UNION_TERMS_SQL = f"""
+WITH k AS (SELECT DISTINCT matricula, sindicato, upper(trim(sindicato)) AS u, {_STATE} AS estado FROM hr_employees),
+r AS (SELECT estado, MAX(CASE WHEN regexp_full_match(trim(valor), '-?[0-9]+(\\.[0-9]+)?')
+                             THEN TRY_CAST(trim(valor) AS DECIMAL(18,2)) END) AS valor_diario_sindicato
+      FROM union_rates GROUP BY 1),
+d AS (SELECT upper(trim(sindicato)) AS u, MAX(CASE WHEN regexp_full_match(trim(dias_uteis), '[0-9]+')
+                                               THEN TRY_CAST(trim(dias_uteis) AS INTEGER) END) AS dias_uteis_base
+      FROM union_workdays GROUP BY 1)
+SELECT k.matricula, k.sindicato, k.estado, r.valor_diario_sindicato, d.dias_uteis_base
+FROM k LEFT JOIN r ON r.estado = k.estado LEFT JOIN d ON d.u = k.u
+"""
+
+VACATION_DAYS_SQL = f"""
+WITH t AS ({UNION_TERMS_SQL}),
+v AS (SELECT matricula, LEAST(COALESCE(SUM(CASE WHEN regexp_full_match(trim(dias_de_ferias), '[0-9]+')
+                                             THEN TRY_CAST(trim(dias_de_ferias) AS INTEGER) END), 0), 30) AS d
+      FROM hr_vacations GROUP BY 1)
+SELECT t.matricula, CAST(COALESCE(v.d, 0) AS INTEGER) AS dias_ferias_corridos,
+       CAST(CASE WHEN COALESCE(v.d, 0) = 0 THEN 0 WHEN t.dias_uteis_base IS NULL THEN NULL
+                 ELSE (2 * t.dias_uteis_base * v.d + 30) // 60 END AS INTEGER) AS qtde_dias_ferias
+FROM t LEFT JOIN v ON v.matricula = t.matricula
+"""
+
+_TERM_DATE = (
+    "COALESCE(CASE WHEN regexp_full_match(data_demissao, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}(:[0-9]{2}(\\.[0-9]+)?)?)?') "
+    "THEN CAST(try_strptime(substr(data_demissao, 1, 10), '%Y-%m-%d') AS DATE) END, "
+    "CASE WHEN regexp_full_match(data_demissao, '[0-9]{2}/[0-9]{2}/[0-9]{4}') AND CAST(substr(data_demissao, 7, 4) AS INTEGER) >= 100 "
+    "THEN CAST(try_strptime(data_demissao, '%d/%m/%Y') AS DATE) END)"
+)
+
+_STATUS_CTE = f"""
+e AS (SELECT DISTINCT matricula, empresa, titulo_do_cargo, sindicato FROM hr_employees),
+lv AS ({LEAVE_DAYS_SQL}),
+ab AS (SELECT DISTINCT matricula FROM hr_abroad),
+tm AS (SELECT matricula, bool_or(COALESCE(d >= {_CUT} AND upper(trim(comunicado_de_desligamento)) = 'OK', false)) AS hit
+       FROM (SELECT *, {_TERM_DATE} AS d FROM hr_terminations) GROUP BY matricula),
+st AS (
+  SELECT e.*, lv.qtde_dias_licenca,
+    CASE WHEN e.sindicato IS NULL OR trim(e.sindicato) = '' THEN 'sem_sindicato'
+         WHEN e.titulo_do_cargo IS NULL OR trim(e.titulo_do_cargo) = ''
+              OR regexp_matches(strip_accents(upper(e.titulo_do_cargo)),
+                                '(^|[^\\p{{L}}\\p{{N}}])(ESTAGIARIO|ESTAGIARIA|APRENDIZ|DIRETOR|DIRETORA)([^\\p{{L}}\\p{{N}}]|$)')
+              THEN 'cargo'
+         WHEN COALESCE(lv.ainda_afastado, false) THEN 'afastado'
+         WHEN ab.matricula IS NOT NULL THEN 'exterior'
+         WHEN COALESCE(tm.hit, false) THEN 'desligado' END AS motivo
+  FROM e LEFT JOIN lv ON lv.matricula = e.matricula LEFT JOIN ab ON ab.matricula = e.matricula
+         LEFT JOIN tm ON tm.matricula = e.matricula
+)"""
+
+ROSTER_EXCLUSIONS_SQL = f"WITH {_STATUS_CTE} SELECT matricula, motivo FROM st WHERE motivo IS NOT NULL"
+
+MEAL_VOUCHER_ROSTER_SQL = f"""
+WITH {_STATUS_CTE},
+ut AS ({UNION_TERMS_SQL}),
+vd AS ({VACATION_DAYS_SQL})
+SELECT st.matricula, st.empresa, st.titulo_do_cargo, st.sindicato, ut.valor_diario_sindicato,
+       CAST(CASE WHEN ut.dias_uteis_base IS NULL THEN NULL
+                 ELSE GREATEST(ut.dias_uteis_base - COALESCE(st.qtde_dias_licenca, 0), 0) END AS INTEGER) AS dias_uteis,
+       vd.qtde_dias_ferias, CAST(COALESCE(st.qtde_dias_licenca, 0) AS INTEGER) AS qtde_dias_licenca
+FROM st JOIN ut ON ut.matricula = st.matricula JOIN vd ON vd.matricula = st.matricula
+WHERE st.motivo IS NULL
+"""
