@@ -136,3 +136,32 @@ def intake_documents(
     ).parquet(f"{out}/rejected")
     VersionedTable(spark, f"{out}/registry").replace(intake.next_registry(registry, outcome))
     return outcome.select(*intake.OUTCOME_COLUMNS)
+
+
+# ----------------------------------------------------------------- reference SQL
+# DuckDB SQL over the same tables; the tests compare the jobs with it.
+
+_MIME = """CASE WHEN mime IS NOT NULL THEN lower(trim(mime))
+     WHEN lower(path) LIKE '%.xml' THEN 'application/xml'
+     WHEN lower(path) LIKE '%.jpg' OR lower(path) LIKE '%.jpeg' THEN 'image/jpeg'
+     WHEN lower(path) LIKE '%.png' THEN 'image/png'
+     WHEN lower(path) LIKE '%.pdf' THEN 'application/pdf' END"""
+
+READ_DOCUMENTS_SQL = f"""
+SELECT upload_id, path, m AS mime_efetivo,
+       CASE WHEN m IN ('text/xml', 'application/xml') THEN 'xml' WHEN m LIKE 'image/%' THEN 'image'
+            WHEN m = 'application/pdf' THEN 'pdf' ELSE 'rejected' END AS kind
+FROM (SELECT *, {_MIME} AS m FROM intake_docs)
+"""
+
+FINGERPRINT_DOCUMENTS_SQL = "SELECT upload_id, md5(content) AS imagem_hash FROM intake_docs"
+
+DUPLICATE_DOCUMENTS_SQL = """
+WITH h AS (SELECT upload_id, arrived_at, md5(content) AS imagem_hash FROM intake_docs),
+g AS (SELECT imagem_hash, COUNT(*) AS n_uploads, arg_min(upload_id, (arrived_at, upload_id)) AS primeiro,
+             list(upload_id ORDER BY upload_id) AS uploads
+      FROM h GROUP BY 1 HAVING COUNT(*) >= 2)
+SELECT g.imagem_hash, n_uploads, primeiro, uploads,
+       g.imagem_hash IN (SELECT imagem_hash FROM registry_invoices WHERE imagem_hash IS NOT NULL) AS ja_registrado
+FROM g
+"""

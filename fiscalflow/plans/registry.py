@@ -174,3 +174,101 @@ def apply_registry_edits(spark: SparkSession, data_dir: str, out_dir: str | None
     out = out_dir or run_dir(spark, "edits")
     nxt, rejected = reg.apply_registry_edits(registry(spark, data_dir), edits(spark, data_dir))
     return _publish(spark, out, nxt, rejected)
+
+
+# ----------------------------------------------------------------- reference SQL
+# DuckDB SQL over the same tables, stating each job's result with its default
+# parameters; the tests compare the jobs with it.
+
+_REG = "id, tipo_despesa, cnpj, data_emissao, valor_total, status, imagem_hash"
+
+
+def _check_digit(digits: str, weights: list[int]) -> str:
+    w = "[" + ", ".join(str(x) for x in weights) + "]"
+    total = f"list_sum(list_transform(range({len(weights)}), lambda i: TRY_CAST(substr({digits}, i + 1, 1) AS INTEGER) * {w}[i + 1]))"
+    return f"(CASE WHEN {total} % 11 < 2 THEN 0 ELSE 11 - {total} % 11 END)"
+
+
+_DIGITS = "regexp_replace(cnpj, '[^0-9]', '', 'g')"
+_CNPJ_OK = (
+    f"COALESCE(length({_DIGITS}) = 14 AND {_DIGITS} <> '00000000000000' "
+    f"AND TRY_CAST(substr({_DIGITS}, 13, 1) AS INTEGER) = {_check_digit(_DIGITS, [5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2])} "
+    f"AND TRY_CAST(substr({_DIGITS}, 14, 1) AS INTEGER) = {_check_digit(_DIGITS, [6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2])}, false)"
+)
+_BR_DATE = (
+    "CASE WHEN regexp_full_match(data_emissao, '[0-9]{2}/[0-9]{2}/[0-9]{4}') AND CAST(substr(data_emissao, 7, 4) AS INTEGER) >= 100 "
+    "THEN CAST(try_strptime(data_emissao, '%d/%m/%Y') AS DATE) END"
+)
+_ISO_DATE = (
+    "CASE WHEN regexp_full_match(data_emissao, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "THEN CAST(try_strptime(data_emissao, '%Y-%m-%d') AS DATE) END"
+)
+_AMOUNT = (
+    "CASE WHEN regexp_full_match(valor_total, '-?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST(valor_total AS DECIMAL(38,10)) END"
+)
+
+SCAN_TABLE_SQL = f"SELECT {_REG} FROM registry_invoices"
+
+SELECT_COLUMNS_SQL = "SELECT id, cnpj, data_emissao, valor_total, tipo_despesa, status FROM registry_invoices"
+
+FILTER_EXPRESSION_SQL = f"SELECT {_REG} FROM registry_invoices WHERE id % 2 != 0"
+
+LOOKUP_INVOICES_SQL = f"""
+SELECT {_REG} FROM registry_invoices WHERE id IN (SELECT id FROM registry_edits WHERE id IS NOT NULL)
+"""
+
+PAGINATE_SQL = """
+SELECT id, cnpj, data_emissao, valor_total, tipo_despesa, status, (SELECT COUNT(*) FROM registry_invoices) AS total
+FROM registry_invoices ORDER BY id LIMIT 10 OFFSET 10
+"""
+
+DELETE_INVOICES_SQL = f"""
+SELECT {_REG} FROM registry_invoices
+WHERE id NOT IN (SELECT id FROM registry_edits WHERE action = 'delete' AND id IS NOT NULL)
+"""
+
+VALIDATE_DATES_SQL = f"""
+SELECT data_emissao, COALESCE({_BR_DATE} IS NOT NULL, false) AS valido
+FROM (SELECT DISTINCT data_emissao FROM registry_invoices WHERE data_emissao IS NOT NULL)
+"""
+
+VALIDATE_CNPJ_SQL = f"""
+SELECT cnpj, {_CNPJ_OK} AS valido
+FROM (SELECT cnpj FROM registry_invoices UNION SELECT cpf_cnpj_emitente FROM nf_headers) WHERE cnpj IS NOT NULL
+"""
+
+REGISTRY_EXPENSE_SUMMARY_SQL = f"""
+SELECT CASE WHEN tipo_despesa IS NULL OR trim(tipo_despesa) = '' THEN NULL
+            ELSE strip_accents(upper(trim(tipo_despesa))) END AS categoria,
+       strftime(COALESCE({_BR_DATE}, {_ISO_DATE}), '%Y-%m') AS mes,
+       COUNT(*) AS notas, CAST(SUM({_AMOUNT}) AS DECIMAL(38,2)) AS total
+FROM registry_invoices GROUP BY 1, 2
+"""
+
+FORMAT_CURRENCY_SQL = f"""
+SELECT id, CASE WHEN a IS NULL THEN NULL ELSE
+         (CASE WHEN round(a, 2) < 0 THEN '-' ELSE '' END) || 'R$' || chr(160) ||
+         translate(format('{{:,.2f}}', abs(round(a, 2))), ',.', '.,') END AS valor_formatado
+FROM (SELECT id, {_AMOUNT} AS a FROM registry_invoices)
+"""
+
+UPDATE_INVOICES_SQL = f"""
+WITH u AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY edited_at DESC, edit_id DESC) AS rn
+                 FROM registry_edits WHERE action = 'update') WHERE rn = 1
+),
+r AS (SELECT id, tipo_despesa, cnpj, COALESCE({_BR_DATE}, {_ISO_DATE}) AS data_emissao,
+             CAST({_AMOUNT} AS DECIMAL(18,2)) AS valor_total, status, imagem_hash FROM registry_invoices)
+SELECT r.id,
+       CASE WHEN u.id IS NULL THEN r.tipo_despesa ELSE u.tipo_despesa END AS tipo_despesa,
+       CASE WHEN u.id IS NULL THEN r.cnpj ELSE u.cnpj END AS cnpj,
+       CASE WHEN u.id IS NULL THEN r.data_emissao
+            ELSE CASE WHEN regexp_full_match(u.data_emissao, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                      THEN CAST(try_strptime(u.data_emissao, '%Y-%m-%d') AS DATE)
+                      WHEN regexp_full_match(u.data_emissao, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+                      THEN CAST(try_strptime(u.data_emissao, '%d/%m/%Y') AS DATE) END END AS data_emissao,
+       CASE WHEN u.id IS NULL THEN r.valor_total ELSE TRY_CAST(u.valor_total AS DECIMAL(18,2)) END AS valor_total,
+       CASE WHEN u.id IS NULL THEN r.status ELSE u.status END AS status,
+       r.imagem_hash
+FROM r LEFT JOIN u ON u.id = r.id
+"""
