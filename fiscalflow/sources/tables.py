@@ -17,7 +17,8 @@ import json
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from fiscalflow.sources import fs
 
@@ -91,3 +92,47 @@ class VersionedTable:
     def append(self, df: DataFrame) -> str:
         """Publish a version holding the current rows plus ``df``'s rows."""
         return self._write(df, base=self.current_version())
+
+    def append_counted(self, df: DataFrame) -> int:
+        """Append ``df`` without de-duplicating; returns the number of rows appended.
+
+        The count is observed while the rows are written, not by a second job.
+        """
+        observation = Observation("append")
+        self.append(df.observe(observation, F.count(F.lit(1)).alias("rows")))
+        return int(observation.get["rows"])
+
+
+class VersionedTables:
+    """Several tables published together: all of a version or none of it.
+
+    Each version folder holds one sub-folder per table and a ``_COMMITTED``
+    marker written after every table has been written; readers take the
+    newest committed version.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def current_version(self) -> str | None:
+        found = []
+        for name in fs.list_names(self.spark, self.root):
+            m = _VERSION.match(name)
+            if m and fs.exists(self.spark, f"{self.root}/{name}/_COMMITTED"):
+                found.append((int(m.group(1)), name))
+        return sorted(found)[-1][1] if found else None
+
+    def read(self, table: str) -> DataFrame:
+        version = self.current_version()
+        if version is None:
+            raise FileNotFoundError(f"no committed version under {self.root}")
+        return self.spark.read.parquet(f"{self.root}/{version}/{table}")
+
+    def publish(self, tables: dict[str, DataFrame]) -> str:
+        numbers = _all_versions(self.spark, self.root)
+        name = f"v{(max(numbers) + 1 if numbers else 1):08d}-{uuid.uuid4().hex[:8]}"
+        for table, df in tables.items():
+            df.write.mode("errorifexists").parquet(f"{self.root}/{name}/{table}")
+        fs.write_text(self.spark, f"{self.root}/{name}/_COMMITTED", json.dumps(sorted(tables)))
+        return name
