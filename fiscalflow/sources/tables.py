@@ -77,21 +77,34 @@ class VersionedTable:
         numbers = _all_versions(self.spark, self.root)
         return f"v{(max(numbers) + 1 if numbers else 1):08d}-{uuid.uuid4().hex[:8]}"
 
-    def _write(self, df: DataFrame, base: str | None) -> str:
+    def _write(self, df: DataFrame, base: str | None, tag: str | None = None) -> str:
         name = self._next_name()
         # The manifest (naming the base of an appended version) is written
         # before the data, and read only once the data has committed.
-        fs.write_text(self.spark, f"{self.root}/{_MANIFESTS}/{name}.json", json.dumps({"base": base}))
+        manifest = json.dumps({"base": base, "tag": tag})
+        fs.write_text(self.spark, f"{self.root}/{_MANIFESTS}/{name}.json", manifest)
         df.write.mode("errorifexists").parquet(f"{self.root}/{name}")
         return name
 
-    def replace(self, df: DataFrame) -> str:
+    def replace(self, df: DataFrame, tag: str | None = None) -> str:
         """Publish ``df`` as the whole new contents; returns the version name."""
-        return self._write(df, base=None)
+        return self._write(df, base=None, tag=tag)
 
-    def append(self, df: DataFrame) -> str:
+    def append(self, df: DataFrame, tag: str | None = None) -> str:
         """Publish a version holding the current rows plus ``df``'s rows."""
-        return self._write(df, base=self.current_version())
+        return self._write(df, base=self.current_version(), tag=tag)
+
+    def find_tag(self, tag: str) -> str | None:
+        """The committed version written with ``tag`` (e.g. a micro-batch id), if any."""
+        for _, name in _committed_versions(self.spark, self.root):
+            text = fs.read_text(self.spark, f"{self.root}/{_MANIFESTS}/{name}.json")
+            if text and json.loads(text).get("tag") == tag:
+                return name
+        return None
+
+    def read_version(self, name: str) -> DataFrame:
+        """Only the rows written by one version (not its base chain)."""
+        return self.spark.read.parquet(f"{self.root}/{name}")
 
     def append_counted(self, df: DataFrame) -> int:
         """Append ``df`` without de-duplicating; returns the number of rows appended.
