@@ -9,6 +9,8 @@ re-uploaded document on the map side), never with a per-hash window.
 
 from __future__ import annotations
 
+import json
+import os
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -195,36 +197,75 @@ def replay_recorded_reply(doc: dict[str, Any]) -> list[str]:
     return [reply]
 
 
-def _extract_partitions(extractor: Extractor, fields: list[str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _reply_store(cache_dir: str):
+    """File system and base path of a reply cache (local path or any pyarrow URI)."""
+    from pyarrow import fs as pafs
+
+    if "://" in cache_dir and not cache_dir.startswith("file://"):
+        return pafs.FileSystem.from_uri(cache_dir)
+    return pafs.LocalFileSystem(), cache_dir.removeprefix("file://").removeprefix("file:")
+
+
+def _call_once(extractor: Extractor, doc: dict[str, Any], store) -> tuple[str | None, bool]:
+    """Call the extractor, or reuse the reply a previous attempt stored for this content."""
+    if store is not None:
+        from pyarrow import fs as pafs
+
+        fs, base = store
+        path = f"{base}/{doc['imagem_hash']}.json"
+        if fs.get_file_info(path).type == pafs.FileType.File:
+            with fs.open_input_stream(path) as f:
+                saved = json.loads(f.read().decode("utf-8"))
+            return saved["resposta"], saved["falhou"]
+    try:
+        parts = extractor(doc)
+        result = ("".join(p for p in parts if p is not None), False)
+    except Exception:
+        result = (None, True)
+    if store is not None:
+        fs, base = store
+        tmp = f"{base}/.{doc['imagem_hash']}.{os.getpid()}.tmp"
+        with fs.open_output_stream(tmp) as f:
+            f.write(json.dumps({"resposta": result[0], "falhou": result[1]}).encode("utf-8"))
+        fs.move(tmp, f"{base}/{doc['imagem_hash']}.json")
+    return result
+
+
+def _extract_partitions(
+    extractor: Extractor, fields: list[str], cache_dir: str | None
+) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store = None
+        if cache_dir is not None:
+            store = _reply_store(cache_dir)
+            store[0].create_dir(store[1], recursive=True)
         for batch in batches:
             hashes, replies, failed = [], [], []
             for rec in batch[fields].to_dict("records"):
                 doc = {k: (None if v is pd.NA else v) for k, v in rec.items()}
-                try:
-                    parts = extractor(doc)
-                    replies.append("".join(p for p in parts if p is not None))
-                    failed.append(False)
-                except Exception:
-                    replies.append(None)
-                    failed.append(True)
+                reply, fail = _call_once(extractor, doc, store)
                 hashes.append(rec["imagem_hash"])
+                replies.append(reply)
+                failed.append(fail)
             yield pd.DataFrame({"imagem_hash": hashes, "resposta": replies, "falhou": failed})
 
     return run
 
 
-def call_extractor(distinct_docs: DataFrame, extractor: Extractor) -> DataFrame:
+def call_extractor(distinct_docs: DataFrame, extractor: Extractor, cache_dir: str | None = None) -> DataFrame:
     """Call ``extractor`` once per row of ``distinct_docs`` (one row per content).
 
     The extractor receives a dict with ``prompt``, ``mime`` and ``content``
     plus every other column, and returns text parts or raises; a failure
     affects only its own row.  Runs in ``mapInPandas`` with small Arrow
     batches, so the Python workers never hold a whole partition of bytes.
+    With ``cache_dir`` (a shared folder), each reply is saved under its
+    content hash as soon as it arrives, and a retried task reuses saved
+    replies instead of calling again.
     """
     ship_package(distinct_docs.sparkSession)
     fields = distinct_docs.columns
-    return distinct_docs.mapInPandas(_extract_partitions(extractor, fields), EXTRACTION_SCHEMA)
+    return distinct_docs.mapInPandas(_extract_partitions(extractor, fields, cache_dir), EXTRACTION_SCHEMA)
 
 
 def extraction_inputs(docs: DataFrame, prompts: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:

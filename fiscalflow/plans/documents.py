@@ -59,7 +59,27 @@ def classify_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.classify_expenses(uploads(spark, data_dir))
 
 
-def resolve_prompts(spark: SparkSession, data_dir: str, stored_prompt: str | None = None) -> DataFrame:
+def save_settings_prompt(spark: SparkSession, settings_root: str, prompt: str | None) -> None:
+    """Replace (or create) the single settings row holding the extraction prompt."""
+    row = spark.createDataFrame([(1, prompt)], "id long, prompt string")
+    VersionedTable(spark, settings_root).replace(row)
+
+
+def stored_settings_prompt(spark: SparkSession, settings_root: str) -> str | None:
+    """The prompt of the first settings row, or None without settings."""
+    store = VersionedTable(spark, settings_root)
+    if not store.exists():
+        return None
+    first = store.read().orderBy("id").select("prompt").first()
+    return first[0] if first else None
+
+
+def resolve_prompts(
+    spark: SparkSession, data_dir: str, stored_prompt: str | None = None, settings_root: str | None = None
+) -> DataFrame:
+    """Each supported upload's prompt: the stored settings prompt when non-empty, else the kind's default."""
+    if settings_root is not None:
+        stored_prompt = stored_settings_prompt(spark, settings_root)
     return ops.resolve_prompts(uploads(spark, data_dir), stored_prompt)
 
 
@@ -82,7 +102,9 @@ def extract_documents(
     docs = uploads(spark, data_dir)
     prompts = ops.resolve_prompts(docs, None)
     inputs = ops.extraction_inputs(docs, prompts, RECORDED)
-    ops.call_extractor(inputs, extractor).write.mode("errorifexists").parquet(f"{out}/replies")
+    ops.call_extractor(inputs, extractor, cache_dir=f"{out}/reply_cache").write.mode("errorifexists").parquet(
+        f"{out}/replies"
+    )
     replies = spark.read.parquet(f"{out}/replies")
     routed = ops.read_documents(docs).filter(F.col("kind").isin(*ops.EXTRACTED_KINDS))
     hashed = routed.select("upload_id", fingerprint(F.col("content")).alias("imagem_hash"))

@@ -51,6 +51,7 @@ def decide_intake(
     seen_hashes: DataFrame | None = None,
     stored_prompt: str | None = None,
     extra: tuple[str, ...] = (),
+    reply_cache: str | None = None,
 ) -> DataFrame:
     """Outcome of every upload (see module doc); extraction output is written under ``work_dir``."""
     routed = docs_ops.read_documents(uploads).withColumn("imagem_hash", fingerprint(F.col("content")))
@@ -94,7 +95,9 @@ def decide_intake(
         "upload_id", "imagem_hash", "prompt", F.col("mime_efetivo").alias("mime"), "content", *extra
     )
     replies_path = f"{work_dir}/extracted"
-    docs_ops.call_extractor(inputs, extractor).write.mode("errorifexists").parquet(replies_path)
+    docs_ops.call_extractor(inputs, extractor, cache_dir=reply_cache or f"{work_dir}/reply_cache").write.mode(
+        "errorifexists"
+    ).parquet(replies_path)
     replies = spark.read.parquet(replies_path)
     scan_ids = scans.select("upload_id", "imagem_hash")
     parsed = docs_ops.parse_extractions(scan_ids.join(replies, "imagem_hash").select("upload_id", "resposta"))

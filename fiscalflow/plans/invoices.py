@@ -142,8 +142,29 @@ lines AS (
   FROM nf_items GROUP BY chave_acesso, numero_produto
 )"""
 
+def _check_digit_sql(digits: str, weights: list[int]) -> str:
+    w = "[" + ", ".join(str(x) for x in weights) + "]"
+    total = f"list_sum(list_transform(range({len(weights)}), lambda i: TRY_CAST(substr({digits}, i + 1, 1) AS INTEGER) * {w}[i + 1]))"
+    return f"(CASE WHEN {total} % 11 < 2 THEN 0 ELSE 11 - {total} % 11 END)"
+
+
+def cnpj_check_sql(col: str) -> str:
+    """DuckDB expression: the CNPJ rule (14 digits, not all zeros, both check digits)."""
+    digits = f"regexp_replace({col}, '[^0-9]', '', 'g')"
+    return (
+        f"COALESCE(length({digits}) = 14 AND {digits} <> '00000000000000' "
+        f"AND TRY_CAST(substr({digits}, 13, 1) AS INTEGER) = {_check_digit_sql(digits, [5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2])} "
+        f"AND TRY_CAST(substr({digits}, 14, 1) AS INTEGER) = {_check_digit_sql(digits, [6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2])}, false)"
+    )
+
+
 COUNT_INVOICES_SQL = "SELECT COUNT(*) AS Quantidade_Notas_Fiscais FROM nf_headers"
 
+INVALID_ISSUER_CNPJS_SQL = f"""
+SELECT cpf_cnpj_emitente, COUNT(*) AS linhas, COUNT(DISTINCT chave_acesso) AS notas
+FROM nf_headers GROUP BY cpf_cnpj_emitente HAVING NOT {cnpj_check_sql('cpf_cnpj_emitente')}
+"""
+
 REVENUE_BY_STATE_SQL = f"""
 SELECT uf_emitente, CAST(SUM(v) AS DECIMAL(38,2)) AS total_vendas, MAX(v) AS maior_nota, COUNT(*) AS notas
 FROM (SELECT uf_emitente, {_dec('valor_nota_fiscal')} AS v FROM nf_headers) GROUP BY uf_emitente

@@ -20,6 +20,7 @@ from fiscalflow.operators import documents as docs_ops
 from fiscalflow.operators import registry as reg
 from fiscalflow.session import run_dir
 from fiscalflow.operators.ids import with_row_index
+from fiscalflow.plans.invoices import cnpj_check_sql
 from fiscalflow.sources.exports import export_indexed_csv, json_records
 from fiscalflow.sources.tables import VersionedTable, read_table
 
@@ -183,18 +184,7 @@ def apply_registry_edits(spark: SparkSession, data_dir: str, out_dir: str | None
 _REG = "id, tipo_despesa, cnpj, data_emissao, valor_total, status, imagem_hash"
 
 
-def _check_digit(digits: str, weights: list[int]) -> str:
-    w = "[" + ", ".join(str(x) for x in weights) + "]"
-    total = f"list_sum(list_transform(range({len(weights)}), lambda i: TRY_CAST(substr({digits}, i + 1, 1) AS INTEGER) * {w}[i + 1]))"
-    return f"(CASE WHEN {total} % 11 < 2 THEN 0 ELSE 11 - {total} % 11 END)"
-
-
-_DIGITS = "regexp_replace(cnpj, '[^0-9]', '', 'g')"
-_CNPJ_OK = (
-    f"COALESCE(length({_DIGITS}) = 14 AND {_DIGITS} <> '00000000000000' "
-    f"AND TRY_CAST(substr({_DIGITS}, 13, 1) AS INTEGER) = {_check_digit(_DIGITS, [5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2])} "
-    f"AND TRY_CAST(substr({_DIGITS}, 14, 1) AS INTEGER) = {_check_digit(_DIGITS, [6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2])}, false)"
-)
+_CNPJ_OK = cnpj_check_sql("cnpj")
 _BR_DATE = (
     "CASE WHEN regexp_full_match(data_emissao, '[0-9]{2}/[0-9]{2}/[0-9]{4}') AND CAST(substr(data_emissao, 7, 4) AS INTEGER) >= 100 "
     "THEN CAST(try_strptime(data_emissao, '%d/%m/%Y') AS DATE) END"

@@ -226,3 +226,51 @@ def test_documents_against_python(spark, sf001, odd, folder):
 
     for r in documents.classify_expenses(docs).collect():
         assert r.tipo_despesa == py_category(decoded[r.upload_id]), r.upload_id
+
+
+def test_settings_prompt_and_resolution(spark, sf001, tmp_path):
+    from fiscalflow.plans import documents as plans
+
+    root = str(tmp_path / "settings")
+    assert plans.stored_settings_prompt(spark, root) is None
+    default = {r.origem for r in plans.resolve_prompts(spark, sf001, settings_root=root).collect()}
+    assert default == {"padrao"}
+    plans.save_settings_prompt(spark, root, "   ")
+    plans.save_settings_prompt(spark, root, "Extraia os campos.")
+    out = plans.resolve_prompts(spark, sf001, settings_root=root).collect()
+    assert {(r.origem, r.prompt) for r in out} == {("configuracao", "Extraia os campos.")}
+    plans.save_settings_prompt(spark, root, "")
+    assert {r.origem for r in plans.resolve_prompts(spark, sf001, settings_root=root).collect()} == {"padrao"}
+
+
+def test_extractor_called_once_per_content(spark, tmp_path):
+    """A made-up extractor that counts its calls through marker files."""
+    calls = tmp_path / "calls"
+    calls.mkdir()
+
+    def counting(doc):
+        import os
+        import uuid
+
+        open(os.path.join(str(calls), uuid.uuid4().hex), "w").close()
+        if doc["content"] == b"bad":
+            raise ValueError("made-up failure")
+        return ['{"valor": 1}']
+
+    rows = [(1, "image/png", "a.png", b"x"), (2, "image/png", "b.png", b"x"), (3, "application/pdf", "c.pdf", b"bad"),
+            (4, "text/xml", "d.xml", b"<a/>")]
+    docs = spark.createDataFrame(rows, "upload_id long, mime string, path string, content binary").withColumn(
+        "arrived_at", F.current_timestamp()
+    )
+    prompts = documents.resolve_prompts(docs, None)
+    cache = str(tmp_path / "cache")
+    out = {r.upload_id: r for r in documents.extract_documents(docs, counting, prompts).collect()}
+    assert set(out) == {1, 2, 3}
+    assert out[1].resposta == out[2].resposta == '{"valor": 1}' and not out[1].falhou
+    assert out[3].falhou and out[3].resposta is None
+    n_first = len(os.listdir(calls))
+    assert n_first == 2
+    inputs = documents.extraction_inputs(docs, prompts)
+    documents.call_extractor(inputs, counting, cache_dir=cache).collect()
+    documents.call_extractor(inputs, counting, cache_dir=cache).collect()
+    assert len(os.listdir(calls)) == n_first + 2

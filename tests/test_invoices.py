@@ -25,6 +25,7 @@ PAIRS = [
     (P.route_files, P.ROUTE_FILES_SQL),
     (P.load_invoice_headers, P.LOAD_INVOICE_HEADERS_SQL),
     (P.load_invoice_items, P.LOAD_INVOICE_ITEMS_SQL),
+    (P.invalid_issuer_cnpjs, P.INVALID_ISSUER_CNPJS_SQL),
 ]
 
 
@@ -33,3 +34,37 @@ PAIRS = [
 def test_matches_reference_sql(spark, sf001, odd, job, sql, folder):
     data_dir = sf001 if folder == "sf0.01" else odd
     assert_same_rows(job(spark, data_dir), duck(data_dir), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quantiles_within_rank_window(spark, sf001, odd, folder):
+    """Each quantile is a present value whose rank is within 0.01 * n of ceil(q * n)."""
+    import math
+
+    data_dir = sf001 if folder == "sf0.01" else odd
+    cur = P.latest_invoice_events(spark, data_dir).filter("NOT cancelada AND valor_nota_fiscal IS NOT NULL")
+    values: dict = {}
+    for r in cur.collect():
+        values.setdefault(r.uf_emitente, []).append(r.valor_nota_fiscal)
+    got = {r.uf_emitente: r for r in P.invoice_value_quantiles(spark, data_dir).collect()}
+    assert got.keys() == values.keys()
+    for state, vals in values.items():
+        vals.sort()
+        n = len(vals)
+        assert got[state].n == n
+        for q, v in ((0.5, got[state].mediana), (0.9, got[state].p90)):
+            exact = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks, (state, q, v)
+            slack = 0 if n <= 100 else 0.01 * n
+            assert min(abs(r - exact) for r in ranks) <= slack, (state, q, v, exact)
+
+
+def test_distinct_issuers_within_bound(spark, sf001):
+    from pyspark.sql import functions as F
+
+    items = P.items(spark, sf001)
+    exact = {r[0]: r[1] for r in items.groupBy("uf_emitente").agg(F.countDistinct("cpf_cnpj_emitente")).collect()}
+    for r in P.distinct_issuers_approx(spark, sf001).collect():
+        e = exact[r.uf_emitente]
+        assert r.emitentes == e if e <= 10 else abs(r.emitentes - e) <= 0.05 * e
