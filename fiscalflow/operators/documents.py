@@ -297,3 +297,49 @@ def parse_extractions(extracted: DataFrame) -> DataFrame:
     ship_package(extracted.sparkSession)
     parsed = extracted.select("upload_id", parse_reply_col(F.col("resposta")).alias("p"))
     return parsed.select("upload_id", "p.*").drop("explicacao")
+
+
+# ----------------------------------------------------------------- two-stage scans
+
+OCR = Callable[[dict[str, Any]], str]
+
+# Second-stage prompt: the recognised text is placed where ``{texto}`` stands.
+SCAN_PROMPT = (
+    "O texto a seguir foi reconhecido (OCR) de um cupom ou nota fiscal:\n{texto}\n"
+    "Responda apenas com um objeto JSON estrito com as chaves \"cnpj\" (somente dígitos), "
+    "\"data\" (DD/MM/AAAA) e \"valor\" (número com ponto decimal)."
+)
+
+OCR_SCHEMA = T.StructType([T.StructField("imagem_hash", T.StringType()), T.StructField("texto_ocr", T.StringType())])
+
+
+def text_layer(doc: dict[str, Any]) -> str:
+    """OCR stand-in for documents that carry a text layer: their bytes as UTF-8, invalid bytes dropped."""
+    return bytes(doc["content"]).decode("utf-8", "ignore")
+
+
+def _ocr_partitions(ocr: OCR, fields: list[str]):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            hashes, texts = [], []
+            for rec in batch[fields].to_dict("records"):
+                try:
+                    texts.append(ocr(rec))
+                except Exception:
+                    texts.append(None)
+                hashes.append(rec["imagem_hash"])
+            yield pd.DataFrame({"imagem_hash": hashes, "texto_ocr": texts})
+
+    return run
+
+
+def run_ocr(distinct_docs: DataFrame, ocr: OCR) -> DataFrame:
+    """``(imagem_hash, texto_ocr)``: the caller's OCR once per distinct content (null on failure)."""
+    ship_package(distinct_docs.sparkSession)
+    return distinct_docs.mapInPandas(_ocr_partitions(ocr, distinct_docs.columns), OCR_SCHEMA)
+
+
+def scan_prompts(ocr_text: DataFrame, template: str = SCAN_PROMPT) -> DataFrame:
+    """Put each recognised text into the second-stage prompt (inside the JVM)."""
+    before, _, after = template.partition("{texto}")
+    return ocr_text.withColumn("prompt", F.concat(F.lit(before), F.coalesce(F.col("texto_ocr"), F.lit("")), F.lit(after)))

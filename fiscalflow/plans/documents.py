@@ -187,3 +187,50 @@ SELECT g.imagem_hash, n_uploads, primeiro, uploads,
        g.imagem_hash IN (SELECT imagem_hash FROM registry_invoices WHERE imagem_hash IS NOT NULL) AS ja_registrado
 FROM g
 """
+
+
+def extract_scans(
+    spark: SparkSession,
+    data_dir: str,
+    ocr: ops.OCR = ops.text_layer,
+    extractor: ops.Extractor = ops.replay_recorded_reply,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Two-stage extraction of image and PDF uploads, previewed as ``CHECKING``.
+
+    Stage one turns each distinct content into text with ``ocr``; stage two
+    places the text in a prompt for ``extractor``.  Both outputs are written
+    once and read back.  Nothing is registered.
+    """
+    out = out_dir or run_dir(spark, "scans")
+    docs = uploads(spark, data_dir)
+    prompts = ops.resolve_prompts(docs, None)
+    inputs = ops.extraction_inputs(docs, prompts, RECORDED)
+    ops.run_ocr(inputs, ocr).write.mode("errorifexists").parquet(f"{out}/ocr")
+    texts = spark.read.parquet(f"{out}/ocr")
+    second = ops.scan_prompts(texts).join(inputs.drop("prompt"), "imagem_hash")
+    ops.call_extractor(second.select("imagem_hash", "prompt", "mime", "content", *RECORDED), extractor, f"{out}/reply_cache").write.mode(
+        "errorifexists"
+    ).parquet(f"{out}/replies")
+    replies = spark.read.parquet(f"{out}/replies")
+    routed = ops.read_documents(docs).filter(F.col("kind").isin(*ops.EXTRACTED_KINDS))
+    uploads_h = routed.select("upload_id", fingerprint(F.col("content")).alias("imagem_hash"))
+    answered = uploads_h.join(replies, "imagem_hash", "left")
+    fields = ops.coerce_fields(ops.parse_extractions(answered.select("upload_id", "resposta")))
+    return answered.join(texts, "imagem_hash", "left").join(fields, "upload_id", "left").select(
+        "upload_id",
+        "imagem_hash",
+        "texto_ocr",
+        F.lit(None).cast("long").alias("id"),
+        "cnpj",
+        "data_emissao",
+        "valor_total",
+        F.lit(schemas.STATUS_PREVIEW).alias("status"),
+    )
+
+
+def learn_expense_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories learned from registered documents, predicted for every text upload."""
+    from fiscalflow.operators.categories import learn_expense_categories as learn
+
+    return learn(uploads(spark, data_dir), stored_registry(spark, data_dir))
