@@ -8,9 +8,9 @@ Plan notes for large inputs:
 * Keys are 44-digit access keys, spread evenly; the skewed dimension is the
   issuer, which only ever appears as a grouping key, so map-side partial
   aggregation absorbs it.
-* Item lines are deduplicated on ``(chave_acesso, numero_produto)`` after one
-  hash repartition on the access key; every further aggregation whose keys
-  include the access key then runs without another shuffle.
+* Item lines are deduplicated on ``(chave_acesso, numero_produto)`` by a hash
+  aggregation whose map-side partial step collapses copied lines before the
+  shuffle, so a line copied many times never lands whole in one task.
 * Joins between headers and items aggregate each side to one row per key
   first, so no join ever multiplies rows except ``join_headers_items``,
   whose multiset output is the point.
@@ -190,6 +190,39 @@ def top_issuers(headers: DataFrame, k: int = 10) -> DataFrame:
     return ranked(per_issuer, order, k, ["cpf_cnpj_emitente", "receita", "notas"])
 
 
+def cancelled_share_by_state(headers: DataFrame) -> DataFrame:
+    """Per issuer state and issue month: current invoices, cancelled ones and their share."""
+    latest = latest_invoice_events(headers).filter(F.col("data_emissao").isNotNull())
+    out = latest.groupBy("uf_emitente", F.date_format("data_emissao", "yyyy-MM").alias("mes")).agg(
+        F.count(F.lit(1)).alias("notas"), F.sum(F.col("cancelada").cast("long")).alias("canceladas")
+    )
+    return out.withColumn("taxa_cancelamento", (F.col("canceladas") / F.col("notas")).cast("double"))
+
+
+def issuer_revenue_growth(headers: DataFrame) -> DataFrame:
+    """Monthly revenue per issuer over current invoices, with the previous month present.
+
+    The window is partitioned by issuer over at most one row per month, so
+    even the largest issuer's partition is tiny.
+    """
+    cur = current_invoices(headers).filter(F.col("data_emissao").isNotNull())
+    monthly = cur.groupBy("cpf_cnpj_emitente", F.date_format("data_emissao", "yyyy-MM").alias("mes")).agg(
+        exact_sum(F.col("valor_nota_fiscal")).alias("receita"), F.count(F.lit(1)).alias("notas")
+    )
+    w = Window.partitionBy("cpf_cnpj_emitente").orderBy("mes")
+    prev = F.lag("receita").over(w)
+    prev_mes = F.lag("mes").over(w)
+    return monthly.select(
+        "cpf_cnpj_emitente",
+        "mes",
+        "notas",
+        "receita",
+        prev_mes.alias("mes_anterior"),
+        prev.alias("receita_anterior"),
+        (F.col("receita") - prev).cast("decimal(38,2)").alias("variacao"),
+    )
+
+
 def invoice_value_quantiles(headers: DataFrame, accuracy: int = 100_000) -> DataFrame:
     """Approximate median and 90th percentile of current invoice values per state.
 
@@ -251,11 +284,12 @@ def route_files(headers: DataFrame, items: DataFrame) -> DataFrame:
 def item_lines(items: DataFrame, *extra: str) -> DataFrame:
     """One row per ``(chave_acesso, numero_produto)``; repeated lines are copies.
 
-    The items are hash-partitioned on the access key once; later aggregations
-    whose keys include it reuse that partitioning.  ``valor`` is the line's
-    value as an exact decimal.
+    A hash aggregation with map-side partial aggregation: copies of a line
+    collapse before the shuffle, so even a line copied into a third of all
+    rows costs one row per map task.  ``valor`` is the line's value as an
+    exact decimal.
     """
-    keyed = items.select(KEY, "numero_produto", "valor_total", *extra).repartition(KEY)
+    keyed = items.select(KEY, "numero_produto", "valor_total", *extra)
     return keyed.groupBy(KEY, "numero_produto", *extra).agg(F.max(money("valor_total")).alias("valor"))
 
 

@@ -360,3 +360,27 @@ def apply_registry_edits(registry: DataFrame, edits: DataFrame) -> tuple[DataFra
         )
     )
     return next_registry, rejected
+
+
+def probable_duplicates(registry: DataFrame) -> DataFrame:
+    """Groups of registry rows with different content hashes but the same CNPJ
+    digits, issue date and amount: likely one invoice registered twice.
+
+    Reports the group size, the number of distinct hashes and the smallest
+    and largest ids, never the whole membership of a group.
+    """
+    key = [
+        F.regexp_replace("cnpj", "[^0-9]", "").alias("cnpj_digitos"),
+        br_or_iso_date(F.col("data_emissao")).alias("data"),
+        decimal_text(F.col("valor_total"), 18, 2).alias("valor"),
+    ]
+    rows = registry.select(*key, "id", "imagem_hash").filter(
+        (F.col("cnpj_digitos") != "") & F.col("data").isNotNull() & F.col("valor").isNotNull()
+    )
+    groups = rows.groupBy("cnpj_digitos", "data", "valor").agg(
+        F.count(F.lit(1)).alias("linhas"),
+        F.countDistinct("imagem_hash").alias("hashes"),
+        F.min("id").alias("menor_id"),
+        F.max("id").alias("maior_id"),
+    )
+    return groups.filter(F.col("hashes") >= 2)

@@ -66,6 +66,14 @@ def top_issuers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return inv.top_issuers(headers(spark, data_dir), k)
 
 
+def cancelled_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inv.cancelled_share_by_state(headers(spark, data_dir))
+
+
+def issuer_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inv.issuer_revenue_growth(headers(spark, data_dir))
+
+
 def invoice_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv.invoice_value_quantiles(headers(spark, data_dir))
 
@@ -284,3 +292,23 @@ SELECT chave_acesso, modelo, serie, numero, natureza_operacao, {_ts('data_emissa
        {_dec('valor_unitario', 28, 10)} AS valor_unitario, {_dec('valor_total')} AS valor_total
 FROM nf_items
 """
+
+CANCELLED_SHARE_BY_STATE_SQL = f"""
+WITH {_LATEST_CTE}
+SELECT uf_emitente, strftime(data_emissao, '%Y-%m') AS mes, COUNT(*) AS notas,
+       CAST(SUM(CAST(cancelada AS BIGINT)) AS BIGINT) AS canceladas,
+       SUM(CAST(cancelada AS BIGINT)) / COUNT(*) AS taxa_cancelamento
+FROM latest WHERE data_emissao IS NOT NULL GROUP BY 1, 2
+"""
+
+ISSUER_REVENUE_GROWTH_SQL = f"""
+WITH {_LATEST_CTE},
+m AS (SELECT cpf_cnpj_emitente, strftime(data_emissao, '%Y-%m') AS mes, COUNT(*) AS notas,
+             CAST(SUM(valor_nota_fiscal) AS DECIMAL(38,2)) AS receita
+      FROM latest WHERE NOT cancelada AND data_emissao IS NOT NULL GROUP BY 1, 2)
+SELECT cpf_cnpj_emitente, mes, notas, receita,
+       lag(mes) OVER (PARTITION BY cpf_cnpj_emitente ORDER BY mes) AS mes_anterior,
+       lag(receita) OVER (PARTITION BY cpf_cnpj_emitente ORDER BY mes) AS receita_anterior,
+       CAST(receita - lag(receita) OVER (PARTITION BY cpf_cnpj_emitente ORDER BY mes) AS DECIMAL(38,2)) AS variacao
+FROM m
+"""

@@ -66,6 +66,10 @@ def validate_invoices(spark: SparkSession, data_dir: str, out_dir: str | None =
     return checked.select("id", "erro")
 
 
+def registry_probable_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reg.probable_duplicates(registry(spark, data_dir))
+
+
 def registry_expense_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reg.expense_summary(registry(spark, data_dir))
 
@@ -262,3 +266,12 @@ SELECT r.id,
        r.imagem_hash
 FROM r LEFT JOIN u ON u.id = r.id
 """
+
+REGISTRY_PROBABLE_DUPLICATES_SQL = f"""
+SELECT cnpj_digitos, data, valor, COUNT(*) AS linhas, COUNT(DISTINCT imagem_hash) AS hashes,
+       MIN(id) AS menor_id, MAX(id) AS maior_id
+FROM (SELECT regexp_replace(cnpj, '[^0-9]', '', 'g') AS cnpj_digitos, COALESCE({_BR_DATE}, {_ISO_DATE}) AS data,
+             CAST({_AMOUNT} AS DECIMAL(18,2)) AS valor, id, imagem_hash FROM registry_invoices)
+WHERE cnpj_digitos <> '' AND data IS NOT NULL AND valor IS NOT NULL
+GROUP BY 1, 2, 3 HAVING COUNT(DISTINCT imagem_hash) >= 2
+"""

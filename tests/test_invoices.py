@@ -26,6 +26,8 @@ PAIRS = [
     (P.load_invoice_headers, P.LOAD_INVOICE_HEADERS_SQL),
     (P.load_invoice_items, P.LOAD_INVOICE_ITEMS_SQL),
     (P.invalid_issuer_cnpjs, P.INVALID_ISSUER_CNPJS_SQL),
+    (P.cancelled_share_by_state, P.CANCELLED_SHARE_BY_STATE_SQL),
+    (P.issuer_revenue_growth, P.ISSUER_REVENUE_GROWTH_SQL),
 ]
 
 

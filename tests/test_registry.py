@@ -25,6 +25,7 @@ PAIRS = [
     (P.registry_expense_summary, P.REGISTRY_EXPENSE_SUMMARY_SQL),
     (P.format_currency, P.FORMAT_CURRENCY_SQL),
     (P.update_invoices, P.UPDATE_INVOICES_SQL),
+    (P.registry_probable_duplicates, P.REGISTRY_PROBABLE_DUPLICATES_SQL),
     (D.read_documents, D.READ_DOCUMENTS_SQL),
     (D.fingerprint_documents, D.FINGERPRINT_DOCUMENTS_SQL),
     (D.duplicate_documents, D.DUPLICATE_DOCUMENTS_SQL),
