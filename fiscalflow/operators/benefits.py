@@ -197,6 +197,48 @@ def excluded_title(title: Column) -> Column:
     return is_blank(title) | words
 
 
+def filter_unionized(employees: DataFrame) -> DataFrame:
+    """Distinct employees whose union is not blank."""
+    return distinct_employees(employees).filter(~is_blank(F.col("sindicato")))
+
+
+def filter_job_titles(employees: DataFrame) -> DataFrame:
+    """Distinct employees whose title is present and not an intern, apprentice or director."""
+    return distinct_employees(employees).filter(~excluded_title(F.col("titulo_do_cargo")))
+
+
+def join_union_rate(employees: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each distinct employee's union state and daily rate (null when unmatched)."""
+    emps = employees.select("matricula", "sindicato").distinct()
+    with_state = emps.withColumn("estado", union_state(F.col("sindicato")))
+    return with_state.join(_rate_lookup(rates), "estado", "left").select(
+        "matricula", "sindicato", "estado", "valor_diario_sindicato"
+    )
+
+
+def join_working_days(employees: DataFrame, workdays: DataFrame) -> DataFrame:
+    """Each distinct employee's union working days (null when unmatched)."""
+    emps = employees.select("matricula", "sindicato").distinct().withColumn("_union", union_key(F.col("sindicato")))
+    return emps.join(_days_lookup(workdays), "_union", "left").select("matricula", "sindicato", "dias_uteis_base")
+
+
+def exclude_on_leave(employees: DataFrame, leaves: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
+    """Distinct employees not still on leave at the cutoff (no return, or return on or after it)."""
+    away = leave_days(leaves, cutoff).filter(F.col("ainda_afastado")).select("matricula")
+    return distinct_employees(employees).join(away, "matricula", "left_anti")
+
+
+def exclude_abroad(employees: DataFrame, abroad: DataFrame) -> DataFrame:
+    """Distinct employees not working abroad."""
+    return distinct_employees(employees).join(abroad.select("matricula"), "matricula", "left_anti")
+
+
+def exclude_terminated(employees: DataFrame, terminations: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
+    """Distinct employees not terminated on or after the cutoff with the notice OK."""
+    gone = terminated_flags(terminations, cutoff).filter(F.col("_desligado")).select("matricula")
+    return distinct_employees(employees).join(gone, "matricula", "left_anti")
+
+
 def employee_status(
     employees: DataFrame,
     leaves: DataFrame,

@@ -21,6 +21,34 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+def filter_unionized(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ben.filter_unionized(_t(spark, data_dir, "hr_employees"))
+
+
+def filter_job_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ben.filter_job_titles(_t(spark, data_dir, "hr_employees"))
+
+
+def join_union_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ben.join_union_rate(_t(spark, data_dir, "hr_employees"), _t(spark, data_dir, "union_rates"))
+
+
+def join_working_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ben.join_working_days(_t(spark, data_dir, "hr_employees"), _t(spark, data_dir, "union_workdays"))
+
+
+def exclude_on_leave(spark: SparkSession, data_dir: str, cutoff: dt.date = ben.CUTOFF) -> DataFrame:
+    return ben.exclude_on_leave(_t(spark, data_dir, "hr_employees"), _t(spark, data_dir, "hr_leaves"), cutoff)
+
+
+def exclude_abroad(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ben.exclude_abroad(_t(spark, data_dir, "hr_employees"), _t(spark, data_dir, "hr_abroad"))
+
+
+def exclude_terminated(spark: SparkSession, data_dir: str, cutoff: dt.date = ben.CUTOFF) -> DataFrame:
+    return ben.exclude_terminated(_t(spark, data_dir, "hr_employees"), _t(spark, data_dir, "hr_terminations"), cutoff)
+
+
 def union_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return ben.union_terms(
         _t(spark, data_dir, "hr_employees"), _t(spark, data_dir, "union_workdays"), _t(spark, data_dir, "union_rates")
@@ -169,3 +197,31 @@ SELECT st.matricula, st.empresa, st.titulo_do_cargo, st.sindicato, ut.valor_diar
 FROM st JOIN ut ON ut.matricula = st.matricula JOIN vd ON vd.matricula = st.matricula
 WHERE st.motivo IS NULL
 """
+
+_EMPLOYEES = "SELECT DISTINCT matricula, empresa, titulo_do_cargo, sindicato FROM hr_employees"
+_TITLE_EXCLUDED = (
+    "(titulo_do_cargo IS NULL OR trim(titulo_do_cargo) = '' OR regexp_matches(strip_accents(upper(titulo_do_cargo)), "
+    "'(^|[^\\p{L}\\p{N}])(ESTAGIARIO|ESTAGIARIA|APRENDIZ|DIRETOR|DIRETORA)([^\\p{L}\\p{N}]|$)'))"
+)
+
+FILTER_UNIONIZED_SQL = f"SELECT * FROM ({_EMPLOYEES}) WHERE sindicato IS NOT NULL AND trim(sindicato) <> ''"
+
+FILTER_JOB_TITLES_SQL = f"SELECT * FROM ({_EMPLOYEES}) WHERE NOT {_TITLE_EXCLUDED}"
+
+JOIN_UNION_RATE_SQL = f"SELECT matricula, sindicato, estado, valor_diario_sindicato FROM ({UNION_TERMS_SQL})"
+
+JOIN_WORKING_DAYS_SQL = f"SELECT matricula, sindicato, dias_uteis_base FROM ({UNION_TERMS_SQL})"
+
+EXCLUDE_ON_LEAVE_SQL = f"""
+SELECT * FROM ({_EMPLOYEES}) e
+WHERE matricula NOT IN (SELECT matricula FROM ({LEAVE_DAYS_SQL}) WHERE ainda_afastado)
+"""
+
+EXCLUDE_ABROAD_SQL = f"SELECT * FROM ({_EMPLOYEES}) WHERE matricula NOT IN (SELECT matricula FROM hr_abroad)"
+
+EXCLUDE_TERMINATED_SQL = f"""
+SELECT * FROM ({_EMPLOYEES})
+WHERE matricula NOT IN (
+  SELECT matricula FROM (SELECT *, {_TERM_DATE} AS d FROM hr_terminations)
+  WHERE d >= {_CUT} AND upper(trim(comunicado_de_desligamento)) = 'OK')
+"""

@@ -9,7 +9,7 @@ rejected changes next to it; the stored input is never modified.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -132,12 +132,27 @@ def stringify(df: DataFrame) -> DataFrame:
             text = F.when(fraction != "000000", F.concat(base, F.lit("."), fraction)).otherwise(base)
         elif isinstance(t, T.DateType):
             text = F.date_format(c, "yyyy-MM-dd")
+        elif isinstance(t, (T.DoubleType, T.FloatType)):
+            text = plain_double_text(c)
         else:
             text = c.cast("string")
         cols.append(F.when(c.isNotNull(), text).alias(field.name))
     return df.select(*cols)
 
 
+def plain_double_text(c: Column) -> Column:
+    """Shortest round-trip text of a double, never in exponent form ('12.0', '12345678.9').
+
+    Spark prints large and tiny doubles as ``1.23456789E7``; the digits of that
+    mantissa are already the shortest ones, so they are re-expanded through a
+    decimal and trailing zeros dropped, keeping one fractional digit.
+    """
+    text = c.cast("string")
+    expanded = text.try_cast("decimal(38,18)").cast("string")
+    plain = F.regexp_replace(F.regexp_replace(expanded, "0+$", ""), r"\.$", ".0")
+    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
+
+
 # ----------------------------------------------------------------- changes
 
 

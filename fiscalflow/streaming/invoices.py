@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fiscalflow import schemas
 from fiscalflow.operators import invoices as inv
+from fiscalflow.sources.csvfiles import configure_reader
 from fiscalflow.sources.tables import VersionedTable
 
 HEADER_GLOB = "*Cabecalho.csv"
@@ -21,21 +22,8 @@ ITEM_GLOB = "*Itens.csv"
 
 
 def _stream(spark: SparkSession, landing: str, glob: str, labels: list[tuple[str, str]]) -> DataFrame:
-    schema = schemas.all_text([label for label, _ in labels])
-    raw = (
-        spark.readStream.format("csv")
-        .schema(schema)
-        .option("header", "true")
-        .option("enforceSchema", "false")
-        .option("multiLine", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("encoding", "UTF-8")
-        .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", "4")
-        .load(landing)
-    )
-    return raw.toDF(*[name for _, name in labels])
+    reader = configure_reader(spark.readStream, labels, glob).option("maxFilesPerTrigger", "4")
+    return reader.csv(landing).toDF(*[name for _, name in labels])
 
 
 def _append_batch(store: VersionedTable, typed):

@@ -19,6 +19,13 @@ PAIRS = [
     (P.vacation_days, P.VACATION_DAYS_SQL),
     (P.roster_exclusions, P.ROSTER_EXCLUSIONS_SQL),
     (P.roster, P.MEAL_VOUCHER_ROSTER_SQL),
+    (P.filter_unionized, P.FILTER_UNIONIZED_SQL),
+    (P.filter_job_titles, P.FILTER_JOB_TITLES_SQL),
+    (P.join_union_rate, P.JOIN_UNION_RATE_SQL),
+    (P.join_working_days, P.JOIN_WORKING_DAYS_SQL),
+    (P.exclude_on_leave, P.EXCLUDE_ON_LEAVE_SQL),
+    (P.exclude_abroad, P.EXCLUDE_ABROAD_SQL),
+    (P.exclude_terminated, P.EXCLUDE_TERMINATED_SQL),
 ]
 
 

@@ -274,3 +274,19 @@ def test_extractor_called_once_per_content(spark, tmp_path):
     documents.call_extractor(inputs, counting, cache_dir=cache).collect()
     documents.call_extractor(inputs, counting, cache_dir=cache).collect()
     assert len(os.listdir(calls)) == n_first + 2
+
+
+def test_stringify(spark):
+    from fiscalflow.plans.registry import stringify
+
+    df = spark.createDataFrame(
+        [(1, -5, 12.0, 57.3, 12345678.9, 0.0001, dt.datetime(2025, 7, 1, 10, 0, 0), dt.datetime(2025, 7, 1, 10, 0, 0, 1234), "x"),
+         (2, None, None, None, None, None, None, None, None)],
+        "edit_id long, id long, a double, b double, c double, d double, t timestamp_ntz, u timestamp_ntz, s string",
+    )
+    rows = stringify(df).collect()
+    assert rows[0].asDict() == {
+        "edit_id": "1", "id": "-5", "a": "12.0", "b": "57.3", "c": "12345678.9", "d": "0.0001",
+        "t": "2025-07-01 10:00:00", "u": "2025-07-01 10:00:00.001234", "s": "x",
+    }
+    assert all(v is None for k, v in rows[1].asDict().items() if k != "edit_id")
