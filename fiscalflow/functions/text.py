@@ -104,10 +104,3 @@ def normalize_labels(labels: list[object]) -> list[str]:
         taken.add(name)
         out.append(name)
     return out
-
-
-def normalize_label_col(c: Column) -> Column:
-    """Column form of :func:`normalize_label` (without the blank and collision rules)."""
-    text = F.regexp_replace(F.trim(c), " ", "_")
-    text = strip_accents(text)
-    return F.lower(F.regexp_replace(text, "[^A-Za-z0-9_]", ""))

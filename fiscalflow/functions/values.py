@@ -10,8 +10,6 @@ involved.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -85,7 +83,3 @@ def day_month_in_year(day: Column, month: Column, year: Column) -> Column:
     """``make_date`` that gives null instead of failing for an impossible day."""
     text = F.format_string("%04d-%02d-%02d", year, month, day)
     return F.try_to_date(text, "yyyy-MM-dd")
-
-
-def as_date(value: str | dt.date) -> dt.date:
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)

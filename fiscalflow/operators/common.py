@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest lookup table broadcast by hand; larger ones are joined by shuffle
@@ -14,9 +14,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def first_per_group(df: DataFrame, keys: list[str], order: list) -> DataFrame:
-    """The first row of each group by ``order``; ``order`` must be a total order within a group."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")

@@ -32,12 +32,3 @@ def with_row_index(df: DataFrame, order: list[str | Column], name: str = "_idx")
         .join(F.broadcast(offsets), "_pid")
         .select(*cols, (F.col("_off") + F.col("_local") - 1).cast("long").alias(name))
     )
-
-
-def new_ids(key: Column, first_id: Column, min_key: Column) -> Column:
-    """Distinct new ids from a unique, stable integer key: ``first_id + key - min_key``.
-
-    Deterministic under task retries and independent of partitioning; ids are
-    increasing in the key but need not be dense.
-    """
-    return (first_id + key - min_key).cast("long")

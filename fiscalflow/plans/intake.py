@@ -75,6 +75,10 @@ def decide_intake(
             .alias("pre"),
         )
     )
+    # The duplicate decision is written once (small columns, no bytes): every
+    # later branch reads it instead of hashing and joining again.
+    pre.write.mode("errorifexists").parquet(f"{work_dir}/decision")
+    pre = spark.read.parquet(f"{work_dir}/decision")
     candidates = pre.filter(F.col("pre").isNull()).select("upload_id")
 
     # XML: read inside the JVM.
@@ -114,7 +118,8 @@ def decide_intake(
         .when(~F.coalesce(F.col("ok"), F.lit(False)), F.lit("resposta_invalida"))
         .otherwise(F.lit(REGISTERED))
     )
-    decided = joined.withColumn("motivo", motivo)
+    joined.withColumn("motivo", motivo).write.mode("errorifexists").parquet(f"{work_dir}/decided")
+    decided = spark.read.parquet(f"{work_dir}/decided")
     first_id = reg.max_id(registry) + 1
     ok_rows = reg.assign_ids(decided.filter(F.col("motivo") == REGISTERED), ["arrived_at", "upload_id"], first_id)
     ok_rows = ok_rows.withColumn("status", F.lit(schemas.STATUS_PENDING))
