@@ -17,7 +17,7 @@ from fiscalflow import schemas
 from fiscalflow.functions.text import normalize_label, normalize_labels
 from fiscalflow.functions.values import decimal_text
 from fiscalflow.sources.tables import VersionedTable
-from fiscalflow.sources.workbooks import read_workbook_files, workbook_rows
+from fiscalflow.sources.workbooks import fit_to_width, read_workbook_files, workbook_rows
 
 SKIP_FILES = ("VR MENSAL 05.2025.xlsx",)
 TITLE_FILES = ("Base dias uteis.xlsx",)
@@ -31,9 +31,16 @@ def read_workbooks(
     title_files: tuple[str, ...] = TITLE_FILES,
     sheet: str | None = None,
 ) -> DataFrame:
-    """Numbered data rows of cell text from every workbook in ``folder``."""
+    """Numbered data rows of cell text from every workbook in ``folder``.
+
+    Cells run from the first to the last header column; a row with no
+    non-empty cell in that span is dropped.
+    """
     rows = workbook_rows(read_workbook_files(spark, folder), skip_files, title_files, sheet)
-    return rows.filter(F.col("linha") > 0)
+    widths = rows.filter(F.col("linha") == 0).select("arquivo", F.size("celulas").alias("_w"))
+    data = rows.filter(F.col("linha") > 0).join(widths, "arquivo")
+    fitted = data.withColumn("celulas", fit_to_width(F.col("celulas"), F.col("_w"))).drop("_w")
+    return fitted.filter(F.exists("celulas", lambda c: c.isNotNull()))
 
 
 def _stage(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
@@ -57,18 +64,27 @@ def workbooks_to_tables(
     returned long form is ``(tabela, linha, coluna, valor)``.
     """
     rows = _stage(spark, workbook_rows(read_workbook_files(spark, folder), skip_files, title_files), warehouse)
-    # Header rows are metadata: one short row per workbook.
-    headers = rows.filter(F.col("linha") == 0).select("arquivo", "celulas").collect()
+    # Header rows and widths are metadata: one short row per workbook.  A
+    # column with data but a blank label is named by its position.
+    headers = (
+        rows.groupBy("arquivo")
+        .agg(
+            F.max(F.size("celulas")).alias("largura"),
+            F.max(F.when(F.col("linha") == 0, F.col("celulas"))).alias("rotulos"),
+        )
+        .collect()
+    )
     mapping = []
     for h in headers:
         table = normalize_label(os.path.splitext(h.arquivo)[0])
         if not table:
             continue
-        names = normalize_labels(list(h.celulas))
+        labels = list(h.rotulos or []) + [None] * (h.largura - len(h.rotulos or []))
+        names = normalize_labels(labels)
         mapping.extend((h.arquivo, table, pos, name) for pos, name in enumerate(names))
         data = rows.filter((F.col("arquivo") == h.arquivo) & (F.col("linha") > 0))
         VersionedTable(spark, f"{warehouse}/{table}").replace(
-            data.select(*[F.col("celulas")[i].alias(n) for i, n in enumerate(names)])
+            data.select(*[F.try_element_at("celulas", F.lit(i + 1)).alias(n) for i, n in enumerate(names)])
         )
     columns = spark.createDataFrame(mapping, "arquivo string, tabela string, pos int, coluna string")
     cells = rows.filter(F.col("linha") > 0).select("arquivo", "linha", F.posexplode("celulas").alias("pos", "valor"))
@@ -90,7 +106,7 @@ def load_simple_invoices(spark: SparkSession, folder: str, table_root: str) -> t
 
     def by_label(label: str):
         pos = F.array_position("_hdr", label).cast("int")
-        return F.when(pos > 0, F.element_at("celulas", pos))
+        return F.when(pos > 0, F.try_element_at("celulas", pos))
 
     store = VersionedTable(spark, table_root)
     start = (store.read().agg(F.max("id")).first()[0] or 0) if store.exists() else 0

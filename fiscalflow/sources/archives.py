@@ -116,7 +116,7 @@ def rows_by_label(rows: DataFrame, labels: list[tuple[str, str]]) -> DataFrame:
     data = rows.filter(F.col("linha") > 0)
     joined = data.join(headers, ["archive", "member"])
     cols = [
-        F.when(F.array_position("_hdr", label) > 0, F.element_at("cells", F.array_position("_hdr", label).cast("int")))
+        F.when(F.array_position("_hdr", label) > 0, F.try_element_at("cells", F.array_position("_hdr", label).cast("int")))
         .cast("string")
         .alias(name)
         for label, name in labels

@@ -19,7 +19,8 @@ from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fiscalflow.session import ship_package
@@ -160,17 +161,15 @@ def _workbook_rows(skip: frozenset[str], titled: frozenset[str], sheet: str | No
                 if name in skip:
                     continue
                 header_at = 2 if name in titled else 1
-                rows, width, header_row = [], None, None
+                rows, header_row = [], None
                 for r, cells in sheet_rows(bytes(content), sheet):
                     if r < header_at:
                         continue
+                    values = [cells.get(i) for i in range(max(cells) + 1)] if cells else []
                     if header_row is None:
                         header_row = r
-                        width = max(cells) + 1 if cells else 0
-                        rows.append((name, 0, [cells.get(i) for i in range(width)]))
-                        continue
-                    values = [cells.get(i) for i in range(width)]
-                    if any(v is not None for v in values):
+                        rows.append((name, 0, values))
+                    elif values:
                         rows.append((name, r - header_row, values))
                     if len(rows) >= _BATCH_ROWS:
                         yield pd.DataFrame(rows, columns=ROW_SCHEMA.names)
@@ -190,9 +189,17 @@ def workbook_rows(
     """``(arquivo, linha, celulas)`` for every workbook file: ``linha`` 0 is the header row.
 
     ``skip_files`` are not read; in ``title_files`` the header is the second
-    row.  ``celulas`` spans the first to the last header column; a data row
-    whose cells are all empty is dropped.
+    row.  ``linha`` numbers data rows by their position below the header.
+    Each row's ``celulas`` run from the first column to its own last
+    non-empty cell (empty cells are null); rows with no cell are dropped.
+    Widths are settled in Spark by :func:`fit_to_width`.
     """
     ship_package(files.sparkSession)
     fn = _workbook_rows(frozenset(skip_files), frozenset(title_files), sheet)
     return files.mapInPandas(fn, ROW_SCHEMA)
+
+
+def fit_to_width(cells: Column, width: Column) -> Column:
+    """Pad with nulls or cut ``cells`` to exactly ``width`` entries."""
+    padded = F.concat(cells, F.array_repeat(F.lit(None).cast("string"), width))
+    return F.slice(padded, 1, width)
