@@ -160,3 +160,92 @@ def test_validate_walk(spark, sf001, odd, folder, tmp_path):
     stored = [r.asDict() for r in R.registry(spark, data_dir).collect()]
     got = {r.id: r.erro for r in R.validate_invoices(spark, data_dir, out_dir=str(tmp_path / "v")).collect()}
     assert got == {r["id"]: _first_error(r) for r in stored}
+
+
+def _date_br(text):
+    import datetime as dt
+
+    if text is None or not _br_ok(text):
+        return None
+    return dt.date(int(text[6:]), int(text[3:5]), int(text[:2]))
+
+
+def _date_iso(text):
+    import datetime as dt
+
+    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
+        return None
+    try:
+        return dt.date.fromisoformat(text)
+    except ValueError:
+        return None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_preview_walk(spark, sf001, odd, folder):
+    from decimal import Decimal
+
+    data_dir = sf001 if folder == "sf0.01" else odd
+    stored = {r["imagem_hash"]: r for r in (x.asDict() for x in D.stored_registry(spark, data_dir).collect()) if r["imagem_hash"]}
+    batch = {r.upload_id: r for r in D._nfe_batch(spark, data_dir).collect()}
+    got = {r.upload_id: r for r in D.preview_documents(spark, data_dir).collect()}
+    assert got.keys() == batch.keys()
+    for k, b in batch.items():
+        g = got[k]
+        s = stored.get(b.imagem_hash)
+        if s is not None:
+            v = s["valor_total"]
+            amount = Decimal(v).quantize(Decimal("0.01")) if v and re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", v) else None
+            assert (g.id, g.tipo_despesa, g.cnpj, g.status, g.valor_total) == (s["id"], s["tipo_despesa"], s["cnpj"], s["status"], amount)
+            assert g.data_emissao == (_date_br(s["data_emissao"]) or _date_iso(s["data_emissao"]))
+        else:
+            assert (g.id, g.tipo_despesa, g.status, g.cnpj, g.data_emissao, g.valor_total) == (
+                None, "", "CHECKING", b.cnpj, b.data_emissao, b.valor_total)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_convert_dates_walk(spark, sf001, odd, folder):
+    import xml.etree.ElementTree as ET
+
+    data_dir = sf001 if folder == "sf0.01" else odd
+    values = {r["data_emissao"] for r in (x.asDict() for x in D.stored_registry(spark, data_dir).collect()) if r["data_emissao"] is not None}
+    ok_xml = {r.upload_id for r in ops.extract_nfe_fields(D.uploads(spark, data_dir)).collect() if r.ok}
+    for d in D.uploads(spark, data_dir).collect():
+        if d.upload_id in ok_xml:
+            root = ET.fromstring(bytes(d.content).decode("utf-8", "ignore").lstrip("\ufeff"))
+            dh = next((e.text for e in root.iter() if e.tag.split("}")[-1] == "dhEmi"), None)
+            if dh is not None:
+                values.add(dh.strip())
+    got = {r.valor: (r.iso, r.br) for r in R.convert_dates(spark, data_dir).collect()}
+    assert got.keys() == values
+    for v, (iso, br) in got.items():
+        b = _date_br(v)
+        assert iso == (b.isoformat() if b else None), v
+        i = _date_iso(v.split("T", 1)[0])
+        assert br == (i.strftime("%d/%m/%Y") if i else None), v
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_coerce_walk(spark, sf001, odd, folder):
+    from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+
+    data_dir = sf001 if folder == "sf0.01" else odd
+    docs = {r.upload_id: r for r in D.uploads(spark, data_dir).collect()}
+    got = {r.upload_id: r for r in D.coerce_fields(spark, data_dir).collect()}
+    expected = {}
+    for k, d in docs.items():
+        if kind(d.mime, d.path) not in ("image", "pdf"):
+            continue
+        p = parse_reply(d.reply)
+        if not p["ok"]:
+            continue
+        v = p["valor"]
+        amount = None
+        if v is not None and (p["valor_is_number"] or re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", v)):
+            try:
+                amount = Decimal(v).quantize(Decimal("0.01"), ROUND_HALF_UP)
+            except InvalidOperation:
+                amount = None
+        tipo = p["tipo_despesa"] if p["tem_tipo_despesa"] else ""
+        expected[k] = (p["cnpj"], _date_br(p["data"]) or _date_iso(p["data"]), amount, tipo)
+    assert {k: (r.cnpj, r.data_emissao, r.valor_total, r.tipo_despesa) for k, r in got.items()} == expected
