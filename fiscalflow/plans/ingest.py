@@ -22,6 +22,7 @@ from fiscalflow.sources.archives import archived_csv_rows, read_archives, rows_b
 from fiscalflow.sources.tables import VersionedTables
 
 HEADER_SUFFIX = "Cabecalho.csv"
+MONTH = "mes_emissao"
 ITEM_SUFFIX = "Itens.csv"
 
 
@@ -43,5 +44,16 @@ def ingest_invoice_archives(spark: SparkSession, archive_dir: str, warehouse: st
     archived_csv_rows(read_archives(spark, archive_dir), ".csv").write.mode("errorifexists").parquet(staged)
     headers, items = raw_tables(spark.read.parquet(staged))
     store = VersionedTables(spark, warehouse)
-    store.publish({"headers": inv.type_headers(headers), "items": inv.type_items(items)})
-    return store.read("headers")
+    store.publish(
+        {"headers": with_issue_month(inv.type_headers(headers)), "items": with_issue_month(inv.type_items(items))},
+        partition_by={"headers": (MONTH,), "items": (MONTH,)},
+    )
+    return store.read("headers").select(*schemas.HEADER_COLUMNS)
+
+
+def with_issue_month(typed: DataFrame) -> DataFrame:
+    """Add the issue month (``YYYY-MM``), the partition column of stored invoice tables.
+
+    Month filters on stored tables then prune whole folders at planning time.
+    """
+    return typed.withColumn(MONTH, F.date_format("data_emissao", "yyyy-MM"))

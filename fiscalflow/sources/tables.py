@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -70,29 +71,36 @@ class VersionedTable:
         version = self.current_version()
         if version is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
-        paths = [f"{self.root}/{v}" for v in self._chain(version)]
-        return self.spark.read.parquet(*paths)
+        parts = [self.spark.read.parquet(f"{self.root}/{v}") for v in reversed(self._chain(version))]
+        return reduce(lambda a, b: a.unionByName(b), parts)
+
+    def compact(self, partition_by: tuple[str, ...] = ()) -> str:
+        """Fold an append chain into one version holding the same rows."""
+        return self.replace(self.read(), partition_by=partition_by)
 
     def _next_name(self) -> str:
         numbers = _all_versions(self.spark, self.root)
         return f"v{(max(numbers) + 1 if numbers else 1):08d}-{uuid.uuid4().hex[:8]}"
 
-    def _write(self, df: DataFrame, base: str | None, tag: str | None = None) -> str:
+    def _write(self, df: DataFrame, base: str | None, tag: str | None = None, partition_by: tuple[str, ...] = ()) -> str:
         name = self._next_name()
         # The manifest (naming the base of an appended version) is written
         # before the data, and read only once the data has committed.
         manifest = json.dumps({"base": base, "tag": tag})
         fs.write_text(self.spark, f"{self.root}/{_MANIFESTS}/{name}.json", manifest)
-        df.write.mode("errorifexists").parquet(f"{self.root}/{name}")
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.root}/{name}")
         return name
 
-    def replace(self, df: DataFrame, tag: str | None = None) -> str:
+    def replace(self, df: DataFrame, tag: str | None = None, partition_by: tuple[str, ...] = ()) -> str:
         """Publish ``df`` as the whole new contents; returns the version name."""
-        return self._write(df, base=None, tag=tag)
+        return self._write(df, base=None, tag=tag, partition_by=partition_by)
 
-    def append(self, df: DataFrame, tag: str | None = None) -> str:
+    def append(self, df: DataFrame, tag: str | None = None, partition_by: tuple[str, ...] = ()) -> str:
         """Publish a version holding the current rows plus ``df``'s rows."""
-        return self._write(df, base=self.current_version(), tag=tag)
+        return self._write(df, base=self.current_version(), tag=tag, partition_by=partition_by)
 
     def find_tag(self, tag: str) -> str | None:
         """The committed version written with ``tag`` (e.g. a micro-batch id), if any."""
@@ -142,10 +150,14 @@ class VersionedTables:
             raise FileNotFoundError(f"no committed version under {self.root}")
         return self.spark.read.parquet(f"{self.root}/{version}/{table}")
 
-    def publish(self, tables: dict[str, DataFrame]) -> str:
+    def publish(self, tables: dict[str, DataFrame], partition_by: dict[str, tuple[str, ...]] | None = None) -> str:
         numbers = _all_versions(self.spark, self.root)
         name = f"v{(max(numbers) + 1 if numbers else 1):08d}-{uuid.uuid4().hex[:8]}"
         for table, df in tables.items():
-            df.write.mode("errorifexists").parquet(f"{self.root}/{name}/{table}")
+            writer = df.write.mode("errorifexists")
+            cols = (partition_by or {}).get(table, ())
+            if cols:
+                writer = writer.partitionBy(*cols)
+            writer.parquet(f"{self.root}/{name}/{table}")
         fs.write_text(self.spark, f"{self.root}/{name}/_COMMITTED", json.dumps(sorted(tables)))
         return name

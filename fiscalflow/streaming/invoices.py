@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fiscalflow import schemas
 from fiscalflow.operators import invoices as inv
+from fiscalflow.plans.ingest import MONTH, with_issue_month
 from fiscalflow.sources.csvfiles import configure_reader
 from fiscalflow.sources.tables import VersionedTable
 
@@ -30,7 +31,7 @@ def _append_batch(store: VersionedTable, typed):
     def run(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
         if store.find_tag(tag) is None:
-            store.append(typed(batch), tag=tag)
+            store.append(with_issue_month(typed(batch)), tag=tag, partition_by=(MONTH,))
 
     return run
 
@@ -66,7 +67,8 @@ def run_invoice_ingest(spark: SparkSession, landing: str, warehouse: str, checkp
 
 
 def invoice_tables(spark: SparkSession, warehouse: str) -> tuple[DataFrame, DataFrame]:
+    """The header and item tables loaded so far (typed, without the partition column)."""
     return (
-        VersionedTable(spark, f"{warehouse}/headers").read(),
-        VersionedTable(spark, f"{warehouse}/items").read(),
+        VersionedTable(spark, f"{warehouse}/headers").read().select(*schemas.HEADER_COLUMNS),
+        VersionedTable(spark, f"{warehouse}/items").read().select(*schemas.ITEM_COLUMNS),
     )
