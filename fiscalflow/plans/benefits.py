@@ -102,9 +102,15 @@ def export_roster(df: DataFrame, out_dir: str) -> str:
 def meal_voucher_roster(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: dt.date = ben.CUTOFF
 ) -> DataFrame:
-    """Compute the roster, export it as CSV (under the shared folder by default), return it."""
-    df = roster(spark, data_dir, cutoff)
-    export_roster(df, out_dir or run_dir(spark, "roster"))
+    """Compute the roster once, export it as CSV (under the shared folder by default), return it.
+
+    The roster is written once as Parquet next to the export; both the CSV
+    and the returned rows are read from it, so nothing is computed twice.
+    """
+    out = out_dir or run_dir(spark, "roster")
+    roster(spark, data_dir, cutoff).write.mode("errorifexists").parquet(f"{out}/_roster")
+    df = spark.read.parquet(f"{out}/_roster")
+    export_roster(df, f"{out}/csv")
     return df
 
 

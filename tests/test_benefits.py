@@ -88,3 +88,13 @@ def test_worked_roster(spark):
         "9": "afastado", "10": "afastado", "11": "exterior", "12": "cargo", "13": "cargo",
         "14": "cargo", "15": "cargo", "16": "sem_sindicato", "17": "desligado",
     }
+
+
+def test_roster_csv_round_trip(spark, sf001, tmp_path):
+    out = str(tmp_path / "roster")
+    df = P.meal_voucher_roster(spark, sf001, out_dir=out)
+    back = spark.read.option("sep", ";").option("header", "true").csv(f"{out}/csv")
+    assert back.columns == ben.ROSTER_COLUMNS
+    as_text = {tuple(None if v is None else str(v) for v in r) for r in df.collect()}
+    assert {tuple(r) for r in back.collect()} == as_text
+    assert len(as_text) == df.count()
