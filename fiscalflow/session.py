@@ -8,6 +8,7 @@ and registered, so that a cluster job never falls back to machine-local disk.
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
@@ -82,19 +83,24 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the executors' Python workers.
 
     Jobs that run Python on executors (reply parsing, extractors, archive and
-    workbook readers) call this once per Spark application; the package is
-    zipped on the driver and distributed with ``addPyFile``.
+    workbook readers) call this once per Spark application: the package is
+    zipped in memory, written to the shared folder and added with
+    ``addPyFile``, so executors fetch it from shared storage.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
+    from fiscalflow.sources import fs
+
     root = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(tempfile.mkdtemp(prefix="fiscalflow-py-"), "fiscalflow.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(root):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    target = f"{shared_dir(spark)}/pyfiles/fiscalflow-{uuid.uuid4().hex[:12]}.zip"
+    fs.write_bytes(spark, target, buf.getvalue())
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)

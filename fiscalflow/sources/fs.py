@@ -38,16 +38,20 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (markers, settings), replacing it."""
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small file (markers, manifests, code archives), replacing it."""
     fs, p = _fs(spark, path)
     out = fs.create(p, True)
     try:
-        out.write(bytearray(text.encode("utf-8")))
+        out.write(bytearray(data))
     finally:
         out.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
