@@ -83,12 +83,15 @@ def learn_expense_categories(docs: DataFrame, registry: DataFrame) -> DataFrame:
 
     Returns ``(upload_id, imagem_hash, conjunto, categoria, categoria_prevista, confianca)``.
     """
+    out_cols = ["upload_id", "imagem_hash", "conjunto", "categoria", "categoria_prevista", "confianca"]
     rows = labelled_documents(docs, registry)
     train = rows.filter(F.col("conjunto") == "treino")
-    model = fit_category_model(train)
-    return predict_categories(model, rows).select(
-        "upload_id", "imagem_hash", "conjunto", "categoria", "categoria_prevista", "confianca"
-    )
+    if train.limit(1).count() == 0:
+        # Nothing registered to learn from yet: no model, no predictions.
+        return rows.select(
+            *out_cols[:4], F.lit(None).cast("string").alias("categoria_prevista"), F.lit(None).cast("double").alias("confianca")
+        )
+    return predict_categories(fit_category_model(train), rows).select(*out_cols)
 
 
 def holdout_accuracy(predictions: DataFrame) -> float | None:

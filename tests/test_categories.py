@@ -42,3 +42,10 @@ def test_scores_every_text_upload(spark, sf001):
     assert len(out) == text_uploads
     assert all(r.categoria_prevista for r in out)
     assert all(0.0 < r.confianca <= 1.0 for r in out)
+
+
+def test_no_training_rows_gives_no_predictions(spark):
+    docs = spark.createDataFrame([(1, "a.pdf", "application/pdf", b"CUPOM gasolina")], "upload_id long, path string, mime string, content binary")
+    reg = spark.createDataFrame([(1, None, None)], "id long, tipo_despesa string, imagem_hash string")
+    rows = categories.learn_expense_categories(docs, reg).collect()
+    assert [(r.conjunto, r.categoria_prevista, r.confianca) for r in rows] == [("novo", None, None)]
