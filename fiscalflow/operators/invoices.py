@@ -330,6 +330,37 @@ def cfop_summary(items: DataFrame) -> DataFrame:
     return summary.select("cfop", cfop_scope(F.col("cfop")).alias("escopo"), "linhas", "notas", "receita")
 
 
+def item_price_outliers(items: DataFrame, accuracy: int = 10_000, fence: float = 1.5) -> DataFrame:
+    """Item lines whose unit price lies outside its NCM code's interquartile fences.
+
+    Quartiles come from ``percentile_approx`` per code over distinct lines
+    (bounded memory per code, however many lines it has); the per-code
+    bounds are a small table joined back to the lines.
+    """
+    price = decimal_text(F.col("valor_unitario"), 28, 10)
+    lines = items.select(KEY, "numero_produto", "codigo_ncm_sh", price.alias("preco")).filter(
+        F.col("preco").isNotNull()
+    )
+    lines = lines.groupBy(KEY, "numero_produto", "codigo_ncm_sh").agg(F.max("preco").alias("preco"))
+    q = F.percentile_approx("preco", [0.25, 0.75], accuracy)
+    stats = lines.groupBy("codigo_ncm_sh").agg(q.alias("q"), F.count(F.lit(1)).alias("linhas_codigo"))
+    iqr = F.col("q")[1] - F.col("q")[0]
+    bounds = stats.select(
+        F.col("codigo_ncm_sh").alias("_code"),
+        "linhas_codigo",
+        F.col("q")[0].alias("q1"),
+        F.col("q")[1].alias("q3"),
+        (F.col("q")[0] - F.lit(fence) * iqr).cast("decimal(38,10)").alias("limite_inferior"),
+        (F.col("q")[1] + F.lit(fence) * iqr).cast("decimal(38,10)").alias("limite_superior"),
+    )
+    joined = lines.join(bounds, F.col("codigo_ncm_sh").eqNullSafe(F.col("_code")))
+    outside = (F.col("preco") < F.col("limite_inferior")) | (F.col("preco") > F.col("limite_superior"))
+    return joined.filter(outside).select(
+        KEY, "numero_produto", "codigo_ncm_sh", F.col("preco").alias("valor_unitario"),
+        "q1", "q3", "limite_inferior", "limite_superior", "linhas_codigo",
+    )
+
+
 def distinct_issuers_approx(items: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct issuers per state, with exact row counts.
 

@@ -82,6 +82,10 @@ def distinct_issuers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv.distinct_issuers_approx(items(spark, data_dir))
 
 
+def item_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inv.item_price_outliers(items(spark, data_dir))
+
+
 def revenue_by_ncm(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv.revenue_by_ncm(items(spark, data_dir))
 

@@ -70,3 +70,32 @@ def test_distinct_issuers_within_bound(spark, sf001):
     for r in P.distinct_issuers_approx(spark, sf001).collect():
         e = exact[r.uf_emitente]
         assert r.emitentes == e if e <= 10 else abs(r.emitentes - e) <= 0.05 * e
+
+
+def test_item_price_outliers(spark, sf001):
+    """Quartiles lie within 1% of their exact rank; flagged lines are exactly those outside the fences."""
+    import math
+    import re
+    from decimal import Decimal
+
+    out = P.item_price_outliers(spark, sf001).collect()
+    lines = {}
+    for r in P.items(spark, sf001).collect():
+        v = r.valor_unitario
+        if v is not None and re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", v):
+            lines[(r.chave_acesso, r.numero_produto)] = (r.codigo_ncm_sh, Decimal(v).quantize(Decimal("1e-10")))
+    per_code: dict = {}
+    for code, price in lines.values():
+        per_code.setdefault(code, []).append(price)
+    bounds = {}
+    for r in out:
+        bounds[r.codigo_ncm_sh] = (r.q1, r.q3, r.limite_inferior, r.limite_superior)
+    for code, (q1, q3, lo, hi) in bounds.items():
+        vals = sorted(per_code[code])
+        n = len(vals)
+        for q, v in ((0.25, q1), (0.75, q3)):
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= max(1, 0.01 * n)
+        flagged = {(r.chave_acesso, r.numero_produto) for r in out if r.codigo_ncm_sh == code}
+        expected = {k for k, (c, p) in lines.items() if c == code and (p < lo or p > hi)}
+        assert flagged == expected
