@@ -284,56 +284,49 @@ def delete_invoices(registry: DataFrame, edits: DataFrame) -> tuple[DataFrame, D
     return kept, unknown
 
 
-def apply_registry_edits(registry: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply adds, updates and deletes as if one at a time in ``(edited_at, edit_id)`` order.
+def decide_edits(registry: DataFrame, edits: DataFrame) -> DataFrame:
+    """Decide every edit as if applied one at a time in ``(edited_at, edit_id)`` order.
 
     * A stored id's first delete removes it; its updates before that delete
-      apply (the last wins), later updates and deletes are rejected.
-    * An add is rejected while its hash is present: held by a stored row not
-      yet deleted at that moment, or by an earlier accepted add.  New ids are
-      above every stored id and every id named by an edit, so no edit can
-      target an added row.
-
-    Returns ``(next_registry, rejected_edits)``.
+      apply, later updates and deletes are rejected (``id_desconhecido``), as
+      are edits of ids never stored.
+    * An add is rejected (``hash_repetido``) while its hash is present: held
+      by a stored row not yet deleted at that moment, or by an earlier
+      accepted add.  Accepted adds get dense new ids above every stored id
+      and every id named by an edit, so no edit can target an added row.
+
+    Returns one row per edit: ``edit_id, action, edited_at, id`` (the target,
+    or the new id of an accepted add), ``aplicada``, ``motivo`` and the
+    edit's typed fields.
     """
-    typed = typed_registry(registry)
     order = edit_order()
-    stored_ids = typed.select("id", "imagem_hash")
-
+    stored_ids = registry.select(F.col("id").cast("long").alias("id"), "imagem_hash")
     first_delete = (
         edits.filter(F.col("action") == "delete")
         .groupBy("id")
         .agg(F.min(order).alias("_del"))
         .join(stored_ids.select("id"), "id", "left_semi")
     )
-    targeted = edits.filter(F.col("action").isin("update", "delete")).join(first_delete, "id", "left").join(
-        stored_ids.select("id").withColumn("_known", F.lit(True)), "id", "left"
+    targeted = (
+        edits.filter(F.col("action").isin("update", "delete"))
+        .join(first_delete, "id", "left")
+        .join(stored_ids.select("id").withColumn("_known", F.lit(True)), "id", "left")
     )
     is_first_delete = (F.col("action") == "delete") & (order == F.col("_del"))
     live = F.col("_known").isNotNull() & (F.col("_del").isNull() | (order < F.col("_del")) | is_first_delete)
-    targeted = targeted.withColumn("_applies", F.coalesce(live, F.lit(False)))
-
-    updates = targeted.filter(F.col("_applies") & (F.col("action") == "update"))
-    last = updates.groupBy("id").agg(
-        F.max(F.struct(order.alias("o"), *_edit_fields(updates), F.col("status"))).alias("u")
-    )
-    survivors = typed.join(first_delete, "id", "left_anti").join(last, "id", "left")
-    hit = F.col("u").isNotNull()
-    kept = survivors.select(
-        "id",
-        *[
-            F.when(hit, F.col(f"u.{c}")).otherwise(F.col(c)).alias(c)
-            for c in ["tipo_despesa", "cnpj", "data_emissao", "valor_total", "status"]
-        ],
-        "imagem_hash",
+    fields = [*_edit_fields(edits), F.col("status"), F.col("imagem_hash")]
+    changes = targeted.select(
+        "edit_id", "action", "edited_at", "id",
+        F.coalesce(live, F.lit(False)).alias("aplicada"),
+        F.when(~F.coalesce(live, F.lit(False)), F.lit(REASON_UNKNOWN_ID)).alias("motivo"),
+        *fields,
     )
 
-    # Adds: the stored holder of the hash frees it at its first delete.
-    adds = edits.filter(F.col("action") == "add")
+    # Adds: the stored holder of a hash frees it at its first delete.
     holders = stored_ids.filter(F.col("imagem_hash").isNotNull()).join(first_delete, "id", "left").select(
         "imagem_hash", F.lit(True).alias("_held"), F.col("_del").alias("_freed")
     )
-    a = adds.join(holders, "imagem_hash", "left")
+    a = edits.filter(F.col("action") == "add").join(holders, "imagem_hash", "left")
     eligible = F.col("imagem_hash").isNull() | F.col("_held").isNull() | (
         F.col("_freed").isNotNull() & (order > F.col("_freed"))
     )
@@ -343,23 +336,49 @@ def apply_registry_edits(registry: DataFrame, edits: DataFrame) -> tuple[DataFra
         .groupBy("imagem_hash")
         .agg(F.min(order)["edit_id"].alias("_first"))
     )
-    a = a.join(first_eligible, "imagem_hash", "left")
-    accepted_flag = F.col("_eligible") & (F.col("imagem_hash").isNull() | (F.col("edit_id") == F.col("_first")))
-    a = a.withColumn("_accepted", accepted_flag)
-
-    first_new = max(max_id(registry), edits.agg(F.max("id")).first()[0] or 0) + 1
-    new_rows = assign_ids(a.filter(F.col("_accepted")), ["edited_at", "edit_id"], first_new).select(
-        "id", *_edit_fields(a.filter(F.col("_accepted"))), F.lit(schemas.STATUS_PROCESSED).alias("status"), "imagem_hash"
+    a = a.join(first_eligible, "imagem_hash", "left").withColumn(
+        "aplicada", F.col("_eligible") & (F.col("imagem_hash").isNull() | (F.col("edit_id") == F.col("_first")))
+    )
+    top = edits.select(F.max("id").alias("m")).union(registry.select(F.max(F.col("id").cast("long")))).agg(F.max("m")).first()[0]
+    accepted = assign_ids(a.filter(F.col("aplicada")), ["edited_at", "edit_id"], (top or 0) + 1)
+    adds = accepted.withColumn("motivo", F.lit(None).cast("string")).unionByName(
+        a.filter(~F.col("aplicada")).withColumn("motivo", F.lit(REASON_REPEATED_HASH)).withColumn("id", F.lit(None).cast("long")),
+        allowMissingColumns=True,
     )
-    next_registry = kept.unionByName(new_rows.select(*schemas.REGISTRY_COLUMNS))
+    adds = adds.select("edit_id", "action", "edited_at", "id", "aplicada", "motivo", *fields)
+    return changes.unionByName(adds)
 
-    rejected = (
-        targeted.filter(~F.col("_applies")).select("edit_id", "action", "id", F.lit(REASON_UNKNOWN_ID).alias("motivo"))
-        .unionByName(
-            a.filter(~F.col("_accepted")).select("edit_id", "action", "id", F.lit(REASON_REPEATED_HASH).alias("motivo"))
-        )
+
+def registry_after_edits(registry: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The next registry from the stored rows and the decided edits."""
+    applied = decisions.filter(F.col("aplicada"))
+    deleted = applied.filter(F.col("action") == "delete").select("id")
+    updates = applied.filter(F.col("action") == "update")
+    last = updates.groupBy("id").agg(
+        F.max(F.struct(edit_order().alias("o"), "tipo_despesa", "cnpj", "data_emissao", "valor_total", "status")).alias("u")
     )
-    return next_registry, rejected
+    survivors = typed_registry(registry).join(deleted, "id", "left_anti").join(last, "id", "left")
+    hit = F.col("u").isNotNull()
+    kept = survivors.select(
+        "id",
+        *[
+            F.when(hit, F.col(f"u.{c}")).otherwise(F.col(c)).alias(c)
+            for c in ["tipo_despesa", "cnpj", "data_emissao", "valor_total", "status"]
+        ],
+        "imagem_hash",
+    )
+    added = applied.filter(F.col("action") == "add").withColumn("status", F.lit(schemas.STATUS_PROCESSED))
+    return kept.unionByName(added.select(*schemas.REGISTRY_COLUMNS))
+
+
+def rejected_edits(decisions: DataFrame) -> DataFrame:
+    return decisions.filter(~F.col("aplicada")).select("edit_id", "action", "id", "motivo")
+
+
+def apply_registry_edits(registry: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(next_registry, rejected_edits)``; see :func:`decide_edits`."""
+    decisions = decide_edits(registry, edits)
+    return registry_after_edits(registry, decisions), rejected_edits(decisions)
 
 
 def probable_duplicates(registry: DataFrame) -> DataFrame:

@@ -191,9 +191,12 @@ def delete_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def apply_registry_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Decide every edit once (written), then publish the next registry and the rejected edits."""
     out = out_dir or run_dir(spark, "edits")
-    nxt, rejected = reg.apply_registry_edits(registry(spark, data_dir), edits(spark, data_dir))
-    return _publish(spark, out, nxt, rejected)
+    stored = registry(spark, data_dir)
+    reg.decide_edits(stored, edits(spark, data_dir)).write.mode("errorifexists").parquet(f"{out}/decisions")
+    decisions = spark.read.parquet(f"{out}/decisions")
+    return _publish(spark, out, reg.registry_after_edits(stored, decisions), reg.rejected_edits(decisions))
 
 
 # ----------------------------------------------------------------- reference SQL
