@@ -85,18 +85,27 @@ def filter_expression(registry: DataFrame, predicate: str = "id % 2 != 0") -> Da
     return registry.filter(F.coalesce(F.expr(predicate), F.lit(False)))
 
 
+# Pages ending within this many rows use a distributed top-N; deeper pages
+# use range-partitioned positions, whose cost does not grow with the depth.
+TOP_N_PAGE_LIMIT = 100_000
+
+
 def paginate(registry: DataFrame, page: int = 2, size: int = 10) -> DataFrame:
     """Page ``page`` (from 1) of ``size`` rows in id order, with the total row count.
 
-    Positions come from range partitioning, so any page costs the same; the
-    total is a scalar subquery.
+    A shallow page is a top-N (each partition keeps only its first
+    ``page * size`` rows, no full shuffle); a deep one takes positions from
+    range partitioning.  The total is a scalar subquery.
     """
     if page < 1 or size < 1:
         raise ValueError("page and size start at 1")
     total = registry.agg(F.count(F.lit(1))).scalar()
     first = (page - 1) * size
-    indexed = with_row_index(registry, ["id"], "_pos")
-    rows = indexed.filter((F.col("_pos") >= first) & (F.col("_pos") < first + size))
+    if first + size <= TOP_N_PAGE_LIMIT:
+        rows = registry.orderBy("id").offset(first).limit(size)
+    else:
+        indexed = with_row_index(registry, ["id"], "_pos")
+        rows = indexed.filter((F.col("_pos") >= first) & (F.col("_pos") < first + size))
     return rows.select("id", "cnpj", "data_emissao", "valor_total", "tipo_despesa", "status", total.alias("total"))
 
 

@@ -98,6 +98,13 @@ def test_paginate(spark):
     assert {r.total for r in page} == {25}
     assert registry.paginate(df, 4, 10).count() == 0
     assert sorted(r.id for p in range(1, 4) for r in registry.paginate(df, p, 10).collect()) == list(range(25))
+    deep = registry.TOP_N_PAGE_LIMIT
+    try:
+        registry.TOP_N_PAGE_LIMIT = 0
+        assert sorted(r.id for r in registry.paginate(df, 2, 10).collect()) == list(range(10, 20))
+        assert sorted(r.id for p in range(1, 4) for r in registry.paginate(df, p, 10).collect()) == list(range(25))
+    finally:
+        registry.TOP_N_PAGE_LIMIT = deep
 
 
 REPLIES = [
