@@ -26,6 +26,7 @@ from fiscalflow.functions.documents import fingerprint, nfe_fields
 from fiscalflow.operators import documents as docs_ops
 from fiscalflow.operators import registry as reg
 from fiscalflow.operators.documents import Extractor
+from fiscalflow.sources.tables import stage
 
 OUTCOME_COLUMNS = [
     "upload_id",
@@ -77,12 +78,17 @@ def decide_intake(
     )
     # The duplicate decision is written once (small columns, no bytes): every
     # later branch reads it instead of hashing and joining again.
-    pre.write.mode("errorifexists").parquet(f"{work_dir}/decision")
-    pre = spark.read.parquet(f"{work_dir}/decision")
+    pre = stage(pre, f"{work_dir}/decision")
     candidates = pre.filter(F.col("pre").isNull()).select("upload_id")
 
+    # Bytes of the new distinct contents only, read once and staged by kind:
+    # both extraction branches read the staged rows, not the whole upload table.
+    staged_path = f"{work_dir}/candidates"
+    staged = stage(routed.join(candidates, "upload_id", "left_semi").drop("imagem_hash"), staged_path, ("kind",))
+    staged_ids = pre.select("upload_id", "imagem_hash")
+
     # XML: read inside the JVM.
-    xml = routed.filter(F.col("kind") == "xml").join(candidates, "upload_id", "left_semi")
+    xml = staged.filter(F.col("kind") == "xml")
     xml_fields = xml.select("upload_id", nfe_fields(F.col("content")).alias("f")).select(
         "upload_id",
         F.col("f.ok").alias("ok"),
@@ -93,16 +99,15 @@ def decide_intake(
     )
 
     # Images and PDFs: one extractor call per new distinct content, persisted.
-    scans = routed.filter(F.col("kind").isin(*docs_ops.EXTRACTED_KINDS)).join(candidates, "upload_id", "left_semi")
+    scans = staged.filter(F.col("kind").isin(*docs_ops.EXTRACTED_KINDS)).join(staged_ids, "upload_id")
     prompts = docs_ops.resolve_prompts(scans.drop("mime_efetivo", "kind"), stored_prompt)
     inputs = scans.join(prompts.select("upload_id", "prompt"), "upload_id").select(
         "upload_id", "imagem_hash", "prompt", F.col("mime_efetivo").alias("mime"), "content", *extra
     )
-    replies_path = f"{work_dir}/extracted"
-    docs_ops.call_extractor(inputs, extractor, cache_dir=reply_cache or f"{work_dir}/reply_cache").write.mode(
-        "errorifexists"
-    ).parquet(replies_path)
-    replies = spark.read.parquet(replies_path)
+    replies = stage(
+        docs_ops.call_extractor(inputs, extractor, cache_dir=reply_cache or f"{work_dir}/reply_cache"),
+        f"{work_dir}/extracted",
+    )
     scan_ids = scans.select("upload_id", "imagem_hash")
     parsed = docs_ops.parse_extractions(scan_ids.join(replies, "imagem_hash").select("upload_id", "resposta"))
     scan_fields = docs_ops.coerce_fields(parsed).withColumn("ok", F.lit(True))
@@ -118,8 +123,7 @@ def decide_intake(
         .when(~F.coalesce(F.col("ok"), F.lit(False)), F.lit("resposta_invalida"))
         .otherwise(F.lit(REGISTERED))
     )
-    joined.withColumn("motivo", motivo).write.mode("errorifexists").parquet(f"{work_dir}/decided")
-    decided = spark.read.parquet(f"{work_dir}/decided")
+    decided = stage(joined.withColumn("motivo", motivo), f"{work_dir}/decided")
     first_id = reg.max_id(registry) + 1
     ok_rows = reg.assign_ids(decided.filter(F.col("motivo") == REGISTERED), ["arrived_at", "upload_id"], first_id)
     ok_rows = ok_rows.withColumn("status", F.lit(schemas.STATUS_PENDING))

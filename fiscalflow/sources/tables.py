@@ -20,6 +20,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fiscalflow.sources import fs
 
@@ -32,6 +33,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def stage(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` once to ``path`` and read it back with the same schema.
+
+    Cuts the lineage (later use never recomputes ``df``) and works for an
+    empty result too, where no data file exists to infer a schema from.
+    """
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    fields = [f for f in df.schema.fields if f.name not in partition_by] + [
+        df.schema[c] for c in partition_by
+    ]
+    return df.sparkSession.read.schema(T.StructType(fields)).parquet(path)
+
+
 def _committed_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     out = []
     for name in fs.list_names(spark, root):

@@ -249,3 +249,17 @@ def test_coerce_walk(spark, sf001, odd, folder):
         tipo = p["tipo_despesa"] if p["tem_tipo_despesa"] else ""
         expected[k] = (p["cnpj"], _date_br(p["data"]) or _date_iso(p["data"]), amount, tipo)
     assert {k: (r.cnpj, r.data_emissao, r.valor_total, r.tipo_despesa) for k, r in got.items()} == expected
+
+
+def test_rerun_registers_nothing(spark, sf001, tmp_path):
+    from fiscalflow.plans import intake
+
+    docs = D.uploads(spark, sf001)
+    first = D.intake_documents(spark, sf001, out_dir=str(tmp_path / "first"))
+    nxt = intake.next_registry(D.stored_registry(spark, sf001), first)
+    again = intake.decide_intake(spark, docs, nxt, ops.replay_recorded_reply, str(tmp_path / "again"), extra=("reply",))
+    assert again.filter("motivo = 'registrado'").count() == 0
+    registered = [r.upload_id for r in first.filter("motivo = 'registrado'").collect()]
+    only_dups = docs.filter(docs.upload_id.isin(registered))
+    none_new = intake.decide_intake(spark, only_dups, nxt, ops.replay_recorded_reply, str(tmp_path / "dups"), extra=("reply",))
+    assert {r.motivo for r in none_new.collect()} == {"duplicado"}
