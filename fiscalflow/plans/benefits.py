@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fiscalflow.operators import benefits as ben
 from fiscalflow.session import run_dir
 from fiscalflow.sources.exports import write_delimited
-from fiscalflow.sources.tables import read_table
+from fiscalflow.sources.tables import read_table, stage
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -108,8 +108,7 @@ def meal_voucher_roster(
     and the returned rows are read from it, so nothing is computed twice.
     """
     out = out_dir or run_dir(spark, "roster")
-    roster(spark, data_dir, cutoff).write.mode("errorifexists").parquet(f"{out}/_roster")
-    df = spark.read.parquet(f"{out}/_roster")
+    df = stage(roster(spark, data_dir, cutoff), f"{out}/_roster")
     export_roster(df, f"{out}/csv")
     return df
 

@@ -18,7 +18,7 @@ from fiscalflow.operators import documents as ops
 from fiscalflow.operators import registry as reg
 from fiscalflow.plans import intake
 from fiscalflow.session import run_dir
-from fiscalflow.sources.tables import VersionedTable, read_table
+from fiscalflow.sources.tables import VersionedTable, read_table, stage
 
 RECORDED = ("reply",)
 
@@ -102,10 +102,7 @@ def extract_documents(
     docs = uploads(spark, data_dir)
     prompts = ops.resolve_prompts(docs, None)
     inputs = ops.extraction_inputs(docs, prompts, RECORDED)
-    ops.call_extractor(inputs, extractor, cache_dir=f"{out}/reply_cache").write.mode("errorifexists").parquet(
-        f"{out}/replies"
-    )
-    replies = spark.read.parquet(f"{out}/replies")
+    replies = stage(ops.call_extractor(inputs, extractor, cache_dir=f"{out}/reply_cache"), f"{out}/replies")
     routed = ops.read_documents(docs).filter(F.col("kind").isin(*ops.EXTRACTED_KINDS))
     hashed = routed.select("upload_id", fingerprint(F.col("content")).alias("imagem_hash"))
     return hashed.join(replies, "imagem_hash", "left").select("upload_id", "resposta", "falhou")
@@ -124,9 +121,7 @@ def register_documents(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Register well-formed NF-e uploads not yet stored; returns the published next registry."""
     out = out_dir or run_dir(spark, "register")
     registry = stored_registry(spark, data_dir)
-    decided = reg.register(registry, _nfe_batch(spark, data_dir))
-    decided.write.mode("errorifexists").parquet(f"{out}/decided")
-    decided = spark.read.parquet(f"{out}/decided")
+    decided = stage(reg.register(registry, _nfe_batch(spark, data_dir)), f"{out}/decided")
     decided.filter(F.col("motivo") != "registrado").select("upload_id", "imagem_hash", "motivo").write.mode(
         "errorifexists"
     ).parquet(f"{out}/rejected")
@@ -150,9 +145,8 @@ def intake_documents(
     """Every upload's outcome; publishes the next registry and writes the rejects."""
     out = out_dir or run_dir(spark, "intake")
     registry = stored_registry(spark, data_dir)
-    outcome = intake.decide_intake(spark, uploads(spark, data_dir), registry, extractor, out, extra=RECORDED)
-    outcome.write.mode("errorifexists").parquet(f"{out}/outcome")
-    outcome = spark.read.parquet(f"{out}/outcome")
+    decided = intake.decide_intake(spark, uploads(spark, data_dir), registry, extractor, out, extra=RECORDED)
+    outcome = stage(decided, f"{out}/outcome")
     outcome.filter(F.col("motivo") != intake.REGISTERED).select("upload_id", "imagem_hash", "motivo").write.mode(
         "errorifexists"
     ).parquet(f"{out}/rejected")
@@ -206,13 +200,10 @@ def extract_scans(
     docs = uploads(spark, data_dir)
     prompts = ops.resolve_prompts(docs, None)
     inputs = ops.extraction_inputs(docs, prompts, RECORDED)
-    ops.run_ocr(inputs, ocr).write.mode("errorifexists").parquet(f"{out}/ocr")
-    texts = spark.read.parquet(f"{out}/ocr")
+    texts = stage(ops.run_ocr(inputs, ocr), f"{out}/ocr")
     second = ops.scan_prompts(texts).join(inputs.drop("prompt"), "imagem_hash")
-    ops.call_extractor(second.select("imagem_hash", "prompt", "mime", "content", *RECORDED), extractor, f"{out}/reply_cache").write.mode(
-        "errorifexists"
-    ).parquet(f"{out}/replies")
-    replies = spark.read.parquet(f"{out}/replies")
+    second_inputs = second.select("imagem_hash", "prompt", "mime", "content", *RECORDED)
+    replies = stage(ops.call_extractor(second_inputs, extractor, f"{out}/reply_cache"), f"{out}/replies")
     routed = ops.read_documents(docs).filter(F.col("kind").isin(*ops.EXTRACTED_KINDS))
     uploads_h = routed.select("upload_id", fingerprint(F.col("content")).alias("imagem_hash"))
     answered = uploads_h.join(replies, "imagem_hash", "left")

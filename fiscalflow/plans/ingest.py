@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fiscalflow import schemas
 from fiscalflow.operators import invoices as inv
 from fiscalflow.sources.archives import archived_csv_rows, read_archives, rows_by_label
-from fiscalflow.sources.tables import VersionedTables
+from fiscalflow.sources.tables import VersionedTables, stage
 
 HEADER_SUFFIX = "Cabecalho.csv"
 MONTH = "mes_emissao"
@@ -40,9 +40,8 @@ def ingest_invoice_archives(spark: SparkSession, archive_dir: str, warehouse: st
     """
     # Archives are expanded and parsed once; the parsed lines are staged so
     # that both tables (and any retry) read them without unzipping again.
-    staged = f"{warehouse}/_staging/{uuid.uuid4().hex}"
-    archived_csv_rows(read_archives(spark, archive_dir), ".csv").write.mode("errorifexists").parquet(staged)
-    headers, items = raw_tables(spark.read.parquet(staged))
+    rows = stage(archived_csv_rows(read_archives(spark, archive_dir), ".csv"), f"{warehouse}/_staging/{uuid.uuid4().hex}")
+    headers, items = raw_tables(rows)
     store = VersionedTables(spark, warehouse)
     store.publish(
         {"headers": with_issue_month(inv.type_headers(headers)), "items": with_issue_month(inv.type_items(items))},

@@ -22,7 +22,7 @@ from fiscalflow.session import run_dir
 from fiscalflow.operators.ids import with_row_index
 from fiscalflow.plans.invoices import cnpj_check_sql
 from fiscalflow.sources.exports import export_indexed_csv, json_records
-from fiscalflow.sources.tables import VersionedTable, read_table
+from fiscalflow.sources.tables import VersionedTable, read_table, stage
 
 DEFAULT_VISIBLE = ["id", "cnpj", "data_emissao", "valor_total", "tipo_despesa", "status"]
 
@@ -58,9 +58,7 @@ def paginate(spark: SparkSession, data_dir: str, page: int = 2, size: int = 10)
 def validate_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """First failing review rule per row; writes the accepted and rejected sets."""
     out = out_dir or run_dir(spark, "validate")
-    checked = reg.validate_invoices(registry(spark, data_dir))
-    checked.write.mode("errorifexists").parquet(f"{out}/checked")
-    checked = spark.read.parquet(f"{out}/checked")
+    checked = stage(reg.validate_invoices(registry(spark, data_dir)), f"{out}/checked")
     checked.filter(F.col("erro").isNull()).drop("erro").write.mode("errorifexists").parquet(f"{out}/accepted")
     checked.filter(F.col("erro").isNotNull()).write.mode("errorifexists").parquet(f"{out}/rejected")
     return checked.select("id", "erro")
@@ -167,9 +165,7 @@ def add_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Decide each reviewed add; publish stored plus accepted rows."""
     out = out_dir or run_dir(spark, "add")
     stored = registry(spark, data_dir)
-    decided = reg.add_invoices(stored, edits(spark, data_dir))
-    decided.write.mode("errorifexists").parquet(f"{out}/decided")
-    decided = spark.read.parquet(f"{out}/decided")
+    decided = stage(reg.add_invoices(stored, edits(spark, data_dir)), f"{out}/decided")
     nxt = reg.typed_registry(stored).unionByName(reg.added_rows(decided))
     _publish(spark, out, nxt, decided.filter(F.col("resultado") != "adicionado").select("edit_id", F.col("resultado").alias("motivo")))
     return decided.select("edit_id", "resultado", "id", "status")
@@ -194,8 +190,7 @@ def apply_registry_edits(spark: SparkSession, data_dir: str, out_dir: str | None
     """Decide every edit once (written), then publish the next registry and the rejected edits."""
     out = out_dir or run_dir(spark, "edits")
     stored = registry(spark, data_dir)
-    reg.decide_edits(stored, edits(spark, data_dir)).write.mode("errorifexists").parquet(f"{out}/decisions")
-    decisions = spark.read.parquet(f"{out}/decisions")
+    decisions = stage(reg.decide_edits(stored, edits(spark, data_dir)), f"{out}/decisions")
     return _publish(spark, out, reg.registry_after_edits(stored, decisions), reg.rejected_edits(decisions))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fiscalflow import schemas
 from fiscalflow.functions.text import normalize_label, normalize_labels
 from fiscalflow.functions.values import decimal_text
-from fiscalflow.sources.tables import VersionedTable
+from fiscalflow.sources.tables import VersionedTable, stage
 from fiscalflow.sources.workbooks import fit_to_width, read_workbook_files, workbook_rows
 
 SKIP_FILES = ("VR MENSAL 05.2025.xlsx",)
@@ -43,12 +43,6 @@ def read_workbooks(
     return fitted.filter(F.exists("celulas", lambda c: c.isNotNull()))
 
 
-def _stage(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
-    path = f"{root}/_staging/{uuid.uuid4().hex}"
-    rows.write.mode("errorifexists").partitionBy("arquivo").parquet(path)
-    return spark.read.parquet(path)
-
-
 def workbooks_to_tables(
     spark: SparkSession,
     folder: str,
@@ -63,7 +57,8 @@ def workbooks_to_tables(
     table is published as a new version under ``warehouse/<table>``.  The
     returned long form is ``(tabela, linha, coluna, valor)``.
     """
-    rows = _stage(spark, workbook_rows(read_workbook_files(spark, folder), skip_files, title_files), warehouse)
+    parsed = workbook_rows(read_workbook_files(spark, folder), skip_files, title_files)
+    rows = stage(parsed, f"{warehouse}/_staging/{uuid.uuid4().hex}", ("arquivo",))
     # Header rows and widths are metadata: one short row per workbook.  A
     # column with data but a blank label is named by its position.
     headers = (
