@@ -98,3 +98,16 @@ def test_roster_csv_round_trip(spark, sf001, tmp_path):
     as_text = {tuple(None if v is None else str(v) for v in r) for r in df.collect()}
     assert {tuple(r) for r in back.collect()} == as_text
     assert len(as_text) == df.count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_roster_one_row_per_employee(spark, sf001, odd, folder):
+    data_dir = sf001 if folder == "sf0.01" else odd
+    roster = P.roster(spark, data_dir)
+    excluded = P.roster_exclusions(spark, data_dir)
+    employees = {r.matricula for r in spark.read.parquet(f"{data_dir}/hr_employees.parquet").select("matricula").collect()}
+    in_roster = [r.matricula for r in roster.select("matricula").collect()]
+    out = [r.matricula for r in excluded.select("matricula").collect()]
+    assert len(in_roster) == len(set(in_roster))
+    assert set(in_roster).isdisjoint(out)
+    assert set(in_roster) | set(out) == employees

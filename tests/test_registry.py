@@ -121,3 +121,15 @@ def test_apply_registry_edits_equals_replay(spark, sf001, odd, folder):
     assert len({r["id"] for r in new}) == len(new)
     assert all(r["id"] > max(stored_ids) for r in new)
     assert {r.edit_id for r in rejected.collect()} == rej
+
+
+def test_validation_split_covers_input_once(spark, sf001, tmp_path):
+    out = str(tmp_path / "v")
+    checked = P.validate_invoices(spark, sf001, out_dir=out)
+    accepted = spark.read.parquet(f"{out}/accepted")
+    rejected = spark.read.parquet(f"{out}/rejected")
+    ids = [r.id for r in accepted.select("id").collect()] + [r.id for r in rejected.select("id").collect()]
+    stored = [r.id for r in P.registry(spark, sf001).select("id").collect()]
+    assert sorted(ids) == sorted(stored)
+    assert rejected.filter("erro IS NULL").count() == 0
+    assert checked.count() == len(stored)
