@@ -41,8 +41,8 @@ def exact_sum(c: Column) -> Column:
 # ----------------------------------------------------------------- typing
 
 
-def type_headers(raw: DataFrame) -> DataFrame:
-    """Raw header rows -> the 21-column typed header table (one row per input row)."""
+def type_headers(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Raw header rows -> the 21-column typed header table (one row per input row), plus ``keep``."""
     cols = []
     for name in schemas.HEADER_COLUMNS:
         c = F.col(name)
@@ -51,11 +51,11 @@ def type_headers(raw: DataFrame) -> DataFrame:
         elif name == "valor_nota_fiscal":
             c = decimal_text(c, 18, 2)
         cols.append(c.alias(name))
-    return raw.select(*cols)
+    return raw.select(*cols, *keep)
 
 
-def type_items(raw: DataFrame) -> DataFrame:
-    """Raw item rows -> the 27-column typed item table (one row per input row)."""
+def type_items(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Raw item rows -> the 27-column typed item table (one row per input row), plus ``keep``."""
     cols = []
     for name in schemas.ITEM_COLUMNS:
         c = F.col(name)
@@ -70,7 +70,7 @@ def type_items(raw: DataFrame) -> DataFrame:
         elif name == "valor_total":
             c = decimal_text(c, 18, 2)
         cols.append(c.alias(name))
-    return raw.select(*cols)
+    return raw.select(*cols, *keep)
 
 
 # ----------------------------------------------------------------- current state

@@ -1,16 +1,19 @@
 """Incremental invoice ingest: CSV exports landing in a folder.
 
 Header and item files are read by two file streams with a fixed schema (the
-export labels; the header row is checked against it), so each file is read
-exactly once: the stream's checkpoint remembers processed file names, and a
-file landing again under a processed name is not read again.  Each
-micro-batch appends its rows to the versioned tables; the append is tagged
-with the batch id, so a batch replayed after a failure is not appended twice.
+export labels; the header row is checked against it).  Each file is loaded
+exactly once: the stream's checkpoint remembers processed files, and a log of
+loaded file names, kept next to each table, drops a file that lands again
+under a loaded name even after the stream has forgotten it.  Each
+micro-batch appends its rows (and its file names) to versioned tables,
+tagged with the batch id, so a batch replayed after a failure is not
+appended twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fiscalflow import schemas
 from fiscalflow.operators import invoices as inv
@@ -22,16 +25,25 @@ HEADER_GLOB = "*Cabecalho.csv"
 ITEM_GLOB = "*Itens.csv"
 
 
+FILE = "_arquivo"
+
+
 def _stream(spark: SparkSession, landing: str, glob: str, labels: list[tuple[str, str]]) -> DataFrame:
     reader = configure_reader(spark.readStream, labels, glob).option("maxFilesPerTrigger", "4")
-    return reader.csv(landing).toDF(*[name for _, name in labels])
+    raw = reader.csv(landing)
+    cols = [F.col(f"`{label}`").alias(name) for label, name in labels]
+    return raw.select(*cols, F.col("_metadata.file_name").alias(FILE))
 
 
-def _append_batch(store: VersionedTable, typed):
+def _append_batch(store: VersionedTable, files: VersionedTable, typed):
     def run(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
         if store.find_tag(tag) is None:
-            store.append(with_issue_month(typed(batch)), tag=tag, partition_by=(MONTH,))
+            if files.exists():
+                batch = batch.join(files.read(), FILE, "left_anti")
+            store.append(with_issue_month(typed(batch, (FILE,))), tag=tag, partition_by=(MONTH,))
+        if files.find_tag(tag) is None:
+            files.append(store.read_version(store.find_tag(tag)).select(FILE).distinct(), tag=tag)
 
     return run
 
@@ -50,9 +62,10 @@ def start_invoice_ingest(
         ("items", ITEM_GLOB, schemas.ITEM_LABELS, inv.type_items),
     ):
         store = VersionedTable(spark, f"{warehouse}/{table}")
+        files = VersionedTable(spark, f"{warehouse}/_loaded_{table}")
         writer = (
             _stream(spark, landing, glob, labels)
-            .writeStream.foreachBatch(_append_batch(store, typed))
+            .writeStream.foreachBatch(_append_batch(store, files, typed))
             .option("checkpointLocation", f"{checkpoint}/{table}")
         )
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -67,8 +80,12 @@ def run_invoice_ingest(spark: SparkSession, landing: str, warehouse: str, checkp
 
 
 def invoice_tables(spark: SparkSession, warehouse: str) -> tuple[DataFrame, DataFrame]:
-    """The header and item tables loaded so far (typed, without the partition column)."""
-    return (
-        VersionedTable(spark, f"{warehouse}/headers").read().select(*schemas.HEADER_COLUMNS),
-        VersionedTable(spark, f"{warehouse}/items").read().select(*schemas.ITEM_COLUMNS),
-    )
+    """The header and item tables loaded so far (typed; empty before the first file)."""
+
+    def loaded(table: str, schema) -> DataFrame:
+        store = VersionedTable(spark, f"{warehouse}/{table}")
+        if not store.exists():
+            return spark.createDataFrame([], schema)
+        return store.read().select(*schema.names)
+
+    return loaded("headers", schemas.HEADER_SCHEMA), loaded("items", schemas.ITEM_SCHEMA)
