@@ -29,7 +29,10 @@ from fiscalflow.functions.documents import (
     parse_reply_col,
 )
 from fiscalflow.functions.values import br_date, decimal_text, iso_date, is_valid_br_date
-from fiscalflow.session import ship_package
+from fiscalflow.session import cap_arrow_batches, ship_package
+
+# Documents handed to Python per Arrow batch (bytes can be megabytes each).
+DOCUMENT_BATCH_ROWS = 64
 
 EXTRACTED_KINDS = ("image", "pdf")
 
@@ -264,6 +267,7 @@ def call_extractor(distinct_docs: DataFrame, extractor: Extractor, cache_dir: st
     replies instead of calling again.
     """
     ship_package(distinct_docs.sparkSession)
+    cap_arrow_batches(distinct_docs.sparkSession, DOCUMENT_BATCH_ROWS)
     fields = distinct_docs.columns
     return distinct_docs.mapInPandas(_extract_partitions(extractor, fields, cache_dir), EXTRACTION_SCHEMA)
 
@@ -336,6 +340,7 @@ def _ocr_partitions(ocr: OCR, fields: list[str]):
 def run_ocr(distinct_docs: DataFrame, ocr: OCR) -> DataFrame:
     """``(imagem_hash, texto_ocr)``: the caller's OCR once per distinct content (null on failure)."""
     ship_package(distinct_docs.sparkSession)
+    cap_arrow_batches(distinct_docs.sparkSession, DOCUMENT_BATCH_ROWS)
     return distinct_docs.mapInPandas(_ocr_partitions(ocr, distinct_docs.columns), OCR_SCHEMA)
 
 

@@ -104,3 +104,17 @@ def ship_package(spark: SparkSession) -> None:
     fs.write_bytes(spark, target, buf.getvalue())
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
+
+
+ARROW_BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def cap_arrow_batches(spark: SparkSession, rows: int) -> None:
+    """Lower the Arrow batch size to at most ``rows`` (never raise it).
+
+    Jobs that hand whole documents to Python call this so one batch of bytes
+    stays small whatever the partition size.
+    """
+    current = int(spark.conf.get(ARROW_BATCH_CONF, "10000"))
+    if current <= 0 or current > rows:
+        spark.conf.set(ARROW_BATCH_CONF, str(rows))
