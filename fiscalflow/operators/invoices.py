@@ -223,6 +223,48 @@ def issuer_revenue_growth(headers: DataFrame) -> DataFrame:
     )
 
 
+def invoice_event_history(headers: DataFrame) -> DataFrame:
+    """Every distinct exported event of each access key in time order, with the
+    previous event and the minutes since it.
+
+    Copies collapse in a hash aggregation before the per-key window, so each
+    window partition holds one key's few events.
+    """
+    events = headers.groupBy(KEY, "data_hora_evento", "evento_mais_recente").agg(
+        F.count(F.lit(1)).alias("linhas")
+    ).withColumn("momento", export_timestamp(F.col("data_hora_evento")))
+    w = Window.partitionBy(KEY).orderBy(F.col("momento").asc_nulls_first(), "evento_mais_recente")
+    prev_at = F.lag("momento").over(w)
+    return events.select(
+        KEY,
+        F.row_number().over(w).cast("int").alias("ordem"),
+        F.col("momento").alias("data_hora_evento"),
+        "evento_mais_recente",
+        F.lag("evento_mais_recente").over(w).alias("evento_anterior"),
+        (F.timestamp_diff("MICROSECOND", prev_at, F.col("momento")) / 60_000_000).cast("double").alias("minutos_desde_anterior"),
+        "linhas",
+    )
+
+
+def issuer_ncm_mix(headers: DataFrame, items: DataFrame) -> DataFrame:
+    """Each issuer's item revenue per NCM code over current invoices, with its share of the issuer's total.
+
+    Lines are reduced per key and code before the join with the current
+    invoices (one row per key), and the share's window runs over one
+    issuer's codes only.
+    """
+    per_key = item_lines(items, "codigo_ncm_sh").groupBy(KEY, "codigo_ncm_sh").agg(
+        F.sum("valor").alias("receita"), F.count(F.lit(1)).alias("linhas")
+    )
+    cur = current_invoices(headers).select(KEY, "cpf_cnpj_emitente")
+    mix = per_key.join(cur, KEY).groupBy("cpf_cnpj_emitente", "codigo_ncm_sh").agg(
+        exact_sum(F.col("receita")).alias("receita"), F.sum("linhas").alias("linhas")
+    )
+    total = F.sum("receita").over(Window.partitionBy("cpf_cnpj_emitente"))
+    share = F.when(total != 0, (F.col("receita") / total).cast("double"))
+    return mix.select("cpf_cnpj_emitente", "codigo_ncm_sh", "receita", "linhas", share.alias("participacao"))
+
+
 def invoice_value_quantiles(headers: DataFrame, accuracy: int = 100_000) -> DataFrame:
     """Approximate median and 90th percentile of current invoice values per state.
 

@@ -412,3 +412,17 @@ def probable_duplicates(registry: DataFrame) -> DataFrame:
         F.max("id").alias("maior_id"),
     )
     return groups.filter(F.col("hashes") >= 2)
+
+
+PENDING_STATUSES = (schemas.STATUS_PENDING, schemas.STATUS_PREVIEW)
+
+
+def pending_backlog(registry: DataFrame) -> DataFrame:
+    """Registry rows still awaiting review per status, issue month and category."""
+    rows = registry.filter(F.col("status").isin(*PENDING_STATUSES))
+    cat = F.when(~is_blank(F.col("tipo_despesa")), fold(F.trim("tipo_despesa")))
+    mes = F.date_format(br_or_iso_date(F.col("data_emissao")), "yyyy-MM")
+    return rows.groupBy("status", mes.alias("mes"), cat.alias("categoria")).agg(
+        F.count(F.lit(1)).alias("notas"),
+        F.sum(decimal_text(F.col("valor_total"), 38, 10)).cast("decimal(38,2)").alias("total"),
+    )

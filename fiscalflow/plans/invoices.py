@@ -74,6 +74,14 @@ def issuer_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv.issuer_revenue_growth(headers(spark, data_dir))
 
 
+def invoice_event_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inv.invoice_event_history(headers(spark, data_dir))
+
+
+def issuer_ncm_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inv.issuer_ncm_mix(headers(spark, data_dir), items(spark, data_dir))
+
+
 def invoice_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv.invoice_value_quantiles(headers(spark, data_dir))
 
@@ -316,3 +324,27 @@ SELECT cpf_cnpj_emitente, mes, notas, receita,
        CAST(receita - lag(receita) OVER (PARTITION BY cpf_cnpj_emitente ORDER BY mes) AS DECIMAL(38,2)) AS variacao
 FROM m
 """
+
+INVOICE_EVENT_HISTORY_SQL = f"""
+WITH e AS (SELECT chave_acesso, data_hora_evento AS texto, evento_mais_recente, COUNT(*) AS linhas,
+                  {_ts('data_hora_evento')} AS momento
+           FROM nf_headers GROUP BY chave_acesso, data_hora_evento, evento_mais_recente)
+SELECT chave_acesso,
+       CAST(row_number() OVER w AS INTEGER) AS ordem, momento AS data_hora_evento, evento_mais_recente,
+       lag(evento_mais_recente) OVER w AS evento_anterior,
+       CAST(epoch_us(momento) - epoch_us(lag(momento) OVER w) AS DOUBLE) / 60000000 AS minutos_desde_anterior,
+       linhas
+FROM e WINDOW w AS (PARTITION BY chave_acesso ORDER BY momento ASC NULLS FIRST, evento_mais_recente)
+"""
+
+ISSUER_NCM_MIX_SQL = f"""
+WITH {_LATEST_CTE}, {_LINES_CTE.strip()},
+per_key AS (SELECT chave_acesso, codigo_ncm_sh, SUM(valor) AS receita, COUNT(*) AS linhas FROM lines GROUP BY 1, 2),
+mix AS (SELECT l.cpf_cnpj_emitente, p.codigo_ncm_sh, CAST(SUM(p.receita) AS DECIMAL(38,2)) AS receita,
+               CAST(SUM(p.linhas) AS BIGINT) AS linhas
+        FROM per_key p JOIN latest l ON l.chave_acesso = p.chave_acesso WHERE NOT l.cancelada GROUP BY 1, 2)
+SELECT cpf_cnpj_emitente, codigo_ncm_sh, receita, linhas,
+       CASE WHEN SUM(receita) OVER (PARTITION BY cpf_cnpj_emitente) <> 0
+            THEN CAST(receita AS DOUBLE) / CAST(SUM(receita) OVER (PARTITION BY cpf_cnpj_emitente) AS DOUBLE) END AS participacao
+FROM mix
+"""

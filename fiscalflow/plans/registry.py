@@ -68,6 +68,10 @@ def registry_probable_duplicates(spark: SparkSession, data_dir: str) -> DataFram
     return reg.probable_duplicates(registry(spark, data_dir))
 
 
+def registry_pending_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reg.pending_backlog(registry(spark, data_dir))
+
+
 def registry_expense_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reg.expense_summary(registry(spark, data_dir))
 
@@ -288,3 +292,11 @@ FROM (SELECT regexp_replace(cnpj, '[^0-9]', '', 'g') AS cnpj_digitos, COALESCE({
 WHERE cnpj_digitos <> '' AND data IS NOT NULL AND valor IS NOT NULL
 GROUP BY 1, 2, 3 HAVING COUNT(DISTINCT imagem_hash) >= 2
 """
+
+REGISTRY_PENDING_BACKLOG_SQL = f"""
+SELECT status, strftime(COALESCE({_BR_DATE}, {_ISO_DATE}), '%Y-%m') AS mes,
+       CASE WHEN tipo_despesa IS NULL OR trim(tipo_despesa) = '' THEN NULL
+            ELSE strip_accents(upper(trim(tipo_despesa))) END AS categoria,
+       COUNT(*) AS notas, CAST(SUM({_AMOUNT}) AS DECIMAL(38,2)) AS total
+FROM registry_invoices WHERE status IN ('PENDENTE', 'CHECKING') GROUP BY 1, 2, 3
+"""

@@ -28,6 +28,8 @@ PAIRS = [
     (P.invalid_issuer_cnpjs, P.INVALID_ISSUER_CNPJS_SQL),
     (P.cancelled_share_by_state, P.CANCELLED_SHARE_BY_STATE_SQL),
     (P.issuer_revenue_growth, P.ISSUER_REVENUE_GROWTH_SQL),
+    (P.invoice_event_history, P.INVOICE_EVENT_HISTORY_SQL),
+    (P.issuer_ncm_mix, P.ISSUER_NCM_MIX_SQL),
 ]
 
 

@@ -26,6 +26,7 @@ PAIRS = [
     (P.format_currency, P.FORMAT_CURRENCY_SQL),
     (P.update_invoices, P.UPDATE_INVOICES_SQL),
     (P.registry_probable_duplicates, P.REGISTRY_PROBABLE_DUPLICATES_SQL),
+    (P.registry_pending_backlog, P.REGISTRY_PENDING_BACKLOG_SQL),
     (D.read_documents, D.READ_DOCUMENTS_SQL),
     (D.fingerprint_documents, D.FINGERPRINT_DOCUMENTS_SQL),
     (D.duplicate_documents, D.DUPLICATE_DOCUMENTS_SQL),
