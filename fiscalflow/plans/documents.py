@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fiscalflow import schemas
 from fiscalflow.functions.documents import fingerprint
+from fiscalflow.operators import categories
 from fiscalflow.operators import documents as ops
 from fiscalflow.operators import registry as reg
 from fiscalflow.plans import intake
@@ -222,6 +223,4 @@ def extract_scans(
 
 def learn_expense_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories learned from registered documents, predicted for every text upload."""
-    from fiscalflow.operators.categories import learn_expense_categories as learn
-
-    return learn(uploads(spark, data_dir), stored_registry(spark, data_dir))
+    return categories.learn_expense_categories(uploads(spark, data_dir), stored_registry(spark, data_dir))
