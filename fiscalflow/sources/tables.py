@@ -43,10 +43,13 @@ def stage(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataF
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    fields = [f for f in df.schema.fields if f.name not in partition_by] + [
-        df.schema[c] for c in partition_by
-    ]
-    return df.sparkSession.read.schema(T.StructType(fields)).parquet(path)
+    return df.sparkSession.read.schema(_stored_schema(df, partition_by)).parquet(path)
+
+
+def _stored_schema(df: DataFrame, partition_by: tuple[str, ...]) -> T.StructType:
+    """The schema a written table reads back with: partition columns last."""
+    fields = [f for f in df.schema.fields if f.name not in partition_by] + [df.schema[c] for c in partition_by]
+    return T.StructType(fields)
 
 
 def _committed_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
@@ -76,19 +79,28 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.current_version() is not None
 
+    def _manifest(self, version: str) -> dict:
+        text = fs.read_text(self.spark, f"{self.root}/{_MANIFESTS}/{version}.json")
+        return json.loads(text) if text else {}
+
     def _chain(self, version: str) -> list[str]:
         chain = []
         while version:
             chain.append(version)
-            text = fs.read_text(self.spark, f"{self.root}/{_MANIFESTS}/{version}.json")
-            version = json.loads(text).get("base") if text else None
+            version = self._manifest(version).get("base")
         return chain
 
+    def read_version(self, name: str) -> DataFrame:
+        """Only the rows written by one version (not its base chain)."""
+        schema = self._manifest(name).get("schema")
+        reader = self.spark.read.schema(T.StructType.fromJson(json.loads(schema))) if schema else self.spark.read
+        return reader.parquet(f"{self.root}/{name}")
+
     def read(self) -> DataFrame:
         version = self.current_version()
         if version is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
-        parts = [self.spark.read.parquet(f"{self.root}/{v}") for v in reversed(self._chain(version))]
+        parts = [self.read_version(v) for v in reversed(self._chain(version))]
         return reduce(lambda a, b: a.unionByName(b), parts)
 
     def compact(self, partition_by: tuple[str, ...] = ()) -> str:
@@ -103,7 +115,7 @@ class VersionedTable:
         name = self._next_name()
         # The manifest (naming the base of an appended version) is written
         # before the data, and read only once the data has committed.
-        manifest = json.dumps({"base": base, "tag": tag})
+        manifest = json.dumps({"base": base, "tag": tag, "schema": _stored_schema(df, partition_by).json()})
         fs.write_text(self.spark, f"{self.root}/{_MANIFESTS}/{name}.json", manifest)
         writer = df.write.mode("errorifexists")
         if partition_by:
@@ -127,9 +139,6 @@ class VersionedTable:
                 return name
         return None
 
-    def read_version(self, name: str) -> DataFrame:
-        """Only the rows written by one version (not its base chain)."""
-        return self.spark.read.parquet(f"{self.root}/{name}")
 
     def append_counted(self, df: DataFrame) -> int:
         """Append ``df`` without de-duplicating; returns the number of rows appended.
@@ -165,16 +174,22 @@ class VersionedTables:
         version = self.current_version()
         if version is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
-        return self.spark.read.parquet(f"{self.root}/{version}/{table}")
+        schemas = json.loads(fs.read_text(self.spark, f"{self.root}/{version}/_COMMITTED") or "{}")
+        schema = schemas.get(table) if isinstance(schemas, dict) else None
+        reader = self.spark.read.schema(T.StructType.fromJson(json.loads(schema))) if schema else self.spark.read
+        return reader.parquet(f"{self.root}/{version}/{table}")
 
     def publish(self, tables: dict[str, DataFrame], partition_by: dict[str, tuple[str, ...]] | None = None) -> str:
         numbers = _all_versions(self.spark, self.root)
         name = f"v{(max(numbers) + 1 if numbers else 1):08d}-{uuid.uuid4().hex[:8]}"
+        stored = {}
         for table, df in tables.items():
             writer = df.write.mode("errorifexists")
             cols = (partition_by or {}).get(table, ())
             if cols:
                 writer = writer.partitionBy(*cols)
             writer.parquet(f"{self.root}/{name}/{table}")
-        fs.write_text(self.spark, f"{self.root}/{name}/_COMMITTED", json.dumps(sorted(tables)))
+            stored[table] = _stored_schema(df, cols).json()
+        # The marker lists every table with the schema it reads back with.
+        fs.write_text(self.spark, f"{self.root}/{name}/_COMMITTED", json.dumps(stored))
         return name

@@ -95,7 +95,26 @@ def start_intake_stream(
     return writer.start()
 
 
+OUTCOME_SCHEMA = T.StructType(
+    [
+        T.StructField("upload_id", T.LongType()),
+        T.StructField("motivo", T.StringType()),
+        T.StructField("id", T.LongType()),
+        T.StructField("imagem_hash", T.StringType()),
+        T.StructField("cnpj", T.StringType()),
+        T.StructField("data_emissao", T.DateType()),
+        T.StructField("valor_total", T.DecimalType(18, 2)),
+        T.StructField("tipo_despesa", T.StringType()),
+        T.StructField("status", T.StringType()),
+    ]
+)
+
+
 def intake_results(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """``(outcomes, registry)`` of an intake so far."""
+    """``(outcomes, registry)`` of an intake so far (no outcomes before the first batch)."""
     store = IntakeStore(spark, root)
-    return store.outcomes.read().select(*intake.OUTCOME_COLUMNS), store.registry.read()
+    if not store.outcomes.exists():
+        outcomes = spark.createDataFrame([], OUTCOME_SCHEMA)
+    else:
+        outcomes = store.outcomes.read().select(*intake.OUTCOME_COLUMNS)
+    return outcomes, store.registry.read()
