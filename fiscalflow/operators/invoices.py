@@ -95,6 +95,7 @@ def latest_invoice_events(headers: DataFrame) -> DataFrame:
             F.col("valor_nota_fiscal"),
             F.col("uf_destinatario"),
             F.col("municipio_emitente"),
+            F.col("cnpj_destinatario"),
         )
     )
     picked = headers.groupBy(KEY).agg(latest.alias("r"), F.count(F.lit(1)).alias("n_linhas"))
@@ -110,6 +111,7 @@ def latest_invoice_events(headers: DataFrame) -> DataFrame:
         F.col("n_linhas"),
         F.col("r.uf_destinatario").alias("uf_destinatario"),
         F.col("r.municipio_emitente").alias("municipio_emitente"),
+        F.col("r.cnpj_destinatario").alias("cnpj_destinatario"),
     )
 
 
@@ -265,6 +267,32 @@ def issuer_ncm_mix(headers: DataFrame, items: DataFrame) -> DataFrame:
     return mix.select("cpf_cnpj_emitente", "codigo_ncm_sh", "receita", "linhas", share.alias("participacao"))
 
 
+def supplier_concentration(headers: DataFrame) -> DataFrame:
+    """Per recipient over current invoices: purchases, number of issuers, and
+    the largest issuer with its share of the recipient's purchases.
+
+    Values are summed per (recipient, issuer) first; the ranking window then
+    runs over one recipient's issuers only.
+    """
+    cur = current_invoices(headers).filter(F.col("cnpj_destinatario").isNotNull())
+    pairs = cur.groupBy("cnpj_destinatario", "cpf_cnpj_emitente").agg(
+        exact_sum(F.col("valor_nota_fiscal")).alias("valor"), F.count(F.lit(1)).alias("notas")
+    )
+    w = Window.partitionBy("cnpj_destinatario").orderBy(F.col("valor").desc_nulls_last(), "cpf_cnpj_emitente")
+    ranked_pairs = pairs.withColumn("_rank", F.row_number().over(w))
+    per_recipient = ranked_pairs.groupBy("cnpj_destinatario").agg(
+        exact_sum(F.col("valor")).alias("compras"),
+        F.sum("notas").alias("notas"),
+        F.count(F.lit(1)).alias("emitentes"),
+        F.max(F.when(F.col("_rank") == 1, F.col("cpf_cnpj_emitente"))).alias("maior_emitente"),
+        F.max(F.when(F.col("_rank") == 1, F.col("valor"))).alias("_top"),
+    )
+    share = F.when(F.col("compras") != 0, (F.col("_top") / F.col("compras")).cast("double"))
+    return per_recipient.select(
+        "cnpj_destinatario", "compras", "notas", "emitentes", "maior_emitente", share.alias("participacao_maior")
+    )
+
+
 def invoice_value_quantiles(headers: DataFrame, accuracy: int = 100_000) -> DataFrame:
     """Approximate median and 90th percentile of current invoice values per state.
 

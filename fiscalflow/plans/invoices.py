@@ -82,6 +82,10 @@ def issuer_ncm_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv.issuer_ncm_mix(headers(spark, data_dir), items(spark, data_dir))
 
 
+def supplier_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inv.supplier_concentration(headers(spark, data_dir))
+
+
 def invoice_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv.invoice_value_quantiles(headers(spark, data_dir))
 
@@ -145,7 +149,8 @@ def _ts(col: str) -> str:
 
 _LATEST_CTE = f"""
 latest AS (
-  SELECT chave_acesso, cpf_cnpj_emitente, uf_emitente, uf_destinatario, {_ts('data_emissao')} AS data_emissao,
+  SELECT chave_acesso, cpf_cnpj_emitente, uf_emitente, uf_destinatario, cnpj_destinatario,
+         {_ts('data_emissao')} AS data_emissao,
          evento_mais_recente, ts AS data_hora_evento, {_dec('valor_nota_fiscal')} AS valor_nota_fiscal,
          COALESCE(evento_mais_recente = 'Cancelamento', false) AS cancelada, n_linhas
   FROM (
@@ -348,3 +353,17 @@ SELECT cpf_cnpj_emitente, codigo_ncm_sh, receita, linhas,
             THEN CAST(receita AS DOUBLE) / CAST(SUM(receita) OVER (PARTITION BY cpf_cnpj_emitente) AS DOUBLE) END AS participacao
 FROM mix
 """
+
+SUPPLIER_CONCENTRATION_SQL = f"""
+WITH {_LATEST_CTE},
+pairs AS (SELECT cnpj_destinatario, cpf_cnpj_emitente, CAST(SUM(valor_nota_fiscal) AS DECIMAL(38,2)) AS valor,
+                 COUNT(*) AS notas
+          FROM latest WHERE NOT cancelada AND cnpj_destinatario IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY cnpj_destinatario ORDER BY valor DESC NULLS LAST, cpf_cnpj_emitente) AS rk
+      FROM pairs)
+SELECT cnpj_destinatario, CAST(SUM(valor) AS DECIMAL(38,2)) AS compras, CAST(SUM(notas) AS BIGINT) AS notas,
+       COUNT(*) AS emitentes, MAX(CASE WHEN rk = 1 THEN cpf_cnpj_emitente END) AS maior_emitente,
+       CASE WHEN SUM(valor) <> 0 THEN CAST(MAX(CASE WHEN rk = 1 THEN valor END) AS DOUBLE) / CAST(SUM(valor) AS DOUBLE) END
+         AS participacao_maior
+FROM r GROUP BY cnpj_destinatario
+"""

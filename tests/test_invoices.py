@@ -30,6 +30,7 @@ PAIRS = [
     (P.issuer_revenue_growth, P.ISSUER_REVENUE_GROWTH_SQL),
     (P.invoice_event_history, P.INVOICE_EVENT_HISTORY_SQL),
     (P.issuer_ncm_mix, P.ISSUER_NCM_MIX_SQL),
+    (P.supplier_concentration, P.SUPPLIER_CONCENTRATION_SQL),
 ]
 
 
