@@ -21,7 +21,7 @@ from fiscalflow.operators import registry as reg
 from fiscalflow.session import run_dir
 from fiscalflow.operators.ids import with_row_index
 from fiscalflow.plans.invoices import cnpj_check_sql
-from fiscalflow.sources.exports import export_indexed_csv, json_records
+from fiscalflow.sources.exports import export_indexed_csv, json_records, write_json_records
 from fiscalflow.sources.tables import VersionedTable, read_table, stage
 
 DEFAULT_VISIBLE = ["id", "cnpj", "data_emissao", "valor_total", "tipo_despesa", "status"]
@@ -110,8 +110,15 @@ def export_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return with_row_index(lines, ["_m"], "linha").select("linha", F.col("value").alias("texto"))
 
 
-def export_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return json_records(registry(spark, data_dir), "id")
+def export_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each registry row as a JSON record keyed by column name (nulls kept).
+
+    The records are also written as JSON lines under ``out_dir`` (by default
+    a new folder under the shared folder).
+    """
+    rows = registry(spark, data_dir)
+    write_json_records(rows, out_dir or run_dir(spark, "records"))
+    return json_records(rows, "id")
 
 
 def stringify_columns(spark: SparkSession, data_dir: str) -> DataFrame:
