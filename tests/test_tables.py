@@ -63,3 +63,21 @@ def test_sql_refuses_commands(spark, sf001, command):
 def test_sql_runs_queries_with_parameters(spark, sf001):
     q = "SELECT COUNT(*) AS n FROM nf_headers WHERE uf_emitente = :uf"
     assert tables.sql_query(spark, sf001, q, {"uf": "SP"}).collect()[0].n > 0
+
+
+def test_read_document_files(spark, tmp_path):
+    from fiscalflow.operators import documents
+    from fiscalflow.sources.documents import read_document_files
+
+    folder = tmp_path / "uploads"
+    (folder / "a").mkdir(parents=True)
+    # Made-up uploads: a tiny NF-e, a "scan" and a text file.
+    (folder / "a" / "nota.XML").write_bytes(b"<NFe><infNFe><emit><CNPJ>11222333000181</CNPJ></emit></infNFe></NFe>")
+    (folder / "cupom.jpg").write_bytes(b"\xff\xd8\xff\xe0 made-up")
+    (folder / "leia.txt").write_bytes(b"texto")
+    docs = read_document_files(spark, str(folder))
+    rows = {r.path.rsplit("/", 1)[1]: r for r in documents.read_documents(docs).collect()}
+    assert {k: r.kind for k, r in rows.items()} == {"nota.XML": "xml", "cupom.jpg": "image", "leia.txt": "rejected"}
+    assert sorted(r.upload_id for r in rows.values()) == [0, 1, 2]
+    fields = documents.extract_nfe_fields(docs).collect()
+    assert [(f.ok, f.cnpj) for f in fields] == [(True, "11222333000181")]
