@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fiscalflow.operators import registry as reg
+from fiscalflow.operators.ids import with_row_index
 from fiscalflow.operators.documents import Extractor, replay_recorded_reply
 from fiscalflow.plans import intake
 from fiscalflow.sources.tables import VersionedTable
@@ -110,6 +111,67 @@ OUTCOME_SCHEMA = T.StructType(
 )
 
 
+BINARY_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("modificationTime", T.TimestampType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
+# Ids of uploads read from raw files: batch id times this, plus the position
+# in the batch (path order), so a replayed batch gets the same ids.
+IDS_PER_BATCH = 1_000_000_000
+
+
+def _shape_files(batch: DataFrame, batch_id: int) -> DataFrame:
+    shaped = batch.select(
+        "path",
+        F.lit(None).cast("string").alias("mime"),
+        "content",
+        F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
+        F.lit(None).cast("string").alias("reply"),
+    )
+    ided = with_row_index(shaped, ["path"], "_pos")
+    return ided.select(
+        (F.lit(batch_id * IDS_PER_BATCH) + F.col("_pos")).cast("long").alias("upload_id"),
+        "path", "mime", "content", "arrived_at", "reply",
+    )
+
+
+def start_intake_file_stream(
+    spark: SparkSession,
+    landing: str,
+    root: str,
+    checkpoint: str,
+    stored_registry: DataFrame,
+    extractor: Extractor,
+    glob: str = "*",
+    files_per_batch: int = 100,
+    available_now: bool = True,
+):
+    """Start the intake stream over raw document files landing in ``landing`` (``binaryFile``).
+
+    The MIME type comes from each file's extension and the arrival time from
+    its modification time.
+    """
+    store = IntakeStore(spark, root)
+    store.initialise(stored_registry)
+    files = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
+        .option("pathGlobFilter", glob)
+        .option("maxFilesPerTrigger", str(files_per_batch))
+        .load(landing)
+    )
+    writer = files.writeStream.foreachBatch(
+        lambda batch, batch_id: store.process_batch(_shape_files(batch, batch_id), batch_id, extractor, ())
+    ).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
 def intake_results(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """``(outcomes, registry)`` of an intake so far (no outcomes before the first batch)."""
     store = IntakeStore(spark, root)
