@@ -267,6 +267,41 @@ def issuer_ncm_mix(headers: DataFrame, items: DataFrame) -> DataFrame:
     return mix.select("cpf_cnpj_emitente", "codigo_ncm_sh", "receita", "linhas", share.alias("participacao"))
 
 
+def reexport_changes(headers: DataFrame) -> DataFrame:
+    """Access keys exported in more than one file: first and last export and what changed.
+
+    Exports are ordered by event time, then file name; the first and last are
+    picked with one aggregation per key (copies collapse map-side).
+    """
+    row = F.struct(
+        export_timestamp(F.col("data_hora_evento")).alias("ts"),
+        F.col("arquivo"),
+        money("valor_nota_fiscal").alias("valor"),
+        F.col("evento_mais_recente").alias("evento"),
+        F.col("cnpj_destinatario").alias("destinatario"),
+    )
+    per_key = headers.groupBy(KEY).agg(
+        F.countDistinct("arquivo").alias("n_arquivos"), F.min(row).alias("p"), F.max(row).alias("u")
+    ).filter(F.col("n_arquivos") >= 2)
+
+    def changed(field: str) -> Column:
+        return ~F.col(f"p.{field}").eqNullSafe(F.col(f"u.{field}"))
+
+    return per_key.select(
+        KEY,
+        "n_arquivos",
+        F.col("p.arquivo").alias("primeiro_arquivo"),
+        F.col("u.arquivo").alias("ultimo_arquivo"),
+        F.col("p.valor").alias("valor_primeiro"),
+        F.col("u.valor").alias("valor_ultimo"),
+        F.col("p.evento").alias("evento_primeiro"),
+        F.col("u.evento").alias("evento_ultimo"),
+        changed("valor").alias("mudou_valor"),
+        changed("evento").alias("mudou_evento"),
+        changed("destinatario").alias("mudou_destinatario"),
+    )
+
+
 def supplier_concentration(headers: DataFrame) -> DataFrame:
     """Per recipient over current invoices: purchases, number of issuers, and
     the largest issuer with its share of the recipient's purchases.

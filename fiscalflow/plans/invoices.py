@@ -82,6 +82,10 @@ def issuer_ncm_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv.issuer_ncm_mix(headers(spark, data_dir), items(spark, data_dir))
 
 
+def reexport_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inv.reexport_changes(headers(spark, data_dir))
+
+
 def supplier_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv.supplier_concentration(headers(spark, data_dir))
 
@@ -367,3 +371,19 @@ SELECT cnpj_destinatario, CAST(SUM(valor) AS DECIMAL(38,2)) AS compras, CAST(SUM
          AS participacao_maior
 FROM r GROUP BY cnpj_destinatario
 """
+
+REEXPORT_CHANGES_SQL = f"""
+WITH h AS (SELECT chave_acesso, arquivo, {_ts('data_hora_evento')} AS ts, {_dec('valor_nota_fiscal')} AS valor,
+                  evento_mais_recente AS evento, cnpj_destinatario AS destinatario FROM nf_headers),
+r AS (SELECT *, row_number() OVER (PARTITION BY chave_acesso ORDER BY ts ASC NULLS FIRST, arquivo, valor NULLS FIRST,
+                                   evento NULLS FIRST, destinatario NULLS FIRST) AS a,
+             row_number() OVER (PARTITION BY chave_acesso ORDER BY ts DESC NULLS LAST, arquivo DESC, valor DESC NULLS LAST,
+                                   evento DESC NULLS LAST, destinatario DESC NULLS LAST) AS z,
+             COUNT(DISTINCT arquivo) OVER (PARTITION BY chave_acesso) AS n_arquivos FROM h)
+SELECT p.chave_acesso, p.n_arquivos, p.arquivo AS primeiro_arquivo, u.arquivo AS ultimo_arquivo,
+       p.valor AS valor_primeiro, u.valor AS valor_ultimo, p.evento AS evento_primeiro, u.evento AS evento_ultimo,
+       p.valor IS DISTINCT FROM u.valor AS mudou_valor, p.evento IS DISTINCT FROM u.evento AS mudou_evento,
+       p.destinatario IS DISTINCT FROM u.destinatario AS mudou_destinatario
+FROM r p JOIN r u ON p.chave_acesso = u.chave_acesso AND p.a = 1 AND u.z = 1
+WHERE p.n_arquivos >= 2
+"""

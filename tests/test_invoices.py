@@ -31,6 +31,7 @@ PAIRS = [
     (P.invoice_event_history, P.INVOICE_EVENT_HISTORY_SQL),
     (P.issuer_ncm_mix, P.ISSUER_NCM_MIX_SQL),
     (P.supplier_concentration, P.SUPPLIER_CONCENTRATION_SQL),
+    (P.reexport_changes, P.REEXPORT_CHANGES_SQL),
 ]
 
 
