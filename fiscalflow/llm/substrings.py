@@ -21,13 +21,15 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fiscalflow.llm.texts import map_docs, range_hashes, spread, stored, texts_of, word_hashes
+from fiscalflow.llm.texts import map_docs, range_hashes, spread, texts_of, word_hashes
 from fiscalflow.session import ship_package
 
 DEPTH = 13
 # Suffixes that a task holds at once, and the number of prefix classes that are counted.
 GROUP_SUFFIXES = 1_500_000
 ONE_WORD, TWO_WORDS = 1 << 12, 1 << 16
+# Groups below zero carry repeats that were found before any group was formed.
+SETTLED_GROUPS = 1009
 
 
 def _prefixes(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,9 +116,9 @@ def repeats(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
             group = one_word[one[starts]]
             group = np.where(group < 0, two_words[two[starts]], group)
             group = np.where(group < 0, first + (nodes % np.uint64(rest)).astype(np.int64), group)
-            group[settled] = -1
+            group[settled] = -1 - doc[0] % SETTLED_GROUPS
             order = np.argsort(group, kind="stable")
-            bounds = np.flatnonzero(np.diff(group[order], prepend=-2))
+            bounds = np.flatnonzero(np.diff(group[order], prepend=group.min() - 1))
             rows = [order[a:b] for a, b in zip(bounds, [*bounds[1:], len(order)], strict=True)]
             yield pa.record_batch({
                 "group": pa.array([group[row[0]] for row in rows], pa.int64()),
@@ -134,20 +136,15 @@ def repeats(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
         })
 
     def subtree(key: tuple, table: pa.Table) -> pa.Table:
-        nodes = np.frombuffer(b"".join(table["nodes"].to_pylist()), np.uint64)
         doc, place = np.concatenate([_unpack(packed, 2) for packed in table["places"].to_pylist()], axis=1)
+        if key[0].as_py() < 0:
+            return pa.Table.from_batches([found(doc, place)])
+        nodes = np.frombuffer(b"".join(table["nodes"].to_pylist()), np.uint64)
         late = doc > _smallest(nodes, doc)
         return pa.Table.from_batches([found(doc[late], place[late])])
 
-    def settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for packed in batch.column("places").to_pylist():
-                yield found(*_unpack(packed, 2))
-
-    parts = stored(map_docs(docs, cut, "group long, nodes binary, places binary"), "suffixes")
-    schema = "doc_id long, starts binary"
-    shared = parts.where("group >= 0").groupBy("group").applyInArrow(subtree, schema)
-    return parts.where("group < 0").select("places").mapInArrow(settled, schema).union(shared)
+    parts = map_docs(docs, cut, "group long, nodes binary, places binary")
+    return parts.groupBy("group").applyInArrow(subtree, "doc_id long, starts binary")
 
 
 def drop_repeats(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
