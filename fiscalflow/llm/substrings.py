@@ -94,11 +94,13 @@ def repeats(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
     """``doc_id`` and ``starts``: packed word positions where a repeat of ``depth`` words begins.
 
     A position counts if the same words also start in a document with a smaller
-    ``doc_id``. A document can have several rows. Rows without ``doc_id`` take no part.
+    ``doc_id``. Documents without such a position have no row, and rows without
+    ``doc_id`` take no part.
     """
     docs = docs.where("doc_id is not null")
     one_word, two_words, rest = prefix_groups(docs, depth)
     first = int(max(one_word.max(), two_words.max())) + 1
+    blocks = first + rest
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,25 +128,31 @@ def repeats(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
                 "places": pa.array([_pack(doc[row], place[row]) for row in rows], pa.binary()),
             })
 
-    def found(doc: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
-        order = np.lexsort((place, doc))
-        doc, place = doc[order], place[order]
-        bounds = np.flatnonzero(np.diff(doc, prepend=doc[0] - 1)) if len(doc) else []
-        return pa.record_batch({
-            "doc_id": pa.array(doc[bounds] if len(doc) else [], pa.int64()),
-            "starts": pa.array([part.astype("<i4").tobytes() for part in np.split(place, bounds[1:])] if len(doc) else [], pa.binary()),
+    def subtree(key: tuple, table: pa.Table) -> pa.Table:
+        doc, place = np.concatenate([_unpack(packed, 2) for packed in table["places"].to_pylist()], axis=1)
+        if key[0].as_py() >= 0:
+            nodes = np.frombuffer(b"".join(table["nodes"].to_pylist()), np.uint64)
+            late = doc > _smallest(nodes, doc)
+            doc, place = doc[late], place[late]
+        block = (spread(doc.astype(np.uint64)) % np.uint64(blocks)).astype(np.int64)
+        order = np.lexsort((place, doc, block))
+        rows = np.split(order, np.flatnonzero(np.diff(block[order])) + 1) if len(order) else []
+        return pa.table({
+            "block": pa.array([block[row[0]] for row in rows], pa.int64()),
+            "places": pa.array([_pack(doc[row], place[row]) for row in rows], pa.binary()),
         })
 
-    def subtree(key: tuple, table: pa.Table) -> pa.Table:
+    def by_document(table: pa.Table) -> pa.Table:
         doc, place = np.concatenate([_unpack(packed, 2) for packed in table["places"].to_pylist()], axis=1)
-        if key[0].as_py() < 0:
-            return pa.Table.from_batches([found(doc, place)])
-        nodes = np.frombuffer(b"".join(table["nodes"].to_pylist()), np.uint64)
-        late = doc > _smallest(nodes, doc)
-        return pa.Table.from_batches([found(doc[late], place[late])])
+        order = np.lexsort((place, doc))
+        doc, place = doc[order], place[order].astype("<i4")
+        first = np.flatnonzero(np.diff(doc, prepend=doc[0] - 1))
+        starts = [part.tobytes() for part in np.split(place, first[1:])]
+        return pa.table({"doc_id": pa.array(doc[first]), "starts": pa.array(starts, pa.binary())})
 
-    parts = map_docs(docs, cut, "group long, nodes binary, places binary")
-    return parts.groupBy("group").applyInArrow(subtree, "doc_id long, starts binary")
+    suffixes = map_docs(docs, cut, "group long, nodes binary, places binary")
+    shared = suffixes.groupBy("group").applyInArrow(subtree, "block long, places binary")
+    return shared.groupBy("block").applyInArrow(by_document, "doc_id long, starts binary")
 
 
 def drop_repeats(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
@@ -157,8 +165,7 @@ def drop_repeats(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
     that share a ``doc_id`` must share the text too.
     """
     ship_package(docs.sparkSession)
-    marks = repeats(docs, depth).groupBy("doc_id").agg(F.collect_list("starts").alias("starts"))
-    joined = docs.select(F.col("doc_id").cast("long"), "text").join(marks, "doc_id", "left")
+    joined = docs.select(F.col("doc_id").cast("long"), "text").join(repeats(docs, depth), "doc_id", "left")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,7 +174,7 @@ def drop_repeats(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
                 words = (text or "").encode().split()
                 covered = np.zeros(len(words) + 1, np.int64)
                 if starts:
-                    begin = np.frombuffer(b"".join(starts), "<i4")
+                    begin = np.frombuffer(starts, "<i4")
                     np.add.at(covered, begin, 1)
                     np.add.at(covered, begin + depth, -1)
                     keep = np.cumsum(covered[:-1]) == 0
