@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fiscalflow.llm import language, simhash, substrings
+from fiscalflow.llm import language, packing, simhash, substrings
 from fiscalflow.sources.tables import read_table
 
 
@@ -34,3 +34,14 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     model = language.train(docs, _share(4) != 2)
     return language.identify(docs, model).select("doc_id", (_share(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def _tokenizer(name: str) -> str:
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document's tokens in training sequences of 2048 tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    return packing.pack(packing.pieces(docs, _tokenizer("word_bpe_49k.json")))
