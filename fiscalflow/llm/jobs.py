@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fiscalflow.llm import language, packing, simhash, substrings
+from fiscalflow.llm import examples, language, packing, personal, simhash, substrings
+from fiscalflow.llm.texts import read_tokenizer
 from fiscalflow.sources.tables import read_table
 
 
@@ -36,12 +35,14 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify(docs, model).select("doc_id", (_share(4) == 2).alias("held_out"), "lang_pred", "score")
 
 
-def _tokenizer(name: str) -> str:
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
-        return file.read()
-
-
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document's tokens in training sequences of 2048 tokens."""
     docs = read_table(spark, data_dir, "documents")
-    return packing.pack(packing.pieces(docs, _tokenizer("word_bpe_49k.json")))
+    return packing.pack(packing.pieces(docs, read_tokenizer("word_bpe_49k.json")))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest by pattern, and all spans."""
+    found = personal.find_personal_data(read_table(spark, data_dir, "documents"), personal.train(examples.labelled()))
+    counts = [F.regexp_count("base", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}") for kind in personal.KINDS]
+    return found.select("doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans")

@@ -9,7 +9,7 @@ stand, so each task labels a word once and looks it up from then on.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -188,8 +188,8 @@ class _Labels:
         return self.table[np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))]
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` for every row.
+def identify(docs: DataFrame, model: LanguageModel, carry: Iterable[str] = ()) -> DataFrame:
+    """``doc_id``, ``lang_pred``, ``score`` and the columns to ``carry`` for every row.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every
     text if the model knows no language. The score is the probability that all
@@ -217,4 +217,4 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 "score": pa.array(np.where(known, score, 0.0)),
             })
 
-    return map_docs(docs, work, "doc_id long, lang_pred string, score double")
+    return map_docs(docs, work, "doc_id long, lang_pred string, score double", carry=carry)

@@ -12,7 +12,7 @@ adjoin in a document form its maximal repeats.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import compress
 
 import numpy as np
@@ -155,22 +155,23 @@ def repeats(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
     return shared.groupBy("block").applyInArrow(by_document, "doc_id long, starts binary")
 
 
-def drop_repeats(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
+def drop_repeats(docs: DataFrame, depth: int = DEPTH, carry: Iterable[str] = ()) -> DataFrame:
     """Remove every word that a repeat of ``depth`` words covers.
 
     Returns ``doc_id``, ``text`` (the words kept, joined by one blank; the text as it
-    was if no word goes), ``n_words`` and ``n_removed`` for every row. Repeats are
+    was if no word goes), ``n_words``, ``n_removed`` and the columns to ``carry`` for every row. Repeats are
     judged on the input, so two documents never lose a passage to each other. Null
     texts stay null and count no words. Rows without ``doc_id`` keep their text; rows
     that share a ``doc_id`` must share the text too.
     """
     ship_package(docs.sparkSession)
-    joined = docs.select(F.col("doc_id").cast("long"), "text").join(repeats(docs, depth), "doc_id", "left")
+    marks = repeats(docs, depth).withColumnsRenamed({"doc_id": "_of", "starts": "_starts"})
+    joined = docs.select("doc_id", "text", *(set(carry) - {"doc_id", "text"})).join(marks, F.col("doc_id") == F.col("_of"), "left")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, totals, removed = [], [], []
-            for text, starts in zip(batch.column("text").to_pylist(), batch.column("starts").to_pylist(), strict=True):
+            for text, starts in zip(batch.column("text").to_pylist(), batch.column("_starts").to_pylist(), strict=True):
                 words = (text or "").encode().split()
                 covered = np.zeros(len(words) + 1, np.int64)
                 if starts:
@@ -189,4 +190,4 @@ def drop_repeats(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
                 "n_words": pa.array(totals, pa.int64()), "n_removed": pa.array(removed, pa.int64()),
             })
 
-    return map_docs(joined, work, "doc_id long, text string, n_words long, n_removed long", "starts")
+    return map_docs(joined, work, "doc_id long, text string, n_words long, n_removed long", "_starts", carry=carry)

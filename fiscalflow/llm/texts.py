@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import os
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +28,37 @@ _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _POWERS = {}
 
 
-def map_docs(docs: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str,
-             *columns: str) -> DataFrame:
-    """Run ``work`` over Arrow batches of ``doc_id``, ``text`` and further columns."""
+Work = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def map_docs(docs: DataFrame, work: Work, schema: str, *columns: str, carry: Iterable[str] = ()) -> DataFrame:
+    """Run ``work`` over Arrow batches of ``doc_id``, ``text`` and further ``columns``.
+
+    Columns to ``carry`` come along unchanged, unless the result has their name;
+    ``work`` must then give one batch of as many rows for each that it takes.
+    """
     spark = docs.sparkSession
     ship_package(spark)
     cap_arrow_batches(spark, DOCS_PER_BATCH)
-    chosen = docs.select(F.col("doc_id").cast("long"), "text", *columns)
-    return chosen.mapInArrow(lambda batches: work(portions(batches)), schema)
+    made = {field.split()[0] for field in schema.split(", ")}
+    along = [name for name in carry if name not in made]
+    more = [name for name in dict.fromkeys([*columns, *along]) if name not in ("doc_id", "text")]
+    types = "".join(f", `{name}` {docs.schema[name].dataType.simpleString()}" for name in along)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        taken: list[pa.RecordBatch] = []
+
+        def source() -> Iterator[pa.RecordBatch]:
+            for batch in portions(batches):
+                taken[:] = [batch]
+                yield batch
+
+        for batch in work(source()):
+            for name in along:
+                batch = batch.append_column(name, taken[0].column(name))
+            yield batch
+
+    return docs.select(F.col("doc_id").cast("long"), "text", *(f"`{name}`" for name in more)).mapInArrow(run, schema + types)
 
 
 def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,6 +77,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return stage(df, run_dir(df.sparkSession, name))
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """Path of a tokenizer's file, by default in the folder that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def read_tokenizer(name: str, folder: str | None = None) -> str:
+    with open(tokenizer_file(name, folder), encoding="utf-8") as file:
+        return file.read()
+
+
 def drawn(column: str, share: float):
     """A condition that keeps about ``share`` of the rows, the same ones in every run."""
     return F.pmod(F.xxhash64(F.col(column)), F.lit(1 << 30)) < int(share * (1 << 30))
