@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fiscalflow.llm import examples, language, packing, personal, simhash, substrings
+from fiscalflow.llm import examples, language, packing, personal, simhash, substrings, toxicity
 from fiscalflow.llm.texts import read_tokenizer
 from fiscalflow.sources.tables import read_table
 
@@ -46,3 +46,11 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = personal.find_personal_data(read_table(spark, data_dir, "documents"), personal.train(examples.labelled()))
     counts = [F.regexp_count("base", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}") for kind in personal.KINDS]
     return found.select("doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of them is held out from training."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    scored = toxicity.score_toxicity(docs, toxicity.train(docs, labels, _share(5) != 0))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", (_share(5) == 0).alias("held_out"), "score", predicted, "toxic_sentences")
