@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fiscalflow.llm import examples, language, packing, personal, simhash, substrings, toxicity
+from fiscalflow.llm import examples, language, lexicon, packing, personal, simhash, substrings, toxicity
 from fiscalflow.llm.texts import read_tokenizer
 from fiscalflow.sources.tables import read_table
 
@@ -54,3 +54,13 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, toxicity.train(docs, labels, _share(5) != 0))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", (_share(5) == 0).alias("held_out"), "score", predicted, "toxic_sentences")
+
+
+def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of every document, and digests of its ids and of the text decoded from them."""
+    tokenizer = read_tokenizer("byte_bpe_50k.json")
+    decoded = lexicon.decode(lexicon.encode(read_table(spark, data_dir, "documents"), tokenizer), tokenizer)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),
+    )

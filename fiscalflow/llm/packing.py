@@ -13,6 +13,7 @@ third. What remains goes, longest first, where it leaves the least room.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -29,7 +30,7 @@ from fiscalflow.session import ship_package
 CAPACITY = 2048
 END = 0
 # Words that a worker remembers with their ids, and pieces that one task numbers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 300_000
 NUMBERED_AT_ONCE = 5000
 
 _PUNCTUATION = b".,;:!?"
@@ -43,6 +44,8 @@ class WordIds:
     """
 
     def __init__(self, tokenizer: str):
+        # Spark already runs a task per core; threads of the tokenizer's own would only compete.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.ids = Tokenizer.from_str(tokenizer), {}
 
     def learn(self, words: set[bytes]) -> None:
@@ -51,8 +54,10 @@ class WordIds:
         split = {word: word.rstrip(_PUNCTUATION) for word in words}
         split = {word: core for word, core in split.items() if core != word and core[-1:].isalnum()}
         new = [*{*words.difference(split), *split.values(), *(w[len(c):] for w, c in split.items())}.difference(self.ids)]
-        found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        self.ids.update((word, np.array(x.ids, "<u4").tobytes()) for word, x in zip(new, found, strict=True))
+        for at in range(0, len(new), 5000):
+            part = new[at : at + 5000]
+            found = self.tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
+            self.ids.update((word, np.array(x.ids, "<u4").tobytes()) for word, x in zip(part, found, strict=True))
         self.ids.update((word, self.ids[core] + self.ids[word[len(core):]]) for word, core in split.items())
 
     def encode(self, texts: list[str]) -> list[bytes]:
