@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fiscalflow.llm import examples, language, lexicon, packing, personal, simhash, substrings, toxicity
+from fiscalflow.llm import examples, language, lexicon, neighbours, packing, personal, simhash, substrings, toxicity
 from fiscalflow.llm.texts import read_tokenizer
 from fiscalflow.sources.tables import read_table
 
@@ -64,3 +64,9 @@ def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0))
