@@ -26,8 +26,8 @@ from fiscalflow.session import run_dir
 from fiscalflow.sources import fs
 
 # Words in the lexicon, words that each task reports for it, and unseen words a worker remembers.
-WORDS = 100_000
-REPORTED = 50_000
+WORDS = 250_000
+REPORTED = 100_000
 KNOWN_WORDS = 200_000
 
 # The public split rule of byte-level tokenizers: contractions, then letters, numbers or
@@ -212,7 +212,7 @@ def frequent_words(docs: DataFrame, tokenizer: str, size: int = WORDS) -> list[b
         for batch in batches:
             for text in texts_of(batch):
                 counts.update(split(text))
-            if len(counts) > 6 * REPORTED:
+            if len(counts) > 4 * REPORTED:
                 yield report(counts)
                 counts = Counter()
         yield report(counts)
