@@ -100,11 +100,11 @@ _INF_NFE = "ide STRUCT<dhEmi: STRING>, emit STRUCT<CNPJ: STRING>, total STRUCT<I
 NFE_XML_SCHEMA = (
     f"NFe STRUCT<infNFe: STRUCT<{_INF_NFE}>>, infNFe STRUCT<{_INF_NFE}>, _corrupt_record STRING"
 )
-_ROOT_NAME = (
-    r"^\s*(?:<\?xml[^>]*\?>\s*)?(?:<!--(?:[^-]|-[^-])*-->\s*)*"
-    r"<(?:[A-Za-z_][\w.-]*:)?([A-Za-z_][\w.-]*)"
-)
-_CLOSING_NAME = r"</(?:[A-Za-z_][\w.-]*:)?([A-Za-z_][\w.-]*)\s*>\s*$"
+# Comments, instructions and a document type may stand around the root element.
+_AROUND_ROOT = r"(?s)<!--.*?-->|<\?.*?\?>|<!DOCTYPE[^\[>]*(?:\[.*?\]\s*)?>"
+_ROOT_NAME = r"^\s*<(?:[A-Za-z_][\w.-]*:)?([A-Za-z_][\w.-]*)"
+_CLOSING_NAME = r"</(?:[A-Za-z_][\w.-]*:)?([A-Za-z_][\w.-]*)\s*>\s*\z"
+_EMPTY_ROOT = r"^\s*<[^<>]*/>\s*\z"
 
 
 def nfe_fields(content: Column) -> Column:
@@ -115,8 +115,11 @@ def nfe_fields(content: Column) -> Column:
     ``nfeProc`` nor ``NFe``.  Namespaces and prefixes are ignored.
     """
     text = F.regexp_replace(content.cast("string"), "^\ufeff", "")
-    root = F.regexp_extract(text, _ROOT_NAME, 1)
-    closing = F.regexp_extract(text, _CLOSING_NAME, 1)
+    bare = F.regexp_replace(text, _AROUND_ROOT, "")
+    root = F.regexp_extract(bare, _ROOT_NAME, 1)
+    closing = F.regexp_extract(bare, _CLOSING_NAME, 1)
+    # Neither root ever holds an element of its own name, so a second one is a second root.
+    once = F.regexp_count(bare, F.concat(F.lit(r"<(?:[A-Za-z_][\w.-]*:)?"), root, F.lit(r"[\s/>]"))) == 1
     parsed = F.from_xml(
         text,
         NFE_XML_SCHEMA,
@@ -131,7 +134,8 @@ def nfe_fields(content: Column) -> Column:
         parsed.isNotNull()
         & parsed["_corrupt_record"].isNull()
         & root.isin("nfeProc", "NFe")
-        & (closing == root)
+        & ((closing == root) | bare.rlike(_EMPTY_ROOT))
+        & once
     )
     ok = F.coalesce(ok, F.lit(False))
     dh = inf["ide"]["dhEmi"]
@@ -173,7 +177,18 @@ def _member_text(value: object) -> str | None:
         return str(value)
     if isinstance(value, bool):
         return "true" if value else "false"
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    return _as_written(value)
+
+
+def _as_written(value: object) -> str:
+    """JSON text of a nested value, with numbers as the reply has them."""
+    if isinstance(value, _Number):
+        return str(value)
+    if isinstance(value, list):
+        return f"[{','.join(map(_as_written, value))}]"
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(k, ensure_ascii=False)}:{_as_written(v)}" for k, v in value.items()) + "}"
+    return json.dumps(value, ensure_ascii=False)
 
 
 def json_candidate(reply: str | None) -> str | None:
@@ -204,13 +219,13 @@ def parse_reply(reply: str | None) -> dict:
             parse_int=_Number,
             parse_constant=_reject_constant,
         )
-    except ValueError:
-        return empty
-    if not isinstance(obj, dict):
+        if not isinstance(obj, dict):
+            return empty
+        out = {"ok": True} | {name: _member_text(obj.get(name)) for name in REPLY_FIELDS}
+        # Half of a surrogate pair is no text that a column can hold.
+        "".join(text for text in out.values() if isinstance(text, str)).encode()
+    except (ValueError, RecursionError):
         return empty
-    out = {"ok": True}
-    for name in REPLY_FIELDS:
-        out[name] = _member_text(obj.get(name))
     out["valor_is_number"] = isinstance(obj.get("valor"), _Number)
     out["tem_tipo_despesa"] = "tipo_despesa" in obj
     return out

@@ -13,14 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
-DIGITS_TEXT = r"^[0-9]+$"
-BR_DATE_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-BR_TIMESTAMP_TEXT = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
+DIGITS_TEXT = r"^[0-9]+\z"
+BR_DATE_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+BR_TIMESTAMP_TEXT = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 ISO_TIMESTAMP_TEXT = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})"
-    r"(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}:?[0-9]{2})?\z"
 )
 
 

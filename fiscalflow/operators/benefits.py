@@ -181,7 +181,7 @@ def leave_days(leaves: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
 
 def termination_date(c: Column) -> Column:
     """``YYYY-MM-DD`` with an optional time, or ``DD/MM/YYYY``; else null."""
-    iso_with_time = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$")
+    iso_with_time = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$")
     return F.coalesce(F.when(iso_with_time, iso_date(F.substring(c, 1, 10))), br_date(c))
 
 

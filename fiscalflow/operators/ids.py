@@ -1,11 +1,11 @@
 """Row positions and new ids without funnelling rows through one task.
 
 A global ``row_number()`` window moves every row into one partition.  Here
-rows are range-partitioned on the ordering instead: each partition numbers
-its own rows, and a tiny table of per-partition counts (one row per
-partition, broadcast) turns local numbers into global positions.  The range
-exchange has an explicit partition count, so adaptive execution does not
-coalesce it, and both of its readers see the same partitions.
+rows are range-partitioned on the ordering and written once with the number of
+their partition: each partition numbers its own rows, and a tiny table of
+per-partition counts (one row per partition, broadcast) turns local numbers into
+global positions.  Both read the written rows: a range partitioning that is
+computed again draws another sample and may put its boundaries elsewhere.
 """
 
 from __future__ import annotations
@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fiscalflow.session import run_dir
+from fiscalflow.sources.tables import stage
+
 
 def _partitions(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -22,6 +25,7 @@ def with_row_index(df: DataFrame, order: list[str | Column], name: str = "_idx")
     """Add the 0-based position of each row in ``order`` (which should be unique)."""
     cols = df.columns
     ranged = df.repartitionByRange(_partitions(df), *order).withColumn("_pid", F.spark_partition_id())
+    ranged = stage(ranged, run_dir(df.sparkSession, "positions"))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off")

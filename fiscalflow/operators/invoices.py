@@ -466,16 +466,29 @@ def item_price_outliers(items: DataFrame, accuracy: int = 10_000, fence: float =
     )
 
 
+# States with up to so many issuers by estimate get an exact count.
+EXACT_ISSUERS = 100
+
+
 def distinct_issuers_approx(items: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct issuers per state, with exact row counts.
 
     Each task keeps fixed-size registers per state, so the estimate scales
-    to any input; it ignores row order and repeats.
+    to any input; it ignores row order and repeats.  States with few issuers
+    are counted exactly.
     """
-    return items.groupBy("uf_emitente").agg(
-        F.approx_count_distinct("cpf_cnpj_emitente", rsd).cast("long").alias("emitentes"),
+    estimated = items.groupBy("uf_emitente").agg(
+        F.approx_count_distinct("cpf_cnpj_emitente", rsd).cast("long").alias("_estimate"),
         F.count(F.lit(1)).alias("linhas"),
     )
+    few = estimated.filter(F.col("_estimate") <= EXACT_ISSUERS).select(F.col("uf_emitente").alias("_uf"))
+    exact = (
+        items.join(few, F.col("uf_emitente").eqNullSafe(F.col("_uf")), "left_semi")
+        .groupBy(F.col("uf_emitente").alias("_uf")).agg(F.count_distinct("cpf_cnpj_emitente").alias("_exact"))
+    )
+    return estimated.join(exact, F.col("uf_emitente").eqNullSafe(F.col("_uf")), "left").select(
+        "uf_emitente", F.coalesce("_exact", "_estimate").alias("emitentes"), "linhas"
+    )
 
 
 # ----------------------------------------------------------------- headers x items

@@ -32,5 +32,5 @@ def run_read_only_sql(spark: SparkSession, query: str, views: dict[str, DataFram
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     text = query.strip().rstrip(";")
-    spark.sql(f"SELECT * FROM ({text}) AS q LIMIT 0", args=args).schema
+    spark.sql(f"SELECT * FROM ({text}\n) AS q LIMIT 0", args=args).schema
     return spark.sql(text, args=args)

@@ -150,6 +150,11 @@ class VersionedTable:
         return int(observation.get["rows"])
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream of this checkpoint; a new checkpoint has another."""
+    return json.loads(fs.read_text(spark, f"{checkpoint}/metadata") or "{}").get("id", "")
+
+
 class VersionedTables:
     """Several tables published together: all of a version or none of it.
 

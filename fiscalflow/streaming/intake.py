@@ -22,7 +22,7 @@ from fiscalflow.operators import registry as reg
 from fiscalflow.operators.ids import with_row_index
 from fiscalflow.operators.documents import Extractor, replay_recorded_reply
 from fiscalflow.plans import intake
-from fiscalflow.sources.tables import VersionedTable
+from fiscalflow.sources.tables import VersionedTable, stream_id
 
 UPLOAD_SCHEMA = T.StructType(
     [
@@ -54,15 +54,16 @@ class IntakeStore:
         if not self.outcomes.exists():
             return None
         log = self.outcomes.read()
-        return log.filter(F.col("motivo") != intake.REGISTERED).select("imagem_hash").distinct()
+        return log.filter(~F.col("motivo").isin(intake.REGISTERED, "duplicado")).select("imagem_hash").distinct()
 
-    def process_batch(self, batch: DataFrame, batch_id: int, extractor: Extractor, extra: tuple[str, ...]) -> None:
-        tag = f"batch-{batch_id}"
+    def process_batch(self, batch: DataFrame, batch_id: int, extractor: Extractor, extra: tuple[str, ...], stream: str = "") -> None:
+        tag = f"batch-{stream}-{batch_id}"
         version = self.outcomes.find_tag(tag)
         if version is None:
             work = f"{self.root}/work/{tag}-{uuid.uuid4().hex[:8]}"
             outcome = intake.decide_intake(
-                self.spark, batch, self.registry.read(), extractor, work, seen_hashes=self.seen_hashes(), extra=extra
+                self.spark, batch, self.registry.read(), extractor, work, seen_hashes=self.seen_hashes(), extra=extra,
+                reply_cache=f"{self.root}/reply_cache",
             )
             version = self.outcomes.append(outcome.select(*intake.OUTCOME_COLUMNS), tag=tag)
         if self.registry.find_tag(tag) is None:
@@ -90,7 +91,7 @@ def start_intake_stream(
         .parquet(landing)
     )
     writer = uploads.writeStream.foreachBatch(
-        lambda batch, batch_id: store.process_batch(batch, batch_id, extractor, extra)
+        lambda batch, batch_id: store.process_batch(batch, batch_id, extractor, extra, stream_id(spark, checkpoint))
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -166,7 +167,7 @@ def start_intake_file_stream(
         .load(landing)
     )
     writer = files.writeStream.foreachBatch(
-        lambda batch, batch_id: store.process_batch(_shape_files(batch, batch_id), batch_id, extractor, ())
+        lambda batch, batch_id: store.process_batch(_shape_files(batch, batch_id), batch_id, extractor, (), stream_id(spark, checkpoint))
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

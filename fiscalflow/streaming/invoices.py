@@ -19,7 +19,7 @@ from fiscalflow import schemas
 from fiscalflow.operators import invoices as inv
 from fiscalflow.plans.ingest import MONTH, with_issue_month
 from fiscalflow.sources.csvfiles import configure_reader
-from fiscalflow.sources.tables import VersionedTable
+from fiscalflow.sources.tables import VersionedTable, stream_id
 
 HEADER_GLOB = "*Cabecalho.csv"
 ITEM_GLOB = "*Itens.csv"
@@ -35,9 +35,9 @@ def _stream(spark: SparkSession, landing: str, glob: str, labels: list[tuple[str
     return raw.select(*cols, F.col("_metadata.file_name").alias(FILE))
 
 
-def _append_batch(store: VersionedTable, files: VersionedTable, typed):
+def _append_batch(store: VersionedTable, files: VersionedTable, typed, checkpoint: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
+        tag = f"batch-{stream_id(store.spark, checkpoint)}-{batch_id}"
         if store.find_tag(tag) is None:
             if files.exists():
                 batch = batch.join(files.read(), FILE, "left_anti")
@@ -65,7 +65,7 @@ def start_invoice_ingest(
         files = VersionedTable(spark, f"{warehouse}/_loaded_{table}")
         writer = (
             _stream(spark, landing, glob, labels)
-            .writeStream.foreachBatch(_append_batch(store, files, typed))
+            .writeStream.foreachBatch(_append_batch(store, files, typed, f"{checkpoint}/{table}"))
             .option("checkpointLocation", f"{checkpoint}/{table}")
         )
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
