@@ -39,6 +39,10 @@ REASON_ON_LEAVE = "afastado"
 REASON_ABROAD = "exterior"
 REASON_TERMINATED = "desligado"
 
+# Which terminations exclude: those dated on or after the cutoff, or those before it.
+FROM_CUTOFF = "a_partir"
+BEFORE_CUTOFF = "antes"
+
 ROSTER_COLUMNS = [
     "matricula",
     "empresa",
@@ -181,14 +185,18 @@ def leave_days(leaves: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
 
 def termination_date(c: Column) -> Column:
     """``YYYY-MM-DD`` with an optional time, or ``DD/MM/YYYY``; else null."""
-    iso_with_time = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$")
+    iso_with_time = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?\z")
     return F.coalesce(F.when(iso_with_time, iso_date(F.substring(c, 1, 10))), br_date(c))
 
 
-def terminated_flags(terminations: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
+def terminated_flags(terminations: DataFrame, cutoff: dt.date = CUTOFF, direction: str = FROM_CUTOFF) -> DataFrame:
+    """Whether each employee has a termination with notice OK on the excluding side of the cutoff."""
+    if direction not in (FROM_CUTOFF, BEFORE_CUTOFF):
+        raise ValueError(f"direction must be {FROM_CUTOFF!r} or {BEFORE_CUTOFF!r}, not {direction!r}")
     d = termination_date(F.col("data_demissao"))
+    excluding = d >= _date_lit(cutoff) if direction == FROM_CUTOFF else d < _date_lit(cutoff)
     notice_ok = F.upper(F.trim("comunicado_de_desligamento")) == "OK"
-    hit = F.coalesce((d >= _date_lit(cutoff)) & notice_ok, F.lit(False))
+    hit = F.coalesce(excluding & notice_ok, F.lit(False))
     return terminations.groupBy("matricula").agg(F.max(hit).alias("_desligado"))
 
 
@@ -245,12 +253,13 @@ def employee_status(
     terminations: DataFrame,
     abroad: DataFrame,
     cutoff: dt.date = CUTOFF,
+    direction: str = FROM_CUTOFF,
 ) -> DataFrame:
     """Each distinct employee with ``motivo``: the first exclusion rule that applies, or null."""
     emps = distinct_employees(employees)
     away = leave_days(leaves, cutoff)
     outside = abroad.select("matricula").distinct().withColumn("_exterior", F.lit(True))
-    term = terminated_flags(terminations, cutoff)
+    term = terminated_flags(terminations, cutoff, direction)
     joined = (
         emps.join(away, "matricula", "left")
         .join(outside, "matricula", "left")
@@ -272,11 +281,40 @@ def roster_exclusions(
     terminations: DataFrame,
     abroad: DataFrame,
     cutoff: dt.date = CUTOFF,
+    direction: str = FROM_CUTOFF,
 ) -> DataFrame:
-    status = employee_status(employees, leaves, terminations, abroad, cutoff)
+    status = employee_status(employees, leaves, terminations, abroad, cutoff, direction)
     return status.filter(F.col("motivo").isNotNull()).select("matricula", "motivo")
 
 
+def roster_changes(
+    employees: DataFrame,
+    leaves: DataFrame,
+    terminations: DataFrame,
+    abroad: DataFrame,
+    start: dt.date,
+    end: dt.date,
+    directions: tuple[str, ...] = (FROM_CUTOFF, BEFORE_CUTOFF),
+) -> DataFrame:
+    """Employees excluded at exactly one of two cutoffs, with the rule that excludes them there.
+
+    ``mudanca`` is ``entra`` for those excluded at ``start`` only and ``sai``
+    for those excluded at ``end`` only; ``sentido`` is the direction of the
+    termination rule.
+    """
+    excluded = None
+    for direction in directions:
+        for cutoff, change in ((start, "entra"), (end, "sai")):
+            part = roster_exclusions(employees, leaves, terminations, abroad, cutoff, direction).select(
+                F.lit(direction).alias("sentido"), "matricula", F.lit(change).alias("mudanca"), "motivo"
+            )
+            excluded = part if excluded is None else excluded.unionByName(part)
+    per_employee = excluded.groupBy("sentido", "matricula").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("mudanca").alias("mudanca"), F.min("motivo").alias("motivo")
+    )
+    return per_employee.filter(F.col("_n") == 1).drop("_n")
+
+
 def meal_voucher_roster(
     employees: DataFrame,
     leaves: DataFrame,
@@ -309,3 +347,67 @@ def meal_voucher_roster(
         vacation_deduction(d, base).alias("qtde_dias_ferias"),
         licenca.cast("int").alias("qtde_dias_licenca"),
     )
+
+
+# ----------------------------------------------------------------- order
+
+
+def payable_days(roster: DataFrame) -> DataFrame:
+    """Roster rows with ``estado``, ``dias_pagos`` and ``valor``, the days and amount to pay.
+
+    Both are null where the working days, or for the amount the daily rate, are unknown.
+    """
+    days = F.greatest(F.col("dias_uteis") - F.col("qtde_dias_ferias"), F.lit(0))
+    return roster.withColumn("estado", union_state(F.col("sindicato"))).withColumn(
+        "dias_pagos", F.when(F.col("dias_uteis").isNotNull(), days)
+    ).withColumn("valor", (F.col("dias_pagos") * F.col("valor_diario_sindicato")).cast("decimal(38,2)"))
+
+
+def meal_voucher_order(payable: DataFrame) -> DataFrame:
+    """Payable days and amount per company and union state, and the employees without an amount."""
+    return payable.groupBy("empresa", "estado").agg(
+        F.count(F.lit(1)).alias("colaboradores"),
+        F.sum("dias_pagos").alias("dias"),
+        F.sum("valor").cast("decimal(38,2)").alias("valor"),
+        F.count_if(F.col("valor").isNull()).alias("sem_valor"),
+    )
+
+
+# ----------------------------------------------------------------- workbook problems
+
+
+def workbook_problems(
+    employees: DataFrame,
+    leaves: DataFrame,
+    terminations: DataFrame,
+    vacations: DataFrame,
+    abroad: DataFrame,
+    workdays: DataFrame,
+    rates: DataFrame,
+    year: int = CUTOFF.year,
+) -> DataFrame:
+    """Workbook entries that the roster cannot use as written, counted per table, employee and problem."""
+    known = employees.select("matricula").distinct().withColumn("_known", F.lit(True))
+    named = ~is_blank(F.col("sindicato"))
+    note = F.col("unnamed_3")
+    unread_return = F.lower(F.trim(note)).startswith("retorno") & return_date(note, year).isNull()
+    terms = with_union_terms(employees, workdays, rates)
+    checks = [
+        ("hr_employees", terms, {
+            "sindicato_sem_valor": named & F.col("valor_diario_sindicato").isNull(),
+            "sindicato_sem_dias": named & F.col("dias_uteis_base").isNull(),
+        }),
+        ("hr_leaves", leaves, {"retorno_ilegivel": unread_return}),
+        ("hr_terminations", terminations, {"data_ilegivel": termination_date(F.col("data_demissao")).isNull()}),
+        ("hr_vacations", vacations, {"dias_ilegiveis": int_text(F.trim("dias_de_ferias")).isNull()}),
+        ("hr_abroad", abroad, {}),
+    ]
+    found = None
+    for table, rows, problems in checks:
+        if table != "hr_employees":
+            rows = rows.join(known, "matricula", "left")
+            problems = {"matricula_desconhecida": F.col("_known").isNull()} | problems
+        names = F.array_compact(F.array(*(F.when(wrong, F.lit(name)) for name, wrong in problems.items())))
+        part = rows.select(F.lit(table).alias("tabela"), "matricula", F.explode(names).alias("problema"))
+        found = part if found is None else found.unionByName(part)
+    return found.groupBy("tabela", "matricula", "problema").agg(F.count(F.lit(1)).alias("linhas"))

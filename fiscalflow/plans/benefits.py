@@ -113,6 +113,34 @@ def meal_voucher_roster(
     return df
 
 
+def roster_changes(
+    spark: SparkSession,
+    data_dir: str,
+    start: dt.date = dt.date(2025, 4, 15),
+    end: dt.date = ben.CUTOFF,
+    directions: tuple[str, ...] = (ben.FROM_CUTOFF, ben.BEFORE_CUTOFF),
+) -> DataFrame:
+    """Employees who enter or leave the roster between two cutoffs, and the rule behind it."""
+    tables = (_t(spark, data_dir, name) for name in ("hr_employees", "hr_leaves", "hr_terminations", "hr_abroad"))
+    return ben.roster_changes(*tables, start, end, directions)
+
+
+def meal_voucher_order(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: dt.date = ben.CUTOFF
+) -> DataFrame:
+    """The order per company and union state; each employee's days and amount are written under ``out_dir``."""
+    out = out_dir or run_dir(spark, "order")
+    return ben.meal_voucher_order(stage(ben.payable_days(roster(spark, data_dir, cutoff)), f"{out}/employees"))
+
+
+def hr_workbook_problems(spark: SparkSession, data_dir: str, year: int = ben.CUTOFF.year) -> DataFrame:
+    """Workbook entries to correct before the vouchers are paid."""
+    names = (
+        "hr_employees", "hr_leaves", "hr_terminations", "hr_vacations", "hr_abroad", "union_workdays", "union_rates"
+    )
+    return ben.workbook_problems(*(_t(spark, data_dir, name) for name in names), year)
+
+
 # ----------------------------------------------------------------- reference SQL
 # DuckDB SQL over the same tables, stating each job's result with the default
 # cutoff 2025-05-15; the tests compare the jobs with it.

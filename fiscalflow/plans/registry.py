@@ -17,6 +17,7 @@ from fiscalflow import schemas
 from fiscalflow.functions.fiscal import amount_text, br_to_iso, format_brl, is_valid_cnpj, iso_to_br
 from fiscalflow.functions.values import is_valid_br_date
 from fiscalflow.operators import documents as docs_ops
+from fiscalflow.operators import reconcile
 from fiscalflow.operators import registry as reg
 from fiscalflow.session import run_dir
 from fiscalflow.operators.ids import with_row_index
@@ -55,6 +56,24 @@ def paginate(spark: SparkSession, data_dir: str, page: int = 2, size: int = 10)
     return reg.paginate(registry(spark, data_dir), page, size)
 
 
+def clean_registry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The registry with one format per field.
+
+    Publishes it as the next version and writes rows with problems, along with
+    their stored texts, to a quarantine next to it.
+    """
+    out = out_dir or run_dir(spark, "clean")
+    cleaned = stage(reconcile.clean_registry(registry(spark, data_dir)), f"{out}/cleaned")
+    cleaned.filter(F.size("problemas") > 0).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    VersionedTable(spark, f"{out}/registry").replace(cleaned.select(*schemas.REGISTRY_COLUMNS))
+    return cleaned.drop("armazenado")
+
+
+def match_registry_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each registered document is confirmed by the exported invoices."""
+    return reconcile.match_registry_invoices(registry(spark, data_dir), read_table(spark, data_dir, "nf_headers"))
+
+
 def validate_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """First failing review rule per row; writes the accepted and rejected sets."""
     out = out_dir or run_dir(spark, "validate")
