@@ -14,6 +14,8 @@ third. What remains goes, longest first, where it leaves the least room.
 from __future__ import annotations
 
 import os
+import string
+import struct
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -29,11 +31,18 @@ from fiscalflow.session import ship_package
 
 CAPACITY = 2048
 END = 0
-# Words that a worker remembers with their ids, and pieces that one task numbers.
+# Words after which a worker starts a new memory of ids, keeping the last one beside it, and pieces that one task numbers.
 KNOWN_WORDS = 300_000
 NUMBERED_AT_ONCE = 5000
 
-_PUNCTUATION = b".,;:!?"
+# All ASCII punctuation but ">", the last character of special tokens.
+_PUNCTUATION = string.punctuation.replace(">", "").encode()
+
+
+def _core(word: bytes) -> bytes:
+    """A word without the punctuation after its last letter or digit, or the whole word if it ends otherwise."""
+    core = word.rstrip(_PUNCTUATION)
+    return core if core[-1:].isalnum() or core.decode()[-1:].isalnum() else word
 
 
 class WordIds:
@@ -46,26 +55,29 @@ class WordIds:
     def __init__(self, tokenizer: str):
         # Spark already runs a task per core; threads of the tokenizer's own would only compete.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.ids = Tokenizer.from_str(tokenizer), {}
+        self.tokenizer, self.ids, self.older = Tokenizer.from_str(tokenizer), {}, {}
 
     def learn(self, words: set[bytes]) -> None:
-        if len(self.ids) > KNOWN_WORDS:
-            self.ids.clear()
-        split = {word: word.rstrip(_PUNCTUATION) for word in words}
-        split = {word: core for word, core in split.items() if core != word and core[-1:].isalnum()}
-        new = [*{*words.difference(split), *split.values(), *(w[len(c):] for w, c in split.items())}.difference(self.ids)]
+        """Add ``words``; those that are still known from before the last clearing aren't encoded again."""
+        self.ids.update((word, self.older[word]) for word in words if word in self.older)
+        cores = {word: _core(word) for word in words if word not in self.ids}
+        parts = {*cores.values(), *(word[len(core):] for word, core in cores.items())}
+        self.ids.update((part, self.older[part]) for part in parts if part in self.older)
+        new = [*parts.difference(self.ids)]
         for at in range(0, len(new), 5000):
-            part = new[at : at + 5000]
-            found = self.tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
-            self.ids.update((word, np.array(x.ids, "<u4").tobytes()) for word, x in zip(part, found, strict=True))
-        self.ids.update((word, self.ids[core] + self.ids[word[len(core):]]) for word, core in split.items())
+            some = new[at : at + 5000]
+            found = self.tokenizer.encode_batch_fast([part.decode() for part in some], add_special_tokens=False)
+            self.ids.update((part, struct.pack(f"<{len(x.ids)}I", *x.ids)) for part, x in zip(some, found, strict=True))
+        self.ids.update((word, self.ids[core] + self.ids[word[len(core):]]) for word, core in cores.items() if core != word)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
-        words = [text.encode().lower().split() for text in texts]
+        raw = [text.encode() for text in texts]
+        # Special tokens count only as they are written, so a text that may hold one keeps its case.
+        words = [(text if b"<|" in text else text.lower()).split() for text in raw]
+        if len(self.ids) > KNOWN_WORDS:
+            self.ids, self.older = {}, self.ids
         if new := {word for own in words for word in own if word not in self.ids}:
-            if len(self.ids) > KNOWN_WORDS:
-                new = {word for own in words for word in own}
             self.learn(new)
         return [b"".join(map(self.ids.__getitem__, own)) for own in words]
 
