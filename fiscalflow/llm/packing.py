@@ -13,6 +13,7 @@ third. What remains goes, longest first, where it leaves the least room.
 
 from __future__ import annotations
 
+import json
 import os
 import string
 import struct
@@ -56,6 +57,11 @@ class WordIds:
         # Spark already runs a task per core; threads of the tokenizer's own would only compete.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.ids, self.older = Tokenizer.from_str(tokenizer), {}, {}
+        suffix = json.loads(tokenizer)["model"]["end_of_word_suffix"]
+        self.last = np.array([number for token, number in self.tokenizer.get_vocab().items() if token.endswith(suffix)])
+
+    def _ids_of(self, texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def learn(self, words: set[bytes]) -> None:
         """Add ``words``; those that are still known from before the last clearing aren't encoded again."""
@@ -63,11 +69,21 @@ class WordIds:
         cores = {word: _core(word) for word in words if word not in self.ids}
         parts = {*cores.values(), *(word[len(core):] for word, core in cores.items())}
         self.ids.update((part, self.older[part]) for part in parts if part in self.older)
-        new = [*parts.difference(self.ids)]
-        for at in range(0, len(new), 5000):
-            some = new[at : at + 5000]
-            found = self.tokenizer.encode_batch_fast([part.decode() for part in some], add_special_tokens=False)
-            self.ids.update((part, struct.pack(f"<{len(x.ids)}I", *x.ids)) for part, x in zip(some, found, strict=True))
+        new = [part.decode() for part in parts.difference(self.ids)]
+        # A word of letters has one token with the suffix, its last one, so many such words can go in one text.
+        alone, letters = [part for part in new if not part.isalpha()], [part for part in new if part.isalpha()]
+        for at in range(0, len(letters), 1000):
+            some = letters[at : at + 1000]
+            ids = np.array(self._ids_of(["\n".join(some)])[0], "<u4")
+            ends = (4 * np.flatnonzero(np.isin(ids, self.last)) + 4).tolist()
+            if len(ends) == len(some):
+                flat = ids.tobytes()
+                self.ids.update((part.encode(), flat[a:b]) for part, a, b in zip(some, [0, *ends], ends))
+            else:  # some letter is taken apart and ends a word early
+                alone += some
+        for at in range(0, len(alone), 5000):
+            some = alone[at : at + 5000]
+            self.ids.update((part.encode(), struct.pack(f"<{len(x)}I", *x)) for part, x in zip(some, self._ids_of(some), strict=True))
         self.ids.update((word, self.ids[core] + self.ids[word[len(core):]]) for word, core in cores.items() if core != word)
 
     def encode(self, texts: list[str]) -> list[bytes]:
