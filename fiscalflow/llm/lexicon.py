@@ -1,15 +1,17 @@
 """Byte-pair encoding with a lexicon of frequent words, and decoding.
 
-The most frequent words of a corpus are compiled, with their token ids, into one
-minimal acyclic automaton: words share their beginnings and endings, and the number
+The most frequent words of a corpus, each with the white space before it and the
+punctuation after it, are compiled with their token ids into one minimal acyclic
+automaton: words share their beginnings and endings, and the number
 of words passed on the way to a word is its place in the table of ids. Tasks map
-the file into memory and walk all words of a batch through it at once. Words that
-it lacks are merged pair by pair, by the tokenizer's own ranks, to the same ids.
+the file into memory and walk all new words of a batch through it at once. Words that
+it lacks are split and merged pair by pair, by the tokenizer's own ranks, to the same ids.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,12 +27,12 @@ from fiscalflow.llm.texts import map_docs, texts_of
 from fiscalflow.session import run_dir
 from fiscalflow.sources import fs
 
-# Words in the lexicon, words that each task reports for it, and unseen words a worker remembers.
+# Words in the lexicon, words that each task reports for it, and words that a worker remembers.
 WORDS = 250_000
 REPORTED = 100_000
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 400_000
 
-# The public split rule of byte-level tokenizers: contractions, then letters, numbers or
+# The public rule by which byte-level tokenizers split texts before merging: contractions, then letters, numbers or
 # other characters with one blank before them, then white space.
 SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -38,6 +40,13 @@ SPLIT = regex.compile(
 )
 
 
+# No such part reaches over the start of white space, so a text can be cut into words there first. `\s` alone would
+# include four control characters that are no white space to the rule above.
+WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+
+UNMERGED = np.iinfo(np.int64).max
+
+
 class Merges:
     """Vocabulary and merge ranks of a byte-level tokenizer, from its JSON text."""
 
@@ -53,31 +62,74 @@ class Merges:
             self.bytes[number] = token.encode() if token in self.special else bytes(letters[c] for c in token)
         for token, number in self.special.items():
             self.bytes[number] = token.encode()
-        self.first = [vocabulary[c] for c, _ in sorted(letters.items(), key=lambda item: item[1])]
-        self.ranks = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(merges)}
-
-    def encode(self, word: bytes) -> list[int]:
-        """Merge the pair of lowest rank until none is left."""
-        ids, ranks = [self.first[b] for b in word], self.ranks
-        while len(ids) > 1:
-            found = [(ranks[pair], pair) for pair in zip(ids, ids[1:]) if pair in ranks]
-            if not found:
-                break
-            (_, merged), pair = min(found)
-            joined, at = [], 0
-            while at < len(ids):
-                both = tuple(ids[at : at + 2]) == pair
-                joined.append(merged if both else ids[at])
-                at += 2 if both else 1
-            ids = joined
-        return ids
-
-    def split(self, text: str) -> list[str]:
-        """Words of a text; together they are the text. Special tokens stand alone."""
+        self.first = np.array([vocabulary[c] for c, _ in sorted(letters.items(), key=lambda item: item[1])])
+        pairs = np.array([[vocabulary[a], vocabulary[b], vocabulary[a + b]] for a, b in merges]).reshape(-1, 3)
+        keys = pairs[:, 0] << 32 | pairs[:, 1]
+        self.ranks = np.argsort(keys)
+        self.pairs, self.merged = keys[self.ranks], pairs[:, 2]
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pair = left << 32 | right
+        place = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[place] == pair, self.ranks[place], UNMERGED)
+
+    def merge(self, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all parts in turn, and how many each has.
+
+        In every part at once, the pair of lowest rank is merged until none is left.
+        """
+        part = np.repeat(np.arange(len(parts)), [*map(len, parts)])
+        ids = self.first[np.frombuffer(b"".join(parts), np.uint8)]
+        rank = np.full(len(ids), UNMERGED)  # of each id with the next one in its part
+        inner = np.flatnonzero(part[1:] == part[:-1])
+        rank[inner] = self._rank(ids[inner], ids[inner + 1])
+        done = []
+        while len(ids):
+            starts = np.flatnonzero(np.diff(part, prepend=-1))
+            sizes = np.diff(starts, append=len(part))
+            lowest = np.repeat(np.minimum.reduceat(rank, starts), sizes)
+            going = lowest != UNMERGED
+            done.append((part[~going], ids[~going]))
+            part, ids, rank, lowest = part[going], ids[going], rank[going], lowest[going]
+            # In a run of equal ids the pairs overlap, and every second one counts from the left.
+            hit = rank == lowest
+            at = np.arange(1, len(ids) + 1)
+            hit &= (at - np.maximum.accumulate(np.where(hit, 0, at))) % 2 == 1
+            ids[hit] = self.merged[rank[hit]]
+            keep = ~np.append(False, hit[:-1])[: len(ids)]
+            changed = hit[keep]
+            part, ids, rank = part[keep], ids[keep], rank[keep]
+            changed[:-1] |= changed[1:]
+            again = np.flatnonzero(changed)
+            rank[again] = UNMERGED
+            again = again[again < len(ids) - 1]
+            again = again[part[again] == part[again + 1]]
+            rank[again] = self._rank(ids[again], ids[again + 1])
+        part, ids = (np.concatenate(own) for own in zip(*done, strict=True)) if done else (part, ids)
+        return ids[np.argsort(part, kind="stable")], np.bincount(part, minlength=len(parts))
+
+    def words(self, text: str) -> list[str]:
+        """Words of a text with the white space before them; together they are the text. Special tokens stand alone."""
         if not any(token in text for token in self.special):
-            return SPLIT.findall(text)
+            return WORD.findall(text)
         parts = regex.split(f"({'|'.join(map(regex.escape, self.special))})", text)
-        return [word for k, part in enumerate(parts) for word in ([part] if k % 2 else SPLIT.findall(part))]
+        return [word for k, part in enumerate(parts) for word in ([part] if k % 2 else WORD.findall(part))]
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in turn, and how many each has."""
+        split = [SPLIT.findall(word) for word in words]
+        places: dict[str, int] = {}
+        number = np.array([places.setdefault(part, len(places)) for own in split for part in own], int)
+        ids, sizes = self.merge([part.encode() for part in places])
+        ids, taken = gather(ids, sizes, number)
+        return ids, np.diff(np.append(0, np.cumsum(taken))[np.cumsum([0, *map(len, split)])])
+
+
+def gather(values: np.ndarray, sizes: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Groups of values, given by their ``sizes``, in the order of ``number``, and their sizes."""
+    begin, taken = np.cumsum(sizes) - sizes, sizes[number]
+    shift = begin[number] - np.cumsum(taken) + taken
+    return values[np.repeat(shift, taken) + np.arange(taken.sum())], taken
 
 
 @lru_cache(maxsize=2)
@@ -140,20 +192,20 @@ def compile_lexicon(words: list[bytes], merges: Merges) -> np.ndarray:
     if slots:
         table[list(slots)] = list(slots.values())
     owner, target, skipped = table.T
-    ids = [merges.encode(word) for word in words]
-    ends = np.cumsum([0, *map(len, ids)])
-    parts = [shift, [final for final, _ in states], owner, target, skipped, ends, [i for own in ids for i in own]]
+    ids, sizes = merges.encode([word.decode() for word in words])
+    ends = np.append(0, np.cumsum(sizes))
+    parts = [shift, [final for final, _ in states], owner, target, skipped, ends, ids]
     return np.concatenate([[len(part) for part in parts], *parts]).astype("<i4")
 
 
 class Lexicon:
-    """A compiled lexicon, and the unseen words that this worker has merged."""
+    """A compiled lexicon, and the words that this worker has met."""
 
     def __init__(self, table: np.ndarray, merges: Merges):
         sizes = table[:7]
         parts = np.split(table[7:], np.cumsum(sizes)[:-1])
         self.shift, self.final, self.owner, self.target, self.skipped, self.ends, self.ids = parts
-        self.merges, self.more = merges, {}
+        self.merges, self.known = merges, {}
 
     def find(self, text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Number of each word ``text[start:end]`` in the lexicon, or -1."""
@@ -171,33 +223,28 @@ class Lexicon:
             word, at, passed, state = word[~over], at[~over], passed[~over], state[~over]
         return numbers
 
+    def learn(self, words: list[str]) -> None:
+        """Look ``words`` up, and merge those that the lexicon lacks."""
+        raw = [word.encode() for word in words]
+        ends = np.cumsum([*map(len, raw)])
+        number = self.find(np.frombuffer(b"".join(raw), np.uint8), np.append(0, ends[:-1]), ends)
+        unseen = np.flatnonzero(number < 0)
+        more, sizes = self.merges.encode([words[k] for k in unseen.tolist()])
+        number[unseen] = len(self.ends) - 1 + np.arange(len(unseen))
+        ids, sizes = gather(np.append(self.ids, more), np.append(np.diff(self.ends), sizes), number)
+        flat, stops = ids.astype("<i4").tobytes(), (4 * np.cumsum(sizes)).tolist()
+        self.known.update((word, flat[start:stop]) for word, start, stop in zip(words, [0, *stops], stops))
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in turn, and where each text's end."""
-        words = [self.merges.split(text) for text in texts]
-        raw = "".join(texts).encode()
-        text = np.frombuffer(raw, np.uint8)
-        letters = np.append(np.flatnonzero((text & 0xC0) != 0x80), len(text))
-        bounds = letters[np.cumsum([0, *(len(word) for own in words for word in own)])]
-        starts, ends = bounds[:-1], bounds[1:]
-        number = self.find(text, starts, ends)
-        if len(self.more) > KNOWN_WORDS:
-            self.more.clear()
-        unseen, extra, first = np.flatnonzero(number < 0), [], {}
-        for k, start, end in zip(unseen.tolist(), starts[unseen].tolist(), ends[unseen].tolist(), strict=True):
-            word = raw[start:end]
-            if (place := first.get(word)) is None:
-                if (ids := self.more.get(word)) is None:
-                    special = self.merges.special.get(word.decode())
-                    ids = self.more[word] = self.merges.encode(word) if special is None else [special]
-                place = first[word] = len(extra)
-                extra.append(ids)
-            number[k] = len(self.ends) - 1 + place
-        begin = np.concatenate((self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in extra], dtype=int)))
-        ids = np.concatenate((self.ids, np.array([i for own in extra for i in own], "<i4")))
-        sizes = (begin[1:] - begin[:-1])[number]
-        total = np.append(0, np.cumsum(sizes))
-        flat = ids[np.repeat(begin[number] - total[:-1], sizes) + np.arange(total[-1])]
-        return flat, total[np.cumsum([0, *map(len, words)])]
+        words = [self.merges.words(text) for text in texts]
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        self.known.update((token, np.array([number], "<i4").tobytes()) for token, number in self.merges.special.items())
+        if new := {word for own in words for word in own if word not in self.known}:
+            self.learn([*new])
+        ids = [b"".join(map(self.known.__getitem__, own)) for own in words]
+        return np.frombuffer(b"".join(ids), "<i4"), np.cumsum([0, *(len(own) // 4 for own in ids)])
 
 
 def frequent_words(docs: DataFrame, tokenizer: str, size: int = WORDS) -> list[bytes]:
@@ -208,10 +255,10 @@ def frequent_words(docs: DataFrame, tokenizer: str, size: int = WORDS) -> list[b
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, split = Counter(), merges_of(shared.value).split
+        counts, merges = Counter(), merges_of(shared.value)
         for batch in batches:
             for text in texts_of(batch):
-                counts.update(split(text))
+                counts.update(merges.words(text))
             if len(counts) > 4 * REPORTED:
                 yield report(counts)
                 counts = Counter()
@@ -259,7 +306,8 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
         pieces = merges_of(shared.value).bytes
         for batch in batches:
             ids = batch.column("ids")
-            texts = [b"".join(map(pieces.__getitem__, own.as_py() or ())).decode("utf-8", "replace") for own in ids]
+            own = (row.values.to_numpy() if row.is_valid else () for row in ids)
+            texts = [b"".join(map(pieces.__getitem__, row)).decode("utf-8", "replace") for row in own]
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "ids": ids, "text": pa.array(texts, pa.string())})
 
     return encoded.select("doc_id", "ids").mapInArrow(work, "doc_id long, ids array<int>, text string")
