@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import zlib
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -30,6 +31,7 @@ from fiscalflow.functions.documents import (
 )
 from fiscalflow.functions.values import br_date, decimal_text, iso_date, is_valid_br_date
 from fiscalflow.session import cap_arrow_batches, ship_package
+from fiscalflow.sources.fs import full_uri
 
 # Documents handed to Python per Arrow batch (bytes can be megabytes each).
 DOCUMENT_BATCH_ROWS = 64
@@ -137,6 +139,13 @@ def coerce_fields(parsed: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------- prompts
 
 
+def prompt_for(kind: Column, stored_prompt: str | None) -> Column:
+    """The stored settings prompt when it is non-empty, else the default one of the kind."""
+    if stored_prompt:
+        return F.lit(stored_prompt)
+    return F.create_map(*[x for k, v in DEFAULT_PROMPTS.items() for x in (F.lit(k), F.lit(v))])[kind]
+
+
 def resolve_prompts(docs: DataFrame, stored_prompt: str | None) -> DataFrame:
     """The prompt each supported document is extracted with.
 
@@ -144,10 +153,8 @@ def resolve_prompts(docs: DataFrame, stored_prompt: str | None) -> DataFrame:
     otherwise the kind's default prompt.
     """
     routed = read_documents(docs).filter(F.col("kind").isin("xml", *EXTRACTED_KINDS))
-    if stored_prompt is not None and stored_prompt != "":
-        return routed.select("upload_id", "kind", F.lit("configuracao").alias("origem"), F.lit(stored_prompt).alias("prompt"))
-    default = F.create_map(*[x for k, v in DEFAULT_PROMPTS.items() for x in (F.lit(k), F.lit(v))])
-    return routed.select("upload_id", "kind", F.lit("padrao").alias("origem"), default[F.col("kind")].alias("prompt"))
+    origin = F.lit("configuracao" if stored_prompt else "padrao").alias("origem")
+    return routed.select("upload_id", "kind", origin, prompt_for(F.col("kind"), stored_prompt).alias("prompt"))
 
 
 # ----------------------------------------------------------------- duplicates
@@ -201,21 +208,24 @@ def replay_recorded_reply(doc: dict[str, Any]) -> list[str]:
 
 
 def _reply_store(cache_dir: str):
-    """File system and base path of a reply cache (local path or any pyarrow URI)."""
+    """File system and base path of a reply cache, given by its full URI."""
     from pyarrow import fs as pafs
 
-    if "://" in cache_dir and not cache_dir.startswith("file://"):
-        return pafs.FileSystem.from_uri(cache_dir)
-    return pafs.LocalFileSystem(), cache_dir.removeprefix("file://").removeprefix("file:")
+    if cache_dir.startswith("file:"):
+        return pafs.LocalFileSystem(), cache_dir.removeprefix("file://").removeprefix("file:")
+    # Hadoop's name for S3 differs from the one that Arrow knows.
+    return pafs.FileSystem.from_uri(cache_dir.replace("s3a://", "s3://", 1))
 
 
 def _call_once(extractor: Extractor, doc: dict[str, Any], store) -> tuple[str | None, bool]:
     """Call the extractor, or reuse the reply a previous attempt stored for this content."""
+    # A changed prompt asks anew.
+    name = f"{doc['imagem_hash']}-{zlib.crc32((doc.get('prompt') or '').encode()):08x}"
     if store is not None:
         from pyarrow import fs as pafs
 
         fs, base = store
-        path = f"{base}/{doc['imagem_hash']}.json"
+        path = f"{base}/{name}.json"
         if fs.get_file_info(path).type == pafs.FileType.File:
             with fs.open_input_stream(path) as f:
                 saved = json.loads(f.read().decode("utf-8"))
@@ -227,10 +237,10 @@ def _call_once(extractor: Extractor, doc: dict[str, Any], store) -> tuple[str |
         result = (None, True)
     if store is not None:
         fs, base = store
-        tmp = f"{base}/.{doc['imagem_hash']}.{os.getpid()}.tmp"
+        tmp = f"{base}/.{name}.{os.getpid()}.tmp"
         with fs.open_output_stream(tmp) as f:
             f.write(json.dumps({"resposta": result[0], "falhou": result[1]}).encode("utf-8"))
-        fs.move(tmp, f"{base}/{doc['imagem_hash']}.json")
+        fs.move(tmp, f"{base}/{name}.json")
     return result
 
 
@@ -269,28 +279,30 @@ def call_extractor(distinct_docs: DataFrame, extractor: Extractor, cache_dir: st
     ship_package(distinct_docs.sparkSession)
     cap_arrow_batches(distinct_docs.sparkSession, DOCUMENT_BATCH_ROWS)
     fields = distinct_docs.columns
+    if cache_dir is not None:
+        cache_dir = full_uri(distinct_docs.sparkSession, cache_dir)
+        _reply_store(cache_dir)  # a store that cannot be opened fails here, before any call
     return distinct_docs.mapInPandas(_extract_partitions(extractor, fields, cache_dir), EXTRACTION_SCHEMA)
 
 
-def extraction_inputs(docs: DataFrame, prompts: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def extraction_inputs(docs: DataFrame, stored_prompt: str | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct image or PDF content: its first upload's bytes, MIME type and prompt."""
     routed = read_documents(docs).filter(F.col("kind").isin(*EXTRACTED_KINDS))
     hashed = routed.select("upload_id", "arrived_at", fingerprint(F.col("content")).alias("imagem_hash"))
     firsts = first_arrivals(hashed).select(F.col("primeiro").alias("upload_id"), "imagem_hash")
-    chosen = routed.join(firsts, "upload_id")
-    return chosen.join(prompts.select("upload_id", "prompt"), "upload_id", "left").select(
-        "imagem_hash", "prompt", F.col("mime_efetivo").alias("mime"), "content", *extra
+    return routed.join(firsts, "upload_id").select(
+        "imagem_hash", prompt_for(F.col("kind"), stored_prompt).alias("prompt"), F.col("mime_efetivo").alias("mime"), "content", *extra
     )
 
 
-def extract_documents(docs: DataFrame, extractor: Extractor, prompts: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def extract_documents(docs: DataFrame, extractor: Extractor, stored_prompt: str | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
     """Each image or PDF upload's reply, extracted once per distinct content.
 
     Returns ``(upload_id, imagem_hash, resposta, falhou)``.  Callers that use
     the result more than once should persist it first (see ``plans``), so
     that the extractor is not called again on recomputation.
     """
-    replies = call_extractor(extraction_inputs(docs, prompts, extra), extractor)
+    replies = call_extractor(extraction_inputs(docs, stored_prompt, extra), extractor)
     routed = read_documents(docs).filter(F.col("kind").isin(*EXTRACTED_KINDS))
     uploads = routed.select("upload_id", fingerprint(F.col("content")).alias("imagem_hash"))
     return uploads.join(replies, "imagem_hash", "left").select("upload_id", "imagem_hash", "resposta", "falhou")

@@ -76,43 +76,36 @@ def type_items(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 # ----------------------------------------------------------------- current state
 
 
-def latest_invoice_events(headers: DataFrame) -> DataFrame:
+EVENT_FIELDS = [
+    "evento_mais_recente",
+    "cpf_cnpj_emitente",
+    "uf_emitente",
+    "data_emissao",
+    "valor_nota_fiscal",
+    "uf_destinatario",
+    "municipio_emitente",
+    "cnpj_destinatario",
+]
+
+
+def latest_invoice_events(headers: DataFrame, *fields: str) -> DataFrame:
     """One row per access key, taken from its most recent event.
 
-    Exact repeats and superseded re-exports collapse; ``n_linhas`` counts
-    every header row of the key.  Rows sharing key and event time are
-    identical, and the struct ordering makes the pick independent of row
-    order in any case.
+    Only the ``fields`` asked for are read and shuffled (all by default);
+    ``cancelada`` comes with ``evento_mais_recente``.  Exact repeats and
+    superseded re-exports collapse; ``n_linhas`` counts every header row of
+    the key.  Rows sharing key and event time are identical, and the struct
+    ordering makes the pick independent of row order in any case.
     """
+    kept = [name for name in EVENT_FIELDS if name in fields or not fields]
     event_ts = export_timestamp(F.col("data_hora_evento"))
-    latest = F.max(
-        F.struct(
-            event_ts.alias("data_hora_evento"),
-            F.col("evento_mais_recente"),
-            F.col("cpf_cnpj_emitente"),
-            F.col("uf_emitente"),
-            F.col("data_emissao"),
-            F.col("valor_nota_fiscal"),
-            F.col("uf_destinatario"),
-            F.col("municipio_emitente"),
-            F.col("cnpj_destinatario"),
-        )
-    )
+    latest = F.max(F.struct(event_ts.alias("data_hora_evento"), *kept))
     picked = headers.groupBy(KEY).agg(latest.alias("r"), F.count(F.lit(1)).alias("n_linhas"))
-    return picked.select(
-        KEY,
-        F.col("r.cpf_cnpj_emitente").alias("cpf_cnpj_emitente"),
-        F.col("r.uf_emitente").alias("uf_emitente"),
-        export_timestamp(F.col("r.data_emissao")).alias("data_emissao"),
-        F.col("r.evento_mais_recente").alias("evento_mais_recente"),
-        F.col("r.data_hora_evento").alias("data_hora_evento"),
-        money("r.valor_nota_fiscal").alias("valor_nota_fiscal"),
-        F.coalesce(F.col("r.evento_mais_recente") == CANCELLED_EVENT, F.lit(False)).alias("cancelada"),
-        F.col("n_linhas"),
-        F.col("r.uf_destinatario").alias("uf_destinatario"),
-        F.col("r.municipio_emitente").alias("municipio_emitente"),
-        F.col("r.cnpj_destinatario").alias("cnpj_destinatario"),
-    )
+    typed = {"data_emissao": export_timestamp(F.col("r.data_emissao")), "valor_nota_fiscal": money("r.valor_nota_fiscal")}
+    columns = [typed.get(name, F.col(f"r.{name}")).alias(name) for name in kept]
+    if "evento_mais_recente" in kept:
+        columns.append(F.coalesce(F.col("r.evento_mais_recente") == CANCELLED_EVENT, F.lit(False)).alias("cancelada"))
+    return picked.select(KEY, F.col("r.data_hora_evento").alias("data_hora_evento"), *columns, "n_linhas")
 
 
 LATEST_COLUMNS = [
@@ -128,9 +121,9 @@ LATEST_COLUMNS = [
 ]
 
 
-def current_invoices(headers: DataFrame) -> DataFrame:
-    """Latest state of every invoice that is not cancelled."""
-    return latest_invoice_events(headers).filter(~F.col("cancelada"))
+def current_invoices(headers: DataFrame, *fields: str) -> DataFrame:
+    """Latest state of every invoice that is not cancelled, with the ``fields`` asked for."""
+    return latest_invoice_events(headers, "evento_mais_recente", *fields).filter(~F.col("cancelada"))
 
 
 # ----------------------------------------------------------------- header analytics
@@ -169,14 +162,14 @@ def top_states(headers: DataFrame, k: int = 5) -> DataFrame:
 
 
 def monthly_revenue_by_state(headers: DataFrame) -> DataFrame:
-    cur = current_invoices(headers).filter(F.col("data_emissao").isNotNull())
+    cur = current_invoices(headers, "uf_emitente", "data_emissao", "valor_nota_fiscal").filter(F.col("data_emissao").isNotNull())
     return cur.groupBy("uf_emitente", F.date_format("data_emissao", "yyyy-MM").alias("mes")).agg(
         F.count(F.lit(1)).alias("notas"), exact_sum(F.col("valor_nota_fiscal")).alias("receita")
     )
 
 
 def interstate_flows(headers: DataFrame) -> DataFrame:
-    cur = current_invoices(headers)
+    cur = current_invoices(headers, "uf_emitente", "uf_destinatario", "valor_nota_fiscal")
     out = cur.groupBy("uf_emitente", "uf_destinatario").agg(
         F.count(F.lit(1)).alias("notas"), exact_sum(F.col("valor_nota_fiscal")).alias("receita")
     )
@@ -185,7 +178,7 @@ def interstate_flows(headers: DataFrame) -> DataFrame:
 
 
 def top_issuers(headers: DataFrame, k: int = 10) -> DataFrame:
-    per_issuer = current_invoices(headers).groupBy("cpf_cnpj_emitente").agg(
+    per_issuer = current_invoices(headers, "cpf_cnpj_emitente", "valor_nota_fiscal").groupBy("cpf_cnpj_emitente").agg(
         exact_sum(F.col("valor_nota_fiscal")).alias("receita"), F.count(F.lit(1)).alias("notas")
     )
     order = [F.col("receita").desc_nulls_last(), F.col("cpf_cnpj_emitente").asc()]
@@ -194,7 +187,7 @@ def top_issuers(headers: DataFrame, k: int = 10) -> DataFrame:
 
 def cancelled_share_by_state(headers: DataFrame) -> DataFrame:
     """Per issuer state and issue month: current invoices, cancelled ones and their share."""
-    latest = latest_invoice_events(headers).filter(F.col("data_emissao").isNotNull())
+    latest = latest_invoice_events(headers, "evento_mais_recente", "uf_emitente", "data_emissao").filter(F.col("data_emissao").isNotNull())
     out = latest.groupBy("uf_emitente", F.date_format("data_emissao", "yyyy-MM").alias("mes")).agg(
         F.count(F.lit(1)).alias("notas"), F.sum(F.col("cancelada").cast("long")).alias("canceladas")
     )
@@ -207,7 +200,7 @@ def issuer_revenue_growth(headers: DataFrame) -> DataFrame:
     The window is partitioned by issuer over at most one row per month, so
     even the largest issuer's partition is tiny.
     """
-    cur = current_invoices(headers).filter(F.col("data_emissao").isNotNull())
+    cur = current_invoices(headers, "cpf_cnpj_emitente", "data_emissao", "valor_nota_fiscal").filter(F.col("data_emissao").isNotNull())
     monthly = cur.groupBy("cpf_cnpj_emitente", F.date_format("data_emissao", "yyyy-MM").alias("mes")).agg(
         exact_sum(F.col("valor_nota_fiscal")).alias("receita"), F.count(F.lit(1)).alias("notas")
     )
@@ -258,7 +251,7 @@ def issuer_ncm_mix(headers: DataFrame, items: DataFrame) -> DataFrame:
     per_key = item_lines(items, "codigo_ncm_sh").groupBy(KEY, "codigo_ncm_sh").agg(
         F.sum("valor").alias("receita"), F.count(F.lit(1)).alias("linhas")
     )
-    cur = current_invoices(headers).select(KEY, "cpf_cnpj_emitente")
+    cur = current_invoices(headers, "cpf_cnpj_emitente").select(KEY, "cpf_cnpj_emitente")
     mix = per_key.join(cur, KEY).groupBy("cpf_cnpj_emitente", "codigo_ncm_sh").agg(
         exact_sum(F.col("receita")).alias("receita"), F.sum("linhas").alias("linhas")
     )
@@ -309,7 +302,7 @@ def supplier_concentration(headers: DataFrame) -> DataFrame:
     Values are summed per (recipient, issuer) first; the ranking window then
     runs over one recipient's issuers only.
     """
-    cur = current_invoices(headers).filter(F.col("cnpj_destinatario").isNotNull())
+    cur = current_invoices(headers, "cnpj_destinatario", "cpf_cnpj_emitente", "valor_nota_fiscal").filter(F.col("cnpj_destinatario").isNotNull())
     pairs = cur.groupBy("cnpj_destinatario", "cpf_cnpj_emitente").agg(
         exact_sum(F.col("valor_nota_fiscal")).alias("valor"), F.count(F.lit(1)).alias("notas")
     )
@@ -335,7 +328,7 @@ def invoice_value_quantiles(headers: DataFrame, accuracy: int = 100_000) -> Data
     summaries across partitions, so a hot state costs no more memory than a
     small one.  The error bound is ``n / accuracy`` ranks.
     """
-    cur = current_invoices(headers).filter(F.col("valor_nota_fiscal").isNotNull())
+    cur = current_invoices(headers, "uf_emitente", "valor_nota_fiscal").filter(F.col("valor_nota_fiscal").isNotNull())
     q = F.percentile_approx("valor_nota_fiscal", [0.5, 0.9], accuracy)
     return cur.groupBy("uf_emitente").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "uf_emitente",
@@ -564,7 +557,7 @@ def header_item_reconciliation(headers: DataFrame, items: DataFrame) -> DataFram
     per_key = lines.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("n_itens"), exact_sum(F.col("valor")).alias("soma_itens")
     )
-    latest = latest_invoice_events(headers).select(KEY, "valor_nota_fiscal", F.lit(True).alias("_h"))
+    latest = latest_invoice_events(headers, "valor_nota_fiscal").select(KEY, "valor_nota_fiscal", F.lit(True).alias("_h"))
     joined = latest.join(per_key, KEY, "full_outer")
     diff = (F.col("valor_nota_fiscal") - F.col("soma_itens")).cast("decimal(38,2)")
     situacao = (

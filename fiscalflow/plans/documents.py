@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fiscalflow import schemas
-from fiscalflow.functions.documents import fingerprint
+from fiscalflow.functions.documents import fingerprint, nfe_fields
 from fiscalflow.operators import categories
 from fiscalflow.operators import documents as ops
 from fiscalflow.operators import registry as reg
@@ -75,6 +75,10 @@ def stored_settings_prompt(spark: SparkSession, settings_root: str) -> str | Non
     return first[0] if first else None
 
 
+def _settings_prompt(spark: SparkSession, settings_root: str | None) -> str | None:
+    return None if settings_root is None else stored_settings_prompt(spark, settings_root)
+
+
 def resolve_prompts(
     spark: SparkSession, data_dir: str, stored_prompt: str | None = None, settings_root: str | None = None
 ) -> DataFrame:
@@ -93,16 +97,17 @@ def extract_documents(
     data_dir: str,
     extractor: ops.Extractor = ops.replay_recorded_reply,
     out_dir: str | None = None,
+    settings_root: str | None = None,
 ) -> DataFrame:
     """Replies for every image or PDF upload, one extractor call per distinct content.
 
-    The default extractor replays each upload's recorded reply.  Extractor
+    The default extractor replays each upload's recorded reply.  A prompt
+    saved under ``settings_root`` takes the place of the default ones.  Extractor
     output is written once and read back, so later use never calls again.
     """
     out = out_dir or run_dir(spark, "extract")
     docs = uploads(spark, data_dir)
-    prompts = ops.resolve_prompts(docs, None)
-    inputs = ops.extraction_inputs(docs, prompts, RECORDED)
+    inputs = ops.extraction_inputs(docs, _settings_prompt(spark, settings_root), RECORDED)
     replies = stage(ops.call_extractor(inputs, extractor, cache_dir=f"{out}/reply_cache"), f"{out}/replies")
     routed = ops.read_documents(docs).filter(F.col("kind").isin(*ops.EXTRACTED_KINDS))
     hashed = routed.select("upload_id", fingerprint(F.col("content")).alias("imagem_hash"))
@@ -111,10 +116,11 @@ def extract_documents(
 
 def _nfe_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = uploads(spark, data_dir)
-    fields = ops.extract_nfe_fields(docs).filter(F.col("ok"))
-    meta = docs.select("upload_id", "arrived_at", fingerprint(F.col("content")).alias("imagem_hash"))
-    return fields.join(meta, "upload_id").select(
-        "upload_id", "arrived_at", "imagem_hash", "cnpj", "data_emissao", "valor_total"
+    read = ops.read_documents(docs).filter(F.col("kind") == "xml").select(
+        "upload_id", "arrived_at", fingerprint(F.col("content")).alias("imagem_hash"), nfe_fields(F.col("content")).alias("f")
+    )
+    return read.filter(F.col("f.ok")).select(
+        "upload_id", "arrived_at", "imagem_hash", "f.cnpj", "f.data_emissao", "f.valor_total"
     )
 
 
@@ -142,11 +148,15 @@ def intake_documents(
     data_dir: str,
     extractor: ops.Extractor = ops.replay_recorded_reply,
     out_dir: str | None = None,
+    settings_root: str | None = None,
 ) -> DataFrame:
     """Every upload's outcome; publishes the next registry and writes the rejects."""
     out = out_dir or run_dir(spark, "intake")
     registry = stored_registry(spark, data_dir)
-    decided = intake.decide_intake(spark, uploads(spark, data_dir), registry, extractor, out, extra=RECORDED)
+    decided = intake.decide_intake(
+        spark, uploads(spark, data_dir), registry, extractor, out,
+        stored_prompt=_settings_prompt(spark, settings_root), extra=RECORDED,
+    )
     outcome = stage(decided, f"{out}/outcome")
     outcome.filter(F.col("motivo") != intake.REGISTERED).select("upload_id", "imagem_hash", "motivo").write.mode(
         "errorifexists"
@@ -190,6 +200,7 @@ def extract_scans(
     ocr: ops.OCR = ops.text_layer,
     extractor: ops.Extractor = ops.replay_recorded_reply,
     out_dir: str | None = None,
+    settings_root: str | None = None,
 ) -> DataFrame:
     """Two-stage extraction of image and PDF uploads, previewed as ``CHECKING``.
 
@@ -199,8 +210,7 @@ def extract_scans(
     """
     out = out_dir or run_dir(spark, "scans")
     docs = uploads(spark, data_dir)
-    prompts = ops.resolve_prompts(docs, None)
-    inputs = ops.extraction_inputs(docs, prompts, RECORDED)
+    inputs = stage(ops.extraction_inputs(docs, _settings_prompt(spark, settings_root), RECORDED), f"{out}/inputs")
     texts = stage(ops.run_ocr(inputs, ocr), f"{out}/ocr")
     second = ops.scan_prompts(texts).join(inputs.drop("prompt"), "imagem_hash")
     second_inputs = second.select("imagem_hash", "prompt", "mime", "content", *RECORDED)
@@ -221,6 +231,41 @@ def extract_scans(
     )
 
 
+REVIEW_PROMPT = "Extraia cnpj, data, valor e tipo_despesa em JSON."
+
+
+def reextract_pending(
+    spark: SparkSession,
+    data_dir: str,
+    prompt: str = REVIEW_PROMPT,
+    extractor: ops.Extractor = ops.replay_recorded_reply,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Extract images and PDFs that await review again, and propose the registry fields that change.
+
+    ``prompt`` is saved as the settings prompt and read from there.  Each
+    distinct content is sent once; the registry stays as it is.
+    """
+    out = out_dir or run_dir(spark, "reextract")
+    save_settings_prompt(spark, f"{out}/settings", prompt)
+    pending = reg.typed_registry(stored_registry(spark, data_dir).filter(F.col("status") == schemas.STATUS_PENDING))
+    inputs = ops.extraction_inputs(
+        uploads(spark, data_dir), _settings_prompt(spark, f"{out}/settings"), ("upload_id", *RECORDED)
+    )
+    inputs = stage(inputs.join(pending.select("imagem_hash"), "imagem_hash", "left_semi"), f"{out}/inputs")
+    replies = stage(ops.call_extractor(inputs, extractor, f"{out}/reply_cache"), f"{out}/replies")
+    asked = inputs.select("imagem_hash", "upload_id", "prompt")
+    parsed = ops.parse_extractions(asked.join(replies, "imagem_hash").select("upload_id", "resposta"))
+    names = ["cnpj", "data_emissao", "valor_total", "tipo_despesa"]
+    found = ops.coerce_fields(parsed).select("upload_id", F.lit(True).alias("ok"), *names)
+    new = asked.join(found, "upload_id", "left").withColumn("ok", F.coalesce("ok", F.lit(False)))
+    changed = [F.when(F.col("ok") & ~F.col(f"new.{n}").eqNullSafe(F.col(f"old.{n}")), F.lit(n)) for n in names]
+    return pending.alias("old").join(new.alias("new"), "imagem_hash").select(
+        "old.id", "new.upload_id", "new.prompt", "new.ok", *(f"new.{n}" for n in names),
+        F.array_compact(F.array(*changed)).alias("alterados"),
+    )
+
+
 def learn_expense_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories learned from registered documents, predicted for every text upload."""
     return categories.learn_expense_categories(uploads(spark, data_dir), stored_registry(spark, data_dir))

@@ -84,8 +84,7 @@ def decide_intake(
     # Bytes of the new distinct contents only, read once and staged by kind:
     # both extraction branches read the staged rows, not the whole upload table.
     staged_path = f"{work_dir}/candidates"
-    staged = stage(routed.join(candidates, "upload_id", "left_semi").drop("imagem_hash"), staged_path, ("kind",))
-    staged_ids = pre.select("upload_id", "imagem_hash")
+    staged = stage(routed.join(candidates, "upload_id", "left_semi"), staged_path, ("kind",))
 
     # XML: read inside the JVM.
     xml = staged.filter(F.col("kind") == "xml")
@@ -99,11 +98,9 @@ def decide_intake(
     )
 
     # Images and PDFs: one extractor call per new distinct content, persisted.
-    scans = staged.filter(F.col("kind").isin(*docs_ops.EXTRACTED_KINDS)).join(staged_ids, "upload_id")
-    prompts = docs_ops.resolve_prompts(scans.drop("mime_efetivo", "kind"), stored_prompt)
-    inputs = scans.join(prompts.select("upload_id", "prompt"), "upload_id").select(
-        "upload_id", "imagem_hash", "prompt", F.col("mime_efetivo").alias("mime"), "content", *extra
-    )
+    scans = staged.filter(F.col("kind").isin(*docs_ops.EXTRACTED_KINDS))
+    prompt = docs_ops.prompt_for(F.col("kind"), stored_prompt).alias("prompt")
+    inputs = scans.select("upload_id", "imagem_hash", prompt, F.col("mime_efetivo").alias("mime"), "content", *extra)
     replies = stage(
         docs_ops.call_extractor(inputs, extractor, cache_dir=reply_cache or f"{work_dir}/reply_cache"),
         f"{work_dir}/extracted",

@@ -22,6 +22,7 @@ from fiscalflow.operators import registry as reg
 from fiscalflow.operators.ids import with_row_index
 from fiscalflow.operators.documents import Extractor, replay_recorded_reply
 from fiscalflow.plans import intake
+from fiscalflow.plans.documents import stored_settings_prompt
 from fiscalflow.sources.tables import VersionedTable, stream_id
 
 UPLOAD_SCHEMA = T.StructType(
@@ -37,10 +38,14 @@ UPLOAD_SCHEMA = T.StructType(
 
 
 class IntakeStore:
-    """The registry and the outcome log of a running intake, under one root folder."""
+    """The registry and the outcome log of a running intake, under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Every batch is extracted with the prompt saved under ``settings_root`` at that time.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, settings_root: str | None = None):
         self.spark = spark
+        self.settings_root = settings_root
         self.root = root.rstrip("/")
         self.registry = VersionedTable(spark, f"{self.root}/registry")
         self.outcomes = VersionedTable(spark, f"{self.root}/outcomes")
@@ -64,6 +69,7 @@ class IntakeStore:
             outcome = intake.decide_intake(
                 self.spark, batch, self.registry.read(), extractor, work, seen_hashes=self.seen_hashes(), extra=extra,
                 reply_cache=f"{self.root}/reply_cache",
+                stored_prompt=self.settings_root and stored_settings_prompt(self.spark, self.settings_root),
             )
             version = self.outcomes.append(outcome.select(*intake.OUTCOME_COLUMNS), tag=tag)
         if self.registry.find_tag(tag) is None:
@@ -81,9 +87,10 @@ def start_intake_stream(
     extra: tuple[str, ...] = ("reply",),
     files_per_batch: int = 1,
     available_now: bool = True,
+    settings_root: str | None = None,
 ):
     """Start the intake stream over Parquet upload files landing in ``landing``."""
-    store = IntakeStore(spark, root)
+    store = IntakeStore(spark, root, settings_root)
     store.initialise(stored_registry)
     uploads = (
         spark.readStream.schema(UPLOAD_SCHEMA)
@@ -151,13 +158,14 @@ def start_intake_file_stream(
     glob: str = "*",
     files_per_batch: int = 100,
     available_now: bool = True,
+    settings_root: str | None = None,
 ):
     """Start the intake stream over raw document files landing in ``landing`` (``binaryFile``).
 
     The MIME type comes from each file's extension and the arrival time from
     its modification time.
     """
-    store = IntakeStore(spark, root)
+    store = IntakeStore(spark, root, settings_root)
     store.initialise(stored_registry)
     files = (
         spark.readStream.format("binaryFile")

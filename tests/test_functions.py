@@ -269,15 +269,14 @@ def test_extractor_called_once_per_content(spark, tmp_path):
     docs = spark.createDataFrame(rows, "upload_id long, mime string, path string, content binary").withColumn(
         "arrived_at", F.current_timestamp()
     )
-    prompts = documents.resolve_prompts(docs, None)
     cache = str(tmp_path / "cache")
-    out = {r.upload_id: r for r in documents.extract_documents(docs, counting, prompts).collect()}
+    out = {r.upload_id: r for r in documents.extract_documents(docs, counting).collect()}
     assert set(out) == {1, 2, 3}
     assert out[1].resposta == out[2].resposta == '{"valor": 1}' and not out[1].falhou
     assert out[3].falhou and out[3].resposta is None
     n_first = len(os.listdir(calls))
     assert n_first == 2
-    inputs = documents.extraction_inputs(docs, prompts)
+    inputs = documents.extraction_inputs(docs)
     documents.call_extractor(inputs, counting, cache_dir=cache).collect()
     documents.call_extractor(inputs, counting, cache_dir=cache).collect()
     assert len(os.listdir(calls)) == n_first + 2

@@ -13,6 +13,7 @@ from fiscalflow.operators import documents as ops
 from fiscalflow.operators import registry as reg
 from fiscalflow.plans import documents as D
 from fiscalflow.plans import registry as R
+from fiscalflow.sources.fs import full_uri
 
 XML = ("text/xml", "application/xml")
 EXT = {".xml": "application/xml", ".jpg": "image/jpeg", ".jpeg": "image/jpeg", ".png": "image/png", ".pdf": "application/pdf"}
@@ -263,3 +264,43 @@ def test_rerun_registers_nothing(spark, sf001, tmp_path):
     only_dups = docs.filter(docs.upload_id.isin(registered))
     none_new = intake.decide_intake(spark, only_dups, nxt, ops.replay_recorded_reply, str(tmp_path / "dups"), extra=("reply",))
     assert {r.motivo for r in none_new.collect()} == {"duplicado"}
+
+
+def test_saved_prompt_reaches_the_extractor(spark, sf001, tmp_path):
+    saved = "Leia esta nota"
+    D.save_settings_prompt(spark, f"{tmp_path}/settings", saved)
+
+    def told(doc):
+        return [f'{{"cnpj": "{doc["prompt"]}", "data": null, "valor": 1}}']
+
+    settings = {"extractor": told, "settings_root": f"{tmp_path}/settings"}
+    replies = D.extract_documents(spark, sf001, **settings).select("resposta").distinct().collect()
+    assert len(replies) == 1 and saved in replies[0].resposta
+    outcome = D.intake_documents(spark, sf001, **settings)
+    assert outcome.filter(outcome.cnpj == saved).count() > 0
+
+
+def test_pending_documents_extracted_again(spark, sf001):
+    got = {r.id: r for r in D.reextract_pending(spark, sf001, "Leia").collect()}
+    kinds = {r.upload_id: r.kind for r in D.read_documents(spark, sf001).collect()}
+    hashes = {r.upload_id: r.imagem_hash for r in D.fingerprint_documents(spark, sf001).collect()}
+    arrived = {r.upload_id: r.arrived_at for r in D.uploads(spark, sf001).select("upload_id", "arrived_at").collect()}
+    fields = {r.upload_id: r for r in D.coerce_fields(spark, sf001).collect()}
+    firsts = {}
+    for upload in sorted(hashes, key=lambda u: (arrived[u], u)):
+        if kinds[upload] in ("image", "pdf"):
+            firsts.setdefault(hashes[upload], upload)
+    stored = reg.typed_registry(D.stored_registry(spark, sf001)).collect()
+    want = {r.id: r for r in stored if r.status == "PENDENTE" and r.imagem_hash in firsts}
+    assert got.keys() == want.keys() and got
+    for key, old in want.items():
+        row, new = got[key], fields.get(firsts[old.imagem_hash])
+        names = ["cnpj", "data_emissao", "valor_total", "tipo_despesa"]
+        assert (row.upload_id, row.prompt, row.ok) == (firsts[old.imagem_hash], "Leia", new is not None)
+        assert [row[n] for n in names] == [new and new[n] for n in names]
+        assert row.alterados == [n for n in names if new and new[n] != old[n]]
+
+
+def test_paths_without_a_scheme_get_sparks_own(spark):
+    assert full_uri(spark, "/replies") == "file:/replies"
+    assert full_uri(spark, "file:///replies/x") == "file:/replies/x"

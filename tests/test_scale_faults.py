@@ -50,3 +50,11 @@ def test_few_issuers_are_counted_exactly(spark):
 def test_line_breaks_and_comments(spark):
     assert spark.range(1).select(decimal_text(F.lit("12\n"), 18, 2).alias("v")).first()["v"] is None
     assert run_read_only_sql(spark, "SELECT 1 AS one -- the first", {}).first()["one"] == 1
+
+
+def test_reconciliation_reads_three_header_columns(spark, sf001):
+    from fiscalflow.plans import invoices
+
+    plan = invoices.header_item_reconciliation(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    scan = next(line for line in plan.splitlines() if "nf_headers" in line and "ReadSchema" in line)
+    assert scan.split("ReadSchema: struct<")[1].count(":") == 3
