@@ -105,12 +105,21 @@ def _link_lists(batches: Iterator[pa.RecordBatch], distance: int, longest: int |
         whole = np.concatenate([np.zeros(0, np.int64), *a]), np.concatenate([np.zeros(0, np.int64), *b])
         return pa.record_batch({"a": pa.array(whole[0]), "b": pa.array(whole[1].astype(np.int64))})
 
+    def passed_on(nodes):
+        return pa.record_batch({"a": pa.array(nodes), "b": pa.array(np.full(len(nodes), -1))})
+
     held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    endless = None  # key of the last list that went on beyond what is compared at once
     for batch in batches:
         if not batch.num_rows:
             continue
         triple, key, node, bits = (batch.column(name).to_numpy() for name in ("mask", "key", "node", "bits"))
         keys = np.stack((triple, key), axis=1)
+        if endless is not None and (more := int(np.all(keys == endless, axis=1).sum())):
+            yield passed_on(node[:more])
+            keys, node, bits = keys[more:], node[more:], bits[more:]
+            if not len(keys):
+                continue
         last = int(np.flatnonzero(np.any(keys != keys[-1], axis=1))[-1]) + 1 if np.any(keys != keys[-1]) else 0
         if held and (last or np.any(held[0][0][0] != keys[0])):
             parts = [*held, (keys[:last], node[:last], bits[:last].view(np.uint64))]
@@ -120,11 +129,9 @@ def _link_lists(batches: Iterator[pa.RecordBatch], distance: int, longest: int |
             yield linked(keys[:last], node[:last], bits[:last].view(np.uint64))
         held.append((keys[last:], node[last:], bits[last:].view(np.uint64)))
         if longest and sum(len(part[0]) for part in held) > 4 * longest:
-            # The list goes on beyond what is compared at once: pass its postings on as they come.
-            nodes = np.concatenate([part[1][1:] if i == 0 else part[1] for i, part in enumerate(held)])
-            yield pa.record_batch({"a": pa.array(nodes), "b": pa.array(np.full(len(nodes), -1))})
-            held = [(held[0][0][:1], held[0][1][:1], held[0][2][:1])]
-            yield pa.record_batch({"a": pa.array(held[0][1]), "b": pa.array(np.full(1, -1))})
+            # Pass the postings of this list on as they come, those in later batches too.
+            yield passed_on(np.concatenate([part[1] for part in held]))
+            endless, held = held[0][0][0], []
     if held:
         yield linked(*(np.concatenate(part) for part in zip(*held, strict=True)))
 

@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -70,6 +71,15 @@ def test_dense_lists_keep_their_links():
     assert simhash._group(bits, 3).tolist() == [0] * 7 + [7]
 
 
+def test_lists_too_long_to_compare_are_passed_on_whole():
+    # One list of four times the limit and a few more, then a short one.
+    keys = np.array([5] * 20 + [6] * 2)
+    table = pa.table({"mask": np.ones(22, np.int64), "key": keys, "node": np.arange(22), "bits": np.arange(22) << 20})
+    for size in (1, 3, 6, 17, 19, 22):
+        found = pa.Table.from_batches(simhash._link_lists(iter(table.to_batches(size)), 3, 4))
+        assert sorted(zip(found["a"].to_pylist(), found["b"].to_pylist())) == [*((node, -1) for node in range(20)), (21, 20)]
+
+
 def test_packing_fills_sequences_without_gaps(docs, rows):
     tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
     packed = packing.pack(packing.pieces(docs, read_tokenizer("word_bpe_49k.json"), 64, with_ids=True), 64).collect()
