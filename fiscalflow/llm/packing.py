@@ -160,13 +160,17 @@ def _best_fit(counts: np.ndarray, capacity: int) -> Iterator[tuple[tuple[int, ..
         for room in range(length, capacity):
             while left and open_[room]:
                 held, number = open_[room].popitem()
-                # Equal sequences take the same number of pieces each, the last one what is left over.
-                each = min(room // length, max(1, left // number))
-                filled = min(number, left // each)
-                if filled < number:
-                    open_[room][held] += number - filled
-                open_[room - each * length][(*held, (length, each))] += filled
-                left -= filled * each
+                # A sequence that takes a piece has the least room for the next one too, so it is filled up first.
+                each = room // length
+                full = min(number, left // each)
+                if full:
+                    open_[room - each * length][(*held, (length, each))] += full
+                    left, number = left - full * each, number - full
+                if left and number:
+                    open_[room - left * length][(*held, (length, left))] += 1
+                    left, number = 0, number - 1
+                if number:
+                    open_[room][held] += number
         each = capacity // length
         if left >= each:
             open_[capacity - each * length][((length, each),)] += left // each

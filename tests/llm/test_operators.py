@@ -104,6 +104,26 @@ def test_plan_places_every_length():
     assert sum(number for _, number in plan) <= 1.02 * sum(length * n for length, n in lengths.items()) / 100 + 1
 
 
+def test_plan_of_few_frequent_lengths_is_best_fit():
+    assert sum(number for _, number in packing.plan({1100: 10, 300: 19})) == 10
+    assert sum(number for _, number in packing.plan({1100: 1_000_000, 300: 1_900_000})) == 1_000_000
+    chosen = random.Random(4)
+    for _ in range(50):
+        lengths = {length: chosen.randint(1, 60) for length in chosen.sample(range(5, 70), 4)}
+        rooms = []
+        for length in sorted(Counter(lengths).elements(), reverse=True):
+            room = min((room for room in rooms if room >= length), default=None)
+            if room is None:
+                room = 100
+            else:
+                rooms.remove(room)
+            rooms.append(room - length)
+        counts = np.zeros(101, np.int64)
+        counts[list(lengths)] = list(lengths.values())
+        planned = list(packing._best_fit(counts, 100))
+        assert sorted(100 - sum(own) for own, number in planned for _ in range(number)) == sorted(rooms)
+
+
 def test_encoding_matches_the_tokenizer_and_decodes(docs, rows, empty):
     text, tokenizer = read_tokenizer("byte_bpe_50k.json"), Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     found = lexicon.decode(lexicon.encode(docs, text, [b" w1", b"w1", b" w12"]), text).collect()
