@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from fiscalflow.llm import examples, fingerprints, language, lexicon, neighbours, packing, personal, revisits, simhash, substrings, toxicity
 from fiscalflow.llm.texts import read_tokenizer, tokenizer_file
 
@@ -171,6 +172,14 @@ def test_languages_and_undetermined_texts(spark):
     assert {row["doc_id"]: row["lang_pred"] for row in language.identify(asked, model).collect()} == {1: "en", 2: "de", 3: "und", 4: "und"}
 
 
+@pytest.mark.parametrize("named", [None, "und"])
+def test_pipeline_keeps_texts_of_unknown_language(spark, named):
+    rows = [(1, "the other thing", named), (2, "não", None), (3, None, None), (4, "12 !", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_language(spark, table, "").collect()
+    assert sorted(map(tuple, kept)) == [(1, "the other thing", named), (2, "não", named)]
+
+
 def test_neighbours_reach_recall(spark):
     vectors = np.random.default_rng(2).normal(size=(600, 16)).tolist()
     vectors[7] = vectors[3]
