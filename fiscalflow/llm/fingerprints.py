@@ -1,10 +1,10 @@
 """Document fingerprints that show whether, how far and where two texts differ.
 
 A fingerprint is a Merkle tree written as text. Its root covers the sections, a
-section covers its paragraphs (lines), and a paragraph lists digests of its first
-word, its second, the next two, the next four and so on, so that short texts have
-branches too. Equal roots mean equal texts. Otherwise only sections that differ
-need a closer look.
+section covers its paragraphs (lines), and a paragraph lists digests of a few words
+each. Which words end such a leaf depends on the words themselves, so an edit
+changes only the leaves around it. Equal roots mean equal texts. Otherwise only
+sections that differ need a closer look.
 """
 
 from __future__ import annotations
@@ -20,15 +20,23 @@ from fiscalflow.llm.texts import map_docs, texts_of
 
 # A section ends at a blank line, or after a paragraph whose digest is 0 modulo this.
 PARAGRAPHS = 8
-LEAF = 8
+# A leaf ends after a word whose hash is 0 modulo WORDS, after LONGEST words, and after the
+# first word of a line, so that short texts have branches too. It is written as eight
+# hexadecimal digits of its digest and one for its number of words less one.
+WORDS = 8
+LONGEST = 16
+LEAF = 9
 
 
 def _paragraph(text: str) -> tuple[bytes, str]:
     """Digest of a line, and its leaves written one after the other."""
-    words, leaves, start, size = text.split(" "), [], 0, 1
-    while start < len(words):
-        leaves.append(xxhash.xxh32_hexdigest(" ".join(words[start : start + size])))
-        start, size = start + size, max(1, start + size)
+    words, leaves, start = text.split(" "), [], 0
+    ends = [end for end, word in enumerate(words, 1) if end == 1 or xxhash.xxh32_intdigest(word) % WORDS == 0]
+    for end in (*ends, len(words)):
+        while start < end:
+            own = words[start : min(end, start + LONGEST)]
+            leaves.append(f"{xxhash.xxh32_hexdigest(' '.join(own))}{len(own) - 1:x}")
+            start += len(own)
     return xxhash.xxh3_128_digest(text), "".join(leaves)
 
 
@@ -63,7 +71,7 @@ def _weigh(sections: list[tuple[str, list[str]]]) -> dict[str, int]:
     for _, paragraphs in sections:
         for leaves in paragraphs:
             for at in range(0, len(leaves), LEAF):
-                weights[leaves[at : at + LEAF]] += 1 << max(0, at // LEAF - 1)
+                weights[leaves[at : at + LEAF]] += int(leaves[at + LEAF - 1], 16) + 1
     return weights
 
 

@@ -153,6 +153,16 @@ def test_fingerprints_show_edits():
     assert fingerprints.likeness(a, a) == 1 > fingerprints.likeness(a, b) > 0.5
 
 
+def test_an_edit_changes_only_the_leaves_around_it():
+    chosen = random.Random(6)
+    words = [f"w{chosen.randrange(5000)}" for _ in range(900)]
+    old, longer = " ".join(words), " ".join(["first", *words])
+    replaced = " ".join(words[:600] + [f"v{k}" for k in range(300)])
+    mark = fingerprints.fingerprint(old)
+    assert fingerprints.likeness(mark, fingerprints.fingerprint(longer)) > 0.95
+    assert 0.6 < fingerprints.likeness(mark, fingerprints.fingerprint(replaced)) < 0.7
+
+
 def test_toxic_sentences_are_found_from_document_labels(spark):
     chosen, plain = random.Random(5), [f"{a}{b}" for a in "bcdfg" for b in ("amo", "ilu", "ero")]
     texts = [[" ".join(chosen.choices(plain, k=6)) for _ in range(4)] for _ in range(200)]
