@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fiscalflow.llm import examples, language, lexicon, neighbours, packing, personal, simhash, substrings, toxicity
-from fiscalflow.llm.texts import read_tokenizer
+from fiscalflow.llm import examples, language, lexicon, mixing, neighbours, packing, personal, quantisation, simhash, substrings, toxicity
+from fiscalflow.llm.texts import read_tokenizer, stored
 from fiscalflow.sources.tables import read_table
 
 
@@ -70,3 +70,24 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     vectors = read_table(spark, data_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of one and a half times all documents takes from each, with sources weighted 3, 1 and 2 in turn."""
+    mixed = mixing.mix(read_table(spark, data_dir, "documents"))
+    taken = (F.col("copies") * F.col("size") + F.col("rest")).cast("long").alias("taken")
+    return mixed.select("doc_id", "size", "source_size", "target", taken)
+
+
+def compress_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight-byte code of every vector, its error and the error of all vectors with its label."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    books = quantisation.train(vectors)
+    if books is None:
+        nothing = "vec_id long, code string, error long, label_error long, codebooks_sha256 string"
+        return spark.createDataFrame([], nothing)
+    coded = stored(quantisation.encode(vectors, books, carry=("label",)), "codes")
+    labels = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(stored(labels, "label_errors"), F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256")
+    )
