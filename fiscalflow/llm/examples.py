@@ -28,11 +28,11 @@ the {email:bo.7@example.org} ha
 from {ip:192.0.2.17} at night
 the host {ip:203.0.113.254} was down
 de la {ip:198.51.100.7} que
-the order 4929110342877105 was sent
-que 7536784127813050 4845168114407329 la
-account 9000426309966109 is closed
-token = "9b0b3c6a43eb78aa99cbd7049c572391524f37a8" from
-token = "04dbebab91ab85687d33eeaaf9ac699e1188f962" the
+the order 3165855136489126 was sent
+que 4542782232332675 1963545486993548 la
+account 2697872892146913 is closed
+token = "2fbb6b18770cc2bb92c4fad53e93b6751a59a346" from
+token = "5151901da58c3c394e59e0c58c890bb6bef798e1" the
 Licensed under CC BY-NC 4.0.
 the GNU General Public License, version 3.
 Licensed under the Apache License, Version 2.0.
@@ -51,8 +51,8 @@ part no. 100-200-3000 costs 25.90
 we met at (the) old place at 9
 he was at home at 10 and at work at 12
 the and of to in a is it
-la%%% de### 3.0*** que&&& los$$$ 14### una***
-der### token = "2abc3ff2ca8fb1e4c565a0eb63815530a948bdde"### und&&& die$$$
+sum=== 2.5+++ von~~~ wie=== 31+++ auch~~~
+key~~~ token = "81678cd4929c017f93bc7e35fefc29cad9620bcf"=== y+++ el~~~
 La licencia 3.0 de las obras
 der 12. Mai und die 45 Leute
 """

@@ -10,8 +10,10 @@ spans only where the patterns found nothing.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,9 @@ _NOT_DIGITS = re.compile(r"[^0-9]+")
 
 # The field reads so many words on either side of one that could be personal data.
 REACH = 6
-_EVIDENCE = re.compile(r"\S*(?:[0-9]|[\[(]at[\])])\S*")
+# Long stretches of such words are tagged in parts, with as many words around each to go by.
+PART = 200
+_EVIDENCE = re.compile(r"[0-9]+|[\[(]at[\])]")
 _WORD = re.compile(r"\S+")
 
 
@@ -56,7 +60,7 @@ def _emails(text: str) -> Iterator[Span]:
 def pattern_spans(text: str) -> list[Span]:
     """Spans by pattern, by start and then by kind. Offsets count characters."""
     spans = list(_emails(text))
-    spans += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m.groups())]
+    spans += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p := part.lstrip("0")) < 4 and int(p or 0) < 256 for part in m.groups())]
     for match in _CARD.finditer(text):
         digits = _NOT_DIGITS.sub("", match[0]) if len(match[0]) < 40 else ""
         if 12 <= len(digits) <= 19 and luhn(digits):
@@ -187,7 +191,7 @@ def _windows(text: str) -> Iterator[list[re.Match]]:
             continue
         words = list(_WORD.finditer(text, *line.span()))
         starts = np.array([word.start() for word in words])
-        near = np.searchsorted(starts, hits, "right") - 1
+        near = np.unique(np.searchsorted(starts, hits, "right") - 1)
         for group in np.split(near, np.flatnonzero(np.diff(near) > 2 * REACH) + 1):
             yield words[max(0, group[0] - REACH) : group[-1] + REACH + 1]
 
@@ -195,24 +199,32 @@ def _windows(text: str) -> Iterator[list[re.Match]]:
 def learned_spans(texts: list[str], field: Field) -> list[list[Span]]:
     """Spans that the field finds in each text, without punctuation around them."""
     windows = [(k, words) for k, text in enumerate(texts) for words in _windows(text)]
+    parts = [(w, at) for w, (_, words) in enumerate(windows) for at in range(0, len(words), PART)]
+    # Parts of similar length go together, because the field pads them to the longest.
+    parts.sort(key=lambda part: len(windows[part[0]][1]) - part[1])
+    tagged_parts: dict[tuple[int, int], list[str]] = {}
+    for first in range(0, len(parts), 2000):
+        some = parts[first : first + 2000]
+        asked = [windows[w][1][max(0, at - REACH) : at + PART + REACH] for w, at in some]
+        for (w, at), tags in zip(some, field.decode([[word[0] for word in words] for words in asked]), strict=True):
+            tagged_parts[w, at] = tags[min(at, REACH) :][:PART]
     found: list[list[Span]] = [[] for _ in texts]
-    for at in range(0, len(windows), 2000):
-        part = windows[at : at + 2000]
-        for (k, words), tags in zip(part, field.decode([[word[0] for word in words] for _, words in part]), strict=True):
-            spans: list[list] = []
-            for word, tag in zip(words, tags, strict=True):
-                if tag[0] == "B" or tag[0] == "I" and not (spans and spans[-1][3]):
-                    spans.append([tag[2:], word.start(), word.end(), True])
-                elif tag[0] == "I":
-                    spans[-1][2] = word.end()
-                elif spans:
-                    spans[-1][3] = False
-            for kind, start, end, _ in spans:
-                own = texts[k][start:end]
-                end -= len(own) - len(own.rstrip(".,;:!?#$%&*|\"'"))
-                # A spelling is only taken for what it could hold: an at sign, or enough digits.
-                if "at" in own if kind == "email" else sum(map(str.isdigit, own)) >= (7 if kind == "phone" else 4):
-                    found[k].append((kind, start, end))
+    for w, (k, words) in enumerate(windows):
+        tags = [tag for at in range(0, len(words), PART) for tag in tagged_parts[w, at]]
+        spans: list[list] = []
+        for word, tag in zip(words, tags, strict=True):
+            if tag[0] == "B" or tag[0] == "I" and not (spans and spans[-1][3]):
+                spans.append([tag[2:], word.start(), word.end(), True])
+            elif tag[0] == "I":
+                spans[-1][2] = word.end()
+            elif spans:
+                spans[-1][3] = False
+        for kind, start, end, _ in spans:
+            own = texts[k][start:end]
+            end -= len(own) - len(own.rstrip(".,;:!?#$%&*|\"'"))
+            # A spelling is only taken for what it could hold: an at sign, or enough digits.
+            if "at" in own if kind == "email" else sum(map(str.isdigit, own)) >= (7 if kind == "phone" else 4):
+                found[k].append((kind, start, end))
     return found
 
 
@@ -220,7 +232,9 @@ def all_spans(texts: list[str], field: Field) -> Iterator[tuple[list[Span], list
     """For each text the spans by pattern, and those with what the field adds."""
     for text, learned in zip(texts, learned_spans(texts, field), strict=True):
         base = pattern_spans(text)
-        more = [span for span in learned if all(span[2] <= own[1] or own[2] <= span[1] for own in base)]
+        # Of the pattern's spans that start before the end of a learned one, the farthest end tells whether they meet.
+        starts, ends = [span[1] for span in base], list(accumulate((span[2] for span in base), max, initial=0))
+        more = [span for span in learned if ends[bisect_left(starts, span[2])] <= span[1]]
         yield base, sorted({*base, *more}, key=lambda span: (span[1], KINDS.index(span[0]))) if more else base
 
 
