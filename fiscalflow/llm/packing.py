@@ -41,9 +41,13 @@ _PUNCTUATION = string.punctuation.replace(">", "").encode()
 
 
 def _core(word: bytes) -> bytes:
-    """A word without the punctuation after its last letter or digit, or the whole word if it ends otherwise."""
+    """A word without the punctuation after its last letter or digit, or the whole word if it ends otherwise.
+
+    A letter whose lower case is two characters may end in a mark that joins the punctuation.
+    """
     core = word.rstrip(_PUNCTUATION)
-    return core if core[-1:].isalnum() or core.decode()[-1:].isalnum() else word
+    last = core.decode()[-1:]
+    return core if last.isalnum() and len(last.lower()) == 1 else word
 
 
 class WordIds:

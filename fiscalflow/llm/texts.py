@@ -134,4 +134,5 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     starts, ends = word_spans(joined)
     stops = np.cumsum([len(text) + 1 for text in raw])
     counts = np.diff(np.searchsorted(starts, stops), prepend=0)
-    return range_hashes(joined, starts, ends), counts
+    # No byte may count as zero: words that differ only in NUL characters at the end would be equal.
+    return range_hashes(joined + np.uint8(1), starts, ends), counts
