@@ -10,7 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fiscalflow.llm.texts import stored
+
 NOT_MODIFIED = 304
+# Answers with the whole page; partial ones (206) and those without a body confirm nothing.
+FULL = (200, 203)
 
 # Headers that describe the message or the connection, not the page: a not-modified answer doesn't update them.
 KEPT_HEADERS = (
@@ -40,42 +44,45 @@ def _agree(old: Column, new: Column) -> Column:
     return F.coalesce(tag(old) == tag(new), old["last-modified"] == new["last-modified"])
 
 
-def resolve_revisits(captures: DataFrame, span: str = "day") -> DataFrame:
+def resolve_revisits(captures: DataFrame) -> DataFrame:
     """Resolve every not-modified capture of ``captures``.
 
     Captures have ``capture_id``, ``url``, ``at`` (timestamp), ``status`` and ``headers``
     (map of text). Returns ``capture_id``, ``url``, ``at``, ``outcome``, ``response_id`` and
-    ``headers``, one row per capture with status 304. Outcomes are ``resolved``,
-    ``validators differ``, ``no validator`` and ``no response``; only resolved ones have a
-    response and merged headers: those of the response, updated by permitted ones of the
-    revisit. Responses at the same time as a revisit are not earlier; of several at one
-    time the largest ``capture_id`` counts. A capture without url or time finds nothing.
-
-    Captures of a page are looked through by ``span`` of time, and the last response of
-    each span is handed on to the next, so that no task gets all captures of one page.
+    ``headers``, one row per capture with status 304, repeated ones included. Outcomes are
+    ``resolved``, ``validators differ``, ``no validator`` and ``no response``; only resolved
+    ones have a response and merged headers: those of the response, updated by permitted ones
+    of the revisit. Responses at the same time as a revisit are not earlier; of several at one
+    time the largest ``capture_id`` counts. A capture without url or time finds nothing, and
+    repeated responses count once.
+
+    Captures are dealt out in ranges of page and time, and the last response of each range is
+    handed on to the next of the same page, so that no task gets all captures of one page.
     """
+    spark = captures.sparkSession
     rows = captures.select(
         "capture_id", "url", "at", "status", F.coalesce(_lowered("headers"), F.create_map().cast("map<string,string>")).alias("headers"),
-        canonical_url(F.col("url")).alias("page"), F.date_trunc(span, "at").alias("span"),
-    )
-    response = F.when(F.col("status").between(200, 299), F.struct("at", "capture_id", "headers"))
-    rows = rows.withColumn("response", response)
-    latest = rows.where("response is not null and page is not null and at is not null").groupBy("page", "span").agg(
-        F.max_by("response", F.struct("at", "capture_id")).alias("last")
-    )
-    # Spans with revisits but no response must receive the response handed on, too.
-    spans = rows.where("page is not null and at is not null").select("page", "span").distinct().join(latest, ["page", "span"], "left")
-    handed = F.last("last", ignorenulls=True).over(Window.partitionBy("page").orderBy("span").rowsBetween(Window.unboundedPreceding, -1))
-    earlier = spans.select("page", "span", handed.alias("handed"))
-    within = Window.partitionBy("page", "span").orderBy(F.unix_micros("at")).rangeBetween(Window.unboundedPreceding, -1)
-    here = F.max(F.when(F.col("status").between(200, 299), F.struct("at", "capture_id"))).over(within)
-    seen = rows.withColumn("here", here).where(F.col("status") == NOT_MODIFIED)
-    own = rows.where("response is not null").select(F.col("capture_id").alias("_id"), F.col("response").alias("_response"))
-    found = (
-        seen.join(earlier, ["page", "span"], "left")
-        .join(own, F.col("here.capture_id") == F.col("_id"), "left")
-        .withColumn("from", F.coalesce("_response", "handed"))
-    )
+        canonical_url(F.col("url")).alias("page"), F.col("status").isin(*FULL).alias("full"),
+    ).where((F.col("status") == NOT_MODIFIED) | F.col("full"))
+    placed = F.col("page").isNotNull() & F.col("at").isNotNull()
+    # Written once: a range partitioning that is computed again may put its borders elsewhere.
+    ranges = rows.where(placed).repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "page", "at")
+    ranged = stored(ranges.withColumn("range", F.spark_partition_id()), "captures")
+    newest = F.max(F.when(F.col("full"), F.struct("at", "capture_id")))
+    # Ranges with revisits but no response must receive the response handed on, too.
+    latest = ranged.groupBy("page", "range").agg(newest.alias("last"))
+    handed = F.last("last", ignorenulls=True).over(Window.partitionBy("page").orderBy("range").rowsBetween(Window.unboundedPreceding, -1))
+    within = Window.partitionBy("page", "range").orderBy(F.unix_micros("at")).rangeBetween(Window.unboundedPreceding, -1)
+    seen = ranged.withColumn("here", newest.over(within)).where(~F.col("full"))
+    seen = seen.join(latest.select("page", "range", handed.alias("handed")), ["page", "range"])
+    # One row per response, however often it is repeated.
+    own = ranged.where("full").groupBy(F.col("capture_id").alias("_id"), F.col("at").alias("_at")).agg(F.max_by("headers", F.to_json("headers")).alias("_headers"))
+    chosen = F.coalesce("here", "handed")
+    found = seen.join(own, (chosen["capture_id"] == F.col("_id")) & (chosen["at"] == F.col("_at")), "left")
+    source = F.when(F.col("_id").isNotNull(), F.struct(F.col("_id").alias("capture_id"), F.col("_headers").alias("headers")))
+    columns = ["capture_id", "url", "at", "headers"]
+    lost = rows.where(~placed & ~F.col("full")).select(*columns)
+    found = found.select(*columns, source.alias("from")).unionByName(lost, allowMissingColumns=True)
     agree = _agree(F.col("from.headers"), F.col("headers"))
     outcome = F.when(F.col("from").isNull(), "no response").when(agree.isNull(), "no validator").when(agree, "resolved").otherwise("validators differ")
     permitted = F.map_filter("headers", lambda name, _: ~name.isin(*KEPT_HEADERS))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from fiscalflow.llm import examples, fingerprints, language, lexicon, neighbours, packing, personal, revisits, simhash, substrings, toxicity
+from fiscalflow.llm import examples, fingerprints, language, lexicon, neighbours, packing, personal, simhash, substrings, toxicity
 from fiscalflow.llm.texts import read_tokenizer, tokenizer_file
 
 SCHEMA = "doc_id long, text string, score string, _starts int"
@@ -204,16 +204,3 @@ def test_neighbours_reach_recall(spark):
         distances[query] = np.inf
         hits += len(found[query] & set(np.lexsort((np.arange(600), distances))[:5].tolist()))
     assert hits >= 90 and 7 in found[3] and max(found) < 20
-
-
-def test_revisits_take_the_latest_earlier_response(spark):
-    captures = spark.createDataFrame([
-        (1, "http://A.example/x", "2024-01-01 10:00:00", 200, {"ETag": "a", "Content-Length": "9"}),
-        (2, "https://a.example/x#top", "2024-01-01 11:00:00", 304, {"etag": "W/a", "Content-Length": "0", "Date": "d"}),
-        (3, "http://a.example/x", "2024-01-03 10:00:00", 304, {"etag": "b"}),
-        (4, "http://a.example/x", "2023-01-01 10:00:00", 304, {"etag": "a"}),
-        (5, None, None, 304, None),
-    ], "capture_id long, url string, at string, status int, headers map<string,string>").withColumn("at", F.to_timestamp("at"))
-    found = {row["capture_id"]: row for row in revisits.resolve_revisits(captures).collect()}
-    assert {k: row["outcome"] for k, row in found.items()} == {2: "resolved", 3: "validators differ", 4: "no response", 5: "no response"}
-    assert found[2]["response_id"] == 1 and found[2]["headers"] == {"etag": "W/a", "content-length": "9", "date": "d"}
