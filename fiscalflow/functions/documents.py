@@ -100,8 +100,9 @@ _INF_NFE = "ide STRUCT<dhEmi: STRING>, emit STRUCT<CNPJ: STRING>, total STRUCT<I
 NFE_XML_SCHEMA = (
     f"NFe STRUCT<infNFe: STRUCT<{_INF_NFE}>>, infNFe STRUCT<{_INF_NFE}>, _corrupt_record STRING"
 )
-# Comments, instructions and a document type may stand around the root element.
-_AROUND_ROOT = r"(?s)<!--.*?-->|<\?.*?\?>|<!DOCTYPE[^\[>]*(?:\[.*?\]\s*)?>"
+# Comments, instructions and a document type may stand around the root element, and
+# character data within it may look like any of them or like elements.
+_AROUND_ROOT = r"(?s)<!\[CDATA\[.*?\]\]>|<!--.*?-->|<\?.*?\?>|<!DOCTYPE[^\[>]*(?:\[.*?\]\s*)?>"
 _ROOT_NAME = r"^\s*<(?:[A-Za-z_][\w.-]*:)?([A-Za-z_][\w.-]*)"
 _CLOSING_NAME = r"</(?:[A-Za-z_][\w.-]*:)?([A-Za-z_][\w.-]*)\s*>\s*\z"
 _EMPTY_ROOT = r"^\s*<[^<>]*/>\s*\z"
@@ -206,7 +207,7 @@ def json_candidate(reply: str | None) -> str | None:
 
 
 def parse_reply(reply: str | None) -> dict:
-    """Parse one reply as a strict JSON object; see :data:`REPLY_SCHEMA`."""
+    """Parse one reply as a strict JSON object with members; see :data:`REPLY_SCHEMA`."""
     empty = {name: None for name in REPLY_SCHEMA.names}
     empty["ok"] = False
     candidate = json_candidate(reply)
@@ -219,7 +220,7 @@ def parse_reply(reply: str | None) -> dict:
             parse_int=_Number,
             parse_constant=_reject_constant,
         )
-        if not isinstance(obj, dict):
+        if not isinstance(obj, dict) or not obj:
             return empty
         out = {"ok": True} | {name: _member_text(obj.get(name)) for name in REPLY_FIELDS}
         # Half of a surrogate pair is no text that a column can hold.

@@ -5,7 +5,8 @@ Order of work, per upload (ordered by ``arrived_at`` then ``upload_id``):
 1. route by MIME type; unsupported kinds are rejected (``tipo_nao_suportado``);
 2. fingerprint the bytes and look the hash up *before* any extraction: a hash
    already registered, already seen by an earlier intake, or carried by an
-   earlier upload of this batch is a duplicate (``duplicado``);
+   earlier upload of this batch is a duplicate (``duplicado``); uploads of an
+   unsupported type do not count, so the same bytes may come again as XML;
 3. only the first upload of each new content is extracted: XML with the
    NF-e reader inside the JVM, images and PDFs with the caller's extractor
    (called once per distinct content, output persisted before use);
@@ -41,6 +42,8 @@ OUTCOME_COLUMNS = [
 ]
 
 REGISTERED = "registrado"
+# Rejections after which the same bytes would only be rejected again.
+SEEN_REASONS = ("xml_invalido", "resposta_invalida")
 
 
 def decide_intake(
@@ -58,7 +61,7 @@ def decide_intake(
     routed = docs_ops.read_documents(uploads).withColumn("imagem_hash", fingerprint(F.col("content")))
     meta = routed.select("upload_id", "arrived_at", "kind", "imagem_hash")
 
-    first = meta.groupBy("imagem_hash").agg(F.min(F.struct("arrived_at", "upload_id"))["upload_id"].alias("_first"))
+    first = meta.filter(F.col("kind") != "rejected").groupBy("imagem_hash").agg(F.min(F.struct("arrived_at", "upload_id"))["upload_id"].alias("_first"))
     known = reg.stored_hashes(registry)
     if seen_hashes is not None:
         known = known.unionByName(seen_hashes.select("imagem_hash")).distinct()

@@ -59,7 +59,11 @@ class IntakeStore:
         if not self.outcomes.exists():
             return None
         log = self.outcomes.read()
-        return log.filter(~F.col("motivo").isin(intake.REGISTERED, "duplicado")).select("imagem_hash").distinct()
+        return log.filter(F.col("motivo").isin(*intake.SEEN_REASONS)).select("imagem_hash").distinct()
+
+    def next_upload_id(self) -> int:
+        """One more than the largest upload id in the log, which outlives any checkpoint."""
+        return 1 + (self.outcomes.read().agg(F.max("upload_id")).first()[0] or 0) if self.outcomes.exists() else 1
 
     def process_batch(self, batch: DataFrame, batch_id: int, extractor: Extractor, extra: tuple[str, ...], stream: str = "") -> None:
         tag = f"batch-{stream}-{batch_id}"
@@ -128,12 +132,8 @@ BINARY_FILE_SCHEMA = T.StructType(
     ]
 )
 
-# Ids of uploads read from raw files: batch id times this, plus the position
-# in the batch (path order), so a replayed batch gets the same ids.
-IDS_PER_BATCH = 1_000_000_000
-
-
-def _shape_files(batch: DataFrame, batch_id: int) -> DataFrame:
+def _shape_files(batch: DataFrame, first_id: int) -> DataFrame:
+    """Raw files as uploads, numbered from ``first_id`` in path order."""
     shaped = batch.select(
         "path",
         F.lit(None).cast("string").alias("mime"),
@@ -143,7 +143,7 @@ def _shape_files(batch: DataFrame, batch_id: int) -> DataFrame:
     )
     ided = with_row_index(shaped, ["path"], "_pos")
     return ided.select(
-        (F.lit(batch_id * IDS_PER_BATCH) + F.col("_pos")).cast("long").alias("upload_id"),
+        (F.lit(first_id) + F.col("_pos")).cast("long").alias("upload_id"),
         "path", "mime", "content", "arrived_at", "reply",
     )
 
@@ -175,7 +175,7 @@ def start_intake_file_stream(
         .load(landing)
     )
     writer = files.writeStream.foreachBatch(
-        lambda batch, batch_id: store.process_batch(_shape_files(batch, batch_id), batch_id, extractor, (), stream_id(spark, checkpoint))
+        lambda batch, batch_id: store.process_batch(_shape_files(batch, store.next_upload_id()), batch_id, extractor, (), stream_id(spark, checkpoint))
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

@@ -49,7 +49,8 @@ def test_intake_walk(spark, sf001, odd, folder):
             expected[d["upload_id"]] = "registrado" if nfe[d["upload_id"]].ok else "xml_invalido"
         else:
             expected[d["upload_id"]] = "registrado" if parse_reply(d["reply"])["ok"] else "resposta_invalida"
-        seen.add(h)
+        if k != "rejected":
+            seen.add(h)
     got = {r.upload_id: r for r in D.intake_documents(spark, data_dir).collect()}
     assert {k: r.motivo for k, r in got.items()} == expected
     ids = sorted(r.id for r in got.values() if r.motivo == "registrado")
