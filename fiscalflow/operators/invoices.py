@@ -88,8 +88,8 @@ EVENT_FIELDS = [
 ]
 
 
-def latest_invoice_events(headers: DataFrame, *fields: str) -> DataFrame:
-    """One row per access key, taken from its most recent event.
+def latest_invoice_events(headers: DataFrame, *fields: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per access key (and per value of the columns ``by``), taken from its most recent event.
 
     Only the ``fields`` asked for are read and shuffled (all by default);
     ``cancelada`` comes with ``evento_mais_recente``.  Exact repeats and
@@ -100,12 +100,12 @@ def latest_invoice_events(headers: DataFrame, *fields: str) -> DataFrame:
     kept = [name for name in EVENT_FIELDS if name in fields or not fields]
     event_ts = export_timestamp(F.col("data_hora_evento"))
     latest = F.max(F.struct(event_ts.alias("data_hora_evento"), *kept))
-    picked = headers.groupBy(KEY).agg(latest.alias("r"), F.count(F.lit(1)).alias("n_linhas"))
+    picked = headers.groupBy(*by, KEY).agg(latest.alias("r"), F.count(F.lit(1)).alias("n_linhas"))
     typed = {"data_emissao": export_timestamp(F.col("r.data_emissao")), "valor_nota_fiscal": money("r.valor_nota_fiscal")}
     columns = [typed.get(name, F.col(f"r.{name}")).alias(name) for name in kept]
     if "evento_mais_recente" in kept:
         columns.append(F.coalesce(F.col("r.evento_mais_recente") == CANCELLED_EVENT, F.lit(False)).alias("cancelada"))
-    return picked.select(KEY, F.col("r.data_hora_evento").alias("data_hora_evento"), *columns, "n_linhas")
+    return picked.select(*by, KEY, F.col("r.data_hora_evento").alias("data_hora_evento"), *columns, "n_linhas")
 
 
 LATEST_COLUMNS = [
