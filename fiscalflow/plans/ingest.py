@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fiscalflow import schemas
 from fiscalflow.operators import invoices as inv
-from fiscalflow.sources.archives import archived_csv_rows, read_archives, rows_by_label
+from fiscalflow.sources.archives import archived_csv_rows, named_cells, read_archives
 from fiscalflow.sources.tables import VersionedTables, stage
 
 HEADER_SUFFIX = "Cabecalho.csv"
@@ -26,23 +26,25 @@ MONTH = "mes_emissao"
 ITEM_SUFFIX = "Itens.csv"
 
 
-def raw_tables(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All-text header and item rows from parsed CSV lines, with the member they came from."""
-    headers = rows_by_label(rows.filter(F.col("member").endswith(HEADER_SUFFIX)), schemas.HEADER_LABELS)
-    items = rows_by_label(rows.filter(F.col("member").endswith(ITEM_SUFFIX)), schemas.ITEM_LABELS)
-    return headers, items
+LABELS = {HEADER_SUFFIX: schemas.HEADER_LABELS, ITEM_SUFFIX: schemas.ITEM_LABELS}
 
 
 def ingest_invoice_archives(spark: SparkSession, archive_dir: str, warehouse: str) -> DataFrame:
-    """Load every ``*.zip`` under ``archive_dir``; publish ``headers`` and ``items`` under ``warehouse``.
+    """Load every ``*.zip`` under ``archive_dir``; see :func:`load_archives`."""
+    return load_archives(read_archives(spark, archive_dir), warehouse)
+
+
+def load_archives(archives: DataFrame, warehouse: str) -> DataFrame:
+    """Publish the tables ``headers`` and ``items`` of all ``archives`` (``path``, ``content``) under ``warehouse``.
 
     Returns the published header table.
     """
-    # Archives are expanded and parsed once; the parsed lines are staged so
-    # that both tables (and any retry) read them without unzipping again.
-    rows = stage(archived_csv_rows(read_archives(spark, archive_dir), ".csv"), f"{warehouse}/_staging/{uuid.uuid4().hex}")
-    headers, items = raw_tables(rows)
-    store = VersionedTables(spark, warehouse)
+    # Archives are unpacked and parsed once; the parsed lines are staged so
+    # that both tables (and any retry) read them without unpacking again.
+    parsed = archived_csv_rows(archives, {suffix: [label for label, _ in labels] for suffix, labels in LABELS.items()})
+    rows = stage(parsed, f"{warehouse}/_staging/{uuid.uuid4().hex}")
+    headers, items = (rows.filter(F.col("member").endswith(suffix)).select(*named_cells(labels)) for suffix, labels in LABELS.items())
+    store = VersionedTables(archives.sparkSession, warehouse)
     store.publish(
         {"headers": with_issue_month(inv.type_headers(headers)), "items": with_issue_month(inv.type_items(items))},
         partition_by={"headers": (MONTH,), "items": (MONTH,)},

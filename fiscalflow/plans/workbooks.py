@@ -10,14 +10,14 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fiscalflow import schemas
 from fiscalflow.functions.text import normalize_label, normalize_labels
 from fiscalflow.functions.values import decimal_text
 from fiscalflow.sources.tables import VersionedTable, stage
-from fiscalflow.sources.workbooks import fit_to_width, read_workbook_files, workbook_rows
+from fiscalflow.sources.workbooks import fit_to_width, workbook_rows
 
 SKIP_FILES = ("VR MENSAL 05.2025.xlsx",)
 TITLE_FILES = ("Base dias uteis.xlsx",)
@@ -25,18 +25,17 @@ SIMPLE_INVOICE_SHEET = "Planilha1"
 
 
 def read_workbooks(
-    spark: SparkSession,
-    folder: str,
+    files: DataFrame,
     skip_files: tuple[str, ...] = SKIP_FILES,
     title_files: tuple[str, ...] = TITLE_FILES,
     sheet: str | None = None,
 ) -> DataFrame:
-    """Numbered data rows of cell text from every workbook in ``folder``.
+    """Numbered data rows of cell text from every workbook of ``files`` (see :func:`read_workbook_files`).
 
     Cells run from the first to the last header column; a row with no
     non-empty cell in that span is dropped.
     """
-    rows = workbook_rows(read_workbook_files(spark, folder), skip_files, title_files, sheet)
+    rows = workbook_rows(files, skip_files, title_files, sheet)
     widths = rows.filter(F.col("linha") == 0).select("arquivo", F.size("celulas").alias("_w"))
     data = rows.filter(F.col("linha") > 0).join(widths, "arquivo")
     fitted = data.withColumn("celulas", fit_to_width(F.col("celulas"), F.col("_w"))).drop("_w")
@@ -44,8 +43,7 @@ def read_workbooks(
 
 
 def workbooks_to_tables(
-    spark: SparkSession,
-    folder: str,
+    files: DataFrame,
     warehouse: str,
     skip_files: tuple[str, ...] = SKIP_FILES,
     title_files: tuple[str, ...] = TITLE_FILES,
@@ -57,7 +55,8 @@ def workbooks_to_tables(
     table is published as a new version under ``warehouse/<table>``.  The
     returned long form is ``(tabela, linha, coluna, valor)``.
     """
-    parsed = workbook_rows(read_workbook_files(spark, folder), skip_files, title_files)
+    spark = files.sparkSession
+    parsed = workbook_rows(files, skip_files, title_files)
     rows = stage(parsed, f"{warehouse}/_staging/{uuid.uuid4().hex}", ("arquivo",))
     # Header rows and widths are metadata: one short row per workbook.  A
     # column with data but a blank label is named by its position.
@@ -88,14 +87,15 @@ def workbooks_to_tables(
     )
 
 
-def load_simple_invoices(spark: SparkSession, folder: str, table_root: str) -> tuple[DataFrame, int]:
-    """Append the simple invoice sheet of every workbook in ``folder`` to the table under ``table_root``.
+def load_simple_invoices(files: DataFrame, table_root: str) -> tuple[DataFrame, int]:
+    """Append the simple invoice sheet of every workbook of ``files`` to the table under ``table_root``.
 
     Each row gets the next id in sheet order after the table's largest id;
     text is kept as is and ``valor`` read as a decimal.  Returns the table
     after the append and the number of rows appended.
     """
-    rows = workbook_rows(read_workbook_files(spark, folder), sheet=SIMPLE_INVOICE_SHEET)
+    spark = files.sparkSession
+    rows = stage(workbook_rows(files, sheet=SIMPLE_INVOICE_SHEET), f"{table_root}/_staging/{uuid.uuid4().hex}")
     header = rows.filter(F.col("linha") == 0).select(F.col("arquivo"), F.col("celulas").alias("_hdr"))
     data = rows.filter(F.col("linha") > 0).join(header, "arquivo")
 
