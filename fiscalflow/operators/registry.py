@@ -11,7 +11,9 @@ the same hash.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fiscalflow import schemas
@@ -426,3 +428,33 @@ def pending_backlog(registry: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("notas"),
         F.sum(decimal_text(F.col("valor_total"), 38, 10)).cast("decimal(38,2)").alias("total"),
     )
+
+
+HISTORY_COLUMNS = ["id", "edit_id", "valido_de", "valido_ate", *(name for name in schemas.REGISTRY_COLUMNS if name != "id")]
+
+
+def registry_history(registry: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Every state of every registry row, from the stored rows and the decided edits (see :func:`decide_edits`).
+
+    A state begins with the edit that made it (``edit_id``, ``valido_de``; both null for
+    a row as stored) and ends with the next accepted update or delete of the row
+    (``valido_ate``; null if there is none).
+    """
+    fields = ["tipo_despesa", "cnpj", "data_emissao", "valor_total", "status", "imagem_hash"]
+    start = typed_registry(registry).select("id", F.lit(None).cast("long").alias("edit_id"), F.lit(None).cast("timestamp_ntz").alias("valido_de"), F.lit("stored").alias("action"), *fields)
+    applied = decisions.filter(F.col("aplicada")).withColumn(
+        "status", F.when(F.col("action") == "add", F.lit(schemas.STATUS_PROCESSED)).otherwise(F.col("status"))
+    )
+    edits = applied.select("id", "edit_id", F.col("edited_at").cast("timestamp_ntz").alias("valido_de"), "action", *fields)
+    of_row = Window.partitionBy("id").orderBy("valido_de", "edit_id")
+    # Updates keep the hash that the row began with.
+    kept = F.first("imagem_hash").over(of_row.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    states = start.unionByName(edits).withColumn("valido_ate", F.lead("valido_de").over(of_row)).withColumn("imagem_hash", kept)
+    return states.filter(F.col("action") != "delete").select(*HISTORY_COLUMNS)
+
+
+def registry_as_of(history: DataFrame, moment: datetime) -> DataFrame:
+    """The registry as it was at ``moment``, edits made at that very moment included."""
+    at = F.lit(moment).cast("timestamp_ntz")
+    begun = F.col("valido_de").isNull() | (F.col("valido_de") <= at)
+    return history.filter(begun & (F.col("valido_ate").isNull() | (F.col("valido_ate") > at))).select(*schemas.REGISTRY_COLUMNS)

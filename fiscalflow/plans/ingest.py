@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fiscalflow import schemas
 from fiscalflow.operators import invoices as inv
 from fiscalflow.sources.archives import archived_csv_rows, named_cells, read_archives
-from fiscalflow.sources.tables import VersionedTables, stage
+from fiscalflow.sources.tables import VersionedTable, VersionedTables, stage
 
 HEADER_SUFFIX = "Cabecalho.csv"
 MONTH = "mes_emissao"
@@ -58,3 +58,24 @@ def with_issue_month(typed: DataFrame) -> DataFrame:
     Month filters on stored tables then prune whole folders at planning time.
     """
     return typed.withColumn(MONTH, F.date_format("data_emissao", "yyyy-MM"))
+
+
+AMOUNTS = ("valor_nota_fiscal", "valor_total")
+
+
+def compact_invoice_tables(spark: SparkSession, stores: dict[str, VersionedTable]) -> DataFrame:
+    """Compact stored header and item tables, and tell by name how many files a read opened before and opens now.
+
+    ``linhas`` and ``soma``, the sum of the amounts, are read after the compaction.
+    """
+    report = None
+    for name, store in stores.items():
+        before = store.pieces()
+        store.compact()
+        rows = store.read()
+        amount = next(column for column in AMOUNTS if column in rows.columns)
+        row = rows.agg(F.count(F.lit(1)).alias("linhas"), inv.exact_sum(F.col(amount)).alias("soma")).select(
+            F.lit(name).alias("tabela"), "linhas", "soma", F.lit(before).cast("long").alias("pecas_antes"), F.lit(store.pieces()).cast("long").alias("pecas_depois")
+        )
+        report = row if report is None else report.union(row)
+    return report

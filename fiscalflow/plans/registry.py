@@ -9,6 +9,9 @@ rejected changes next to it; the stored input is never modified.
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -224,6 +227,23 @@ def apply_registry_edits(spark: SparkSession, data_dir: str, out_dir: str | None
     return _publish(spark, out, reg.registry_after_edits(stored, decisions), reg.rejected_edits(decisions))
 
 
+def registry_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every state that each registry row has had, stored under ``<out_dir>/history``.
+
+    :func:`registry_as_of` reads the registry at any moment from there.
+    """
+    out, stored = out_dir or run_dir(spark, "history"), registry(spark, data_dir)
+    decisions = stage(reg.decide_edits(stored, edits(spark, data_dir)), f"{out}/decisions/{uuid.uuid4().hex}")
+    history = VersionedTable(spark, f"{out}/history")
+    history.replace(reg.registry_history(stored, decisions))
+    return history.read()
+
+
+def registry_as_of(spark: SparkSession, out_dir: str, moment: datetime) -> DataFrame:
+    """The registry as it was at ``moment``, from the history stored under ``out_dir``."""
+    return reg.registry_as_of(VersionedTable(spark, f"{out_dir}/history").read(), moment)
+
+
 # ----------------------------------------------------------------- reference SQL
 # DuckDB SQL over the same tables, stating each job's result with its default
 # parameters; the tests compare the jobs with it.

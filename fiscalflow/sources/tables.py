@@ -8,11 +8,13 @@ it.  A failed write therefore leaves the previous version in force, and
 replacing a table with a result computed from itself is safe, because the
 old files are never touched (``mode("overwrite")`` would delete them first).
 Appends add a new version holding only the new rows; a version may name its
-base version, so a read is the union of a chain.  One writer is assumed.
+base version, so a read is the union of a chain.  Streams, which append over and
+over, fold a long chain into one version.  One writer is assumed.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import uuid
@@ -26,6 +28,8 @@ from fiscalflow.sources import fs
 
 _VERSION = re.compile(r"^v(\d{8})-[0-9a-f]+$")
 _MANIFESTS = "_manifests"
+# Versions that a read may have to put together before they are folded into one.
+LONGEST_CHAIN = 16
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,17 +56,17 @@ def _stored_schema(df: DataFrame, partition_by: tuple[str, ...]) -> T.StructType
     return T.StructType(fields)
 
 
-def _committed_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    out = []
-    for name in fs.list_names(spark, root):
-        m = _VERSION.match(name)
-        if m and fs.exists(spark, f"{root}/{name}/_SUCCESS"):
-            out.append((int(m.group(1)), name))
-    return sorted(out)
+def _version_names(spark: SparkSession, root: str) -> list[str]:
+    """Names of all version folders, committed or not, the newest first."""
+    return sorted(filter(_VERSION.match, fs.list_names(spark, root)), reverse=True)
 
 
-def _all_versions(spark: SparkSession, root: str) -> list[int]:
-    return [int(m.group(1)) for m in map(_VERSION.match, fs.list_names(spark, root)) if m]
+def _next_number(spark: SparkSession, root: str) -> int:
+    return max((int(_VERSION.match(name)[1]) for name in _version_names(spark, root)), default=0) + 1
+
+
+def _tag_token(tag: str | None) -> str:
+    return hashlib.sha256(tag.encode()).hexdigest()[:16] if tag is not None else ""
 
 
 class VersionedTable:
@@ -72,9 +76,11 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def _committed(self, name: str) -> bool:
+        return fs.exists(self.spark, f"{self.root}/{name}/_SUCCESS")
+
     def current_version(self) -> str | None:
-        versions = _committed_versions(self.spark, self.root)
-        return versions[-1][1] if versions else None
+        return next(filter(self._committed, _version_names(self.spark, self.root)), None)
 
     def exists(self) -> bool:
         return self.current_version() is not None
@@ -103,19 +109,32 @@ class VersionedTable:
         parts = [self.read_version(v) for v in reversed(self._chain(version))]
         return reduce(lambda a, b: a.unionByName(b), parts)
 
-    def compact(self, partition_by: tuple[str, ...] = ()) -> str:
-        """Fold an append chain into one version holding the same rows."""
-        return self.replace(self.read(), partition_by=partition_by)
+    def pieces(self) -> int:
+        """Number of data files that a read opens."""
+        return len(self.read().inputFiles())
+
+    def compact(self) -> str:
+        """Fold an append chain into one version that holds the same rows in files of the advised size.
 
-    def _next_name(self) -> str:
-        numbers = _all_versions(self.spark, self.root)
-        return f"v{(max(numbers) + 1 if numbers else 1):08d}-{uuid.uuid4().hex[:8]}"
+        Readers keep the chain they have begun to read, and find the new version once it is complete.
+        """
+        columns = tuple(self._manifest(self.current_version()).get("partition_by", ()))
+        return self.replace(self.read().hint("rebalance", *columns), partition_by=columns)
+
+    def compact_when_long(self) -> None:
+        """Compact if a read puts together more than ``LONGEST_CHAIN`` versions."""
+        version = self.current_version()
+        if version and len(self._chain(version)) > LONGEST_CHAIN:
+            self.compact()
 
     def _write(self, df: DataFrame, base: str | None, tag: str | None = None, partition_by: tuple[str, ...] = ()) -> str:
-        name = self._next_name()
+        # The name ends in a token of the tag, which finds a tagged version by listing the folder.
+        name = f"v{_next_number(self.spark, self.root):08d}-{uuid.uuid4().hex[:8]}{_tag_token(tag)}"
         # The manifest (naming the base of an appended version) is written
         # before the data, and read only once the data has committed.
-        manifest = json.dumps({"base": base, "tag": tag, "schema": _stored_schema(df, partition_by).json()})
+        manifest = json.dumps(
+            {"base": base, "tag": tag, "schema": _stored_schema(df, partition_by).json(), "partition_by": partition_by}
+        )
         fs.write_text(self.spark, f"{self.root}/{_MANIFESTS}/{name}.json", manifest)
         writer = df.write.mode("errorifexists")
         if partition_by:
@@ -133,12 +152,9 @@ class VersionedTable:
 
     def find_tag(self, tag: str) -> str | None:
         """The committed version written with ``tag`` (e.g. a micro-batch id), if any."""
-        for _, name in _committed_versions(self.spark, self.root):
-            text = fs.read_text(self.spark, f"{self.root}/{_MANIFESTS}/{name}.json")
-            if text and json.loads(text).get("tag") == tag:
-                return name
-        return None
-
+        token = _tag_token(tag)
+        found = (name for name in _version_names(self.spark, self.root) if name.endswith(token))
+        return next((name for name in found if self._committed(name) and self._manifest(name).get("tag") == tag), None)
 
     def append_counted(self, df: DataFrame) -> int:
         """Append ``df`` without de-duplicating; returns the number of rows appended.
@@ -168,12 +184,8 @@ class VersionedTables:
         self.root = root.rstrip("/")
 
     def current_version(self) -> str | None:
-        found = []
-        for name in fs.list_names(self.spark, self.root):
-            m = _VERSION.match(name)
-            if m and fs.exists(self.spark, f"{self.root}/{name}/_COMMITTED"):
-                found.append((int(m.group(1)), name))
-        return sorted(found)[-1][1] if found else None
+        names = _version_names(self.spark, self.root)
+        return next((name for name in names if fs.exists(self.spark, f"{self.root}/{name}/_COMMITTED")), None)
 
     def read(self, table: str) -> DataFrame:
         version = self.current_version()
@@ -185,8 +197,7 @@ class VersionedTables:
         return reader.parquet(f"{self.root}/{version}/{table}")
 
     def publish(self, tables: dict[str, DataFrame], partition_by: dict[str, tuple[str, ...]] | None = None) -> str:
-        numbers = _all_versions(self.spark, self.root)
-        name = f"v{(max(numbers) + 1 if numbers else 1):08d}-{uuid.uuid4().hex[:8]}"
+        name = f"v{_next_number(self.spark, self.root):08d}-{uuid.uuid4().hex[:8]}"
         stored = {}
         for table, df in tables.items():
             writer = df.write.mode("errorifexists")

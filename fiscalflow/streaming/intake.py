@@ -79,6 +79,8 @@ class IntakeStore:
         if self.registry.find_tag(tag) is None:
             written = self.outcomes.read_version(version)
             self.registry.append(intake.registered_rows(written), tag=tag)
+        for table in (self.outcomes, self.registry):
+            table.compact_when_long()
 
 
 def start_intake_stream(

@@ -44,6 +44,8 @@ def _append_batch(store: VersionedTable, files: VersionedTable, typed, checkpoin
             store.append(with_issue_month(typed(batch, (FILE,))), tag=tag, partition_by=(MONTH,))
         if files.find_tag(tag) is None:
             files.append(store.read_version(store.find_tag(tag)).select(FILE).distinct(), tag=tag)
+        for table in (store, files):
+            table.compact_when_long()
 
     return run
 

@@ -50,6 +50,8 @@ class MissingItems:
         # The newest lot may still be landing.
         for place in range(len(lots) - 1 - self.wait):
             self._report(lots, place)
+        for table in (self.arrived, self.reports):
+            table.compact_when_long()
 
     def close(self) -> None:
         """Report the lots whose wait was still running; no further lot is expected."""
