@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from fiscalflow.functions.text import fold, is_blank, whole_word_pattern
 from fiscalflow.functions.values import br_date, day_month_in_year, decimal_text, int_text, iso_date
-from fiscalflow.operators.common import broadcast_if_small
 
 CUTOFF = dt.date(2025, 5, 15)
 
@@ -79,14 +78,14 @@ def distinct_employees(employees: DataFrame) -> DataFrame:
 
 def _rate_lookup(rates: DataFrame) -> DataFrame:
     table = rates.groupBy("estado").agg(F.max(decimal_text(F.trim("valor"), 18, 2)).alias("valor_diario_sindicato"))
-    return broadcast_if_small(table)
+    return table
 
 
 def _days_lookup(workdays: DataFrame) -> DataFrame:
     table = workdays.groupBy(union_key(F.col("sindicato")).alias("_union")).agg(
         F.max(int_text(F.trim("dias_uteis"))).alias("dias_uteis_base")
     )
-    return broadcast_if_small(table)
+    return table
 
 
 def with_union_terms(emps: DataFrame, workdays: DataFrame, rates: DataFrame) -> DataFrame:
@@ -161,14 +160,16 @@ def extract_return_dates(leaves: DataFrame, year: int = CUTOFF.year) -> DataFram
     return leaves.select("matricula", "unnamed_3", return_date(F.col("unnamed_3"), year).alias("data_retorno"))
 
 
+def still_away(cutoff: dt.date) -> Column:
+    """Whether any of an employee's leaves has no readable return before the cutoff."""
+    return F.max(F.coalesce(return_date(F.col("unnamed_3"), cutoff.year) >= _date_lit(cutoff), F.lit(True)))
+
+
 def leave_days(leaves: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
     """Per employee with leave rows: latest return, whether still away, days back before the cutoff."""
     ret = return_date(F.col("unnamed_3"), cutoff.year)
     cut = _date_lit(cutoff)
-    per_emp = leaves.groupBy("matricula").agg(
-        F.max(ret).alias("data_retorno"),
-        F.max(F.coalesce(ret >= cut, F.lit(True))).alias("ainda_afastado"),
-    )
+    per_emp = leaves.groupBy("matricula").agg(F.max(ret).alias("data_retorno"), still_away(cutoff).alias("ainda_afastado"))
     return per_emp.select(
         "matricula",
         "data_retorno",
@@ -191,13 +192,17 @@ def termination_date(c: Column) -> Column:
 
 def terminated_flags(terminations: DataFrame, cutoff: dt.date = CUTOFF, direction: str = FROM_CUTOFF) -> DataFrame:
     """Whether each employee has a termination with notice OK on the excluding side of the cutoff."""
+    return terminations.groupBy("matricula").agg(terminated(cutoff, direction).alias("_desligado"))
+
+
+def terminated(cutoff: dt.date, direction: str) -> Column:
+    """Whether any of an employee's terminations excludes them."""
     if direction not in (FROM_CUTOFF, BEFORE_CUTOFF):
         raise ValueError(f"direction must be {FROM_CUTOFF!r} or {BEFORE_CUTOFF!r}, not {direction!r}")
     d = termination_date(F.col("data_demissao"))
     excluding = d >= _date_lit(cutoff) if direction == FROM_CUTOFF else d < _date_lit(cutoff)
     notice_ok = F.upper(F.trim("comunicado_de_desligamento")) == "OK"
-    hit = F.coalesce(excluding & notice_ok, F.lit(False))
-    return terminations.groupBy("matricula").agg(F.max(hit).alias("_desligado"))
+    return F.max(F.coalesce(excluding & notice_ok, F.lit(False)))
 
 
 def excluded_title(title: Column) -> Column:
@@ -247,6 +252,17 @@ def exclude_terminated(employees: DataFrame, terminations: DataFrame, cutoff: dt
     return distinct_employees(employees).join(gone, "matricula", "left_anti")
 
 
+def exclusion_reason(away: Column, abroad: Column, gone: Column) -> Column:
+    """The first exclusion rule that applies to an employee, or null; flags may be null for no."""
+    return (
+        F.when(is_blank(F.col("sindicato")), F.lit(REASON_NO_UNION))
+        .when(excluded_title(F.col("titulo_do_cargo")), F.lit(REASON_TITLE))
+        .when(F.coalesce(away, F.lit(False)), F.lit(REASON_ON_LEAVE))
+        .when(F.coalesce(abroad, F.lit(False)), F.lit(REASON_ABROAD))
+        .when(F.coalesce(gone, F.lit(False)), F.lit(REASON_TERMINATED))
+    )
+
+
 def employee_status(
     employees: DataFrame,
     leaves: DataFrame,
@@ -265,13 +281,7 @@ def employee_status(
         .join(outside, "matricula", "left")
         .join(term, "matricula", "left")
     )
-    motivo = (
-        F.when(is_blank(F.col("sindicato")), F.lit(REASON_NO_UNION))
-        .when(excluded_title(F.col("titulo_do_cargo")), F.lit(REASON_TITLE))
-        .when(F.coalesce(F.col("ainda_afastado"), F.lit(False)), F.lit(REASON_ON_LEAVE))
-        .when(F.coalesce(F.col("_exterior"), F.lit(False)), F.lit(REASON_ABROAD))
-        .when(F.coalesce(F.col("_desligado"), F.lit(False)), F.lit(REASON_TERMINATED))
-    )
+    motivo = exclusion_reason(F.col("ainda_afastado"), F.col("_exterior"), F.col("_desligado"))
     return joined.withColumn("motivo", motivo).drop("_exterior", "_desligado")
 
 
@@ -302,17 +312,23 @@ def roster_changes(
     for those excluded at ``end`` only; ``sentido`` is the direction of the
     termination rule.
     """
-    excluded = None
-    for direction in directions:
-        for cutoff, change in ((start, "entra"), (end, "sai")):
-            part = roster_exclusions(employees, leaves, terminations, abroad, cutoff, direction).select(
-                F.lit(direction).alias("sentido"), "matricula", F.lit(change).alias("mudanca"), "motivo"
-            )
-            excluded = part if excluded is None else excluded.unionByName(part)
-    per_employee = excluded.groupBy("sentido", "matricula").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("mudanca").alias("mudanca"), F.min("motivo").alias("motivo")
-    )
-    return per_employee.filter(F.col("_n") == 1).drop("_n")
+    # One pass: every table has a flag for each cutoff, and terminations one for each direction, too.
+    cutoffs = {"entra": start, "sai": end}
+    away = leaves.groupBy("matricula").agg(*(still_away(cutoff).alias(f"_away_{change}") for change, cutoff in cutoffs.items()))
+    outside = abroad.select("matricula").distinct().withColumn("_abroad", F.lit(True))
+    gone = terminations.groupBy("matricula").agg(*(
+        terminated(cutoff, direction).alias(f"_gone_{change}_{k}") for k, direction in enumerate(directions) for change, cutoff in cutoffs.items()
+    ))
+    joined = distinct_employees(employees).join(away, "matricula", "left").join(outside, "matricula", "left").join(gone, "matricula", "left")
+    reasons = F.array(*(
+        F.struct(F.lit(direction).alias("sentido"), *(
+            exclusion_reason(F.col(f"_away_{change}"), F.col("_abroad"), F.col(f"_gone_{change}_{k}")).alias(change) for change in cutoffs
+        )) for k, direction in enumerate(directions)
+    ))
+    excluded = joined.select("matricula", F.explode(reasons).alias("r")).select("matricula", "r.*")
+    once = F.col("entra").isNull() != F.col("sai").isNull()
+    change = F.when(F.col("sai").isNull(), "entra").otherwise("sai")
+    return excluded.filter(once).select("sentido", "matricula", change.alias("mudanca"), F.coalesce("entra", "sai").alias("motivo"))
 
 
 def meal_voucher_roster(

@@ -18,6 +18,8 @@ Plan notes for large inputs:
 
 from __future__ import annotations
 
+from math import ceil, log2
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -299,22 +301,18 @@ def supplier_concentration(headers: DataFrame) -> DataFrame:
     """Per recipient over current invoices: purchases, number of issuers, and
     the largest issuer with its share of the recipient's purchases.
 
-    Values are summed per (recipient, issuer) first; the ranking window then
-    runs over one recipient's issuers only.
+    Values are summed per (recipient, issuer) first; both steps combine before
+    they shuffle, so a recipient with very many issuers is no group of its own.
     """
     cur = current_invoices(headers, "cnpj_destinatario", "cpf_cnpj_emitente", "valor_nota_fiscal").filter(F.col("cnpj_destinatario").isNotNull())
     pairs = cur.groupBy("cnpj_destinatario", "cpf_cnpj_emitente").agg(
         exact_sum(F.col("valor_nota_fiscal")).alias("valor"), F.count(F.lit(1)).alias("notas")
     )
-    w = Window.partitionBy("cnpj_destinatario").orderBy(F.col("valor").desc_nulls_last(), "cpf_cnpj_emitente")
-    ranked_pairs = pairs.withColumn("_rank", F.row_number().over(w))
-    per_recipient = ranked_pairs.groupBy("cnpj_destinatario").agg(
-        exact_sum(F.col("valor")).alias("compras"),
-        F.sum("notas").alias("notas"),
-        F.count(F.lit(1)).alias("emitentes"),
-        F.max(F.when(F.col("_rank") == 1, F.col("cpf_cnpj_emitente"))).alias("maior_emitente"),
-        F.max(F.when(F.col("_rank") == 1, F.col("valor"))).alias("_top"),
-    )
+    # The largest value, and of equal ones the smallest issuer; issuers without any value come last.
+    first = F.min(F.struct(F.col("valor").isNull().alias("none"), (-F.col("valor")).alias("less"), "cpf_cnpj_emitente"))
+    per_recipient = pairs.groupBy("cnpj_destinatario").agg(
+        exact_sum(F.col("valor")).alias("compras"), F.sum("notas").alias("notas"), F.count(F.lit(1)).alias("emitentes"), first.alias("_first")
+    ).withColumns({"maior_emitente": F.col("_first.cpf_cnpj_emitente"), "_top": -F.col("_first.less")})
     share = F.when(F.col("compras") != 0, (F.col("_top") / F.col("compras")).cast("double"))
     return per_recipient.select(
         "cnpj_destinatario", "compras", "notas", "emitentes", "maior_emitente", share.alias("participacao_maior")
@@ -459,28 +457,17 @@ def item_price_outliers(items: DataFrame, accuracy: int = 10_000, fence: float =
     )
 
 
-# States with up to so many issuers by estimate get an exact count.
-EXACT_ISSUERS = 100
-
-
 def distinct_issuers_approx(items: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct issuers per state, with exact row counts.
+    """Estimate of distinct issuers per state, with exact row counts, in one pass over the items.
 
-    Each task keeps fixed-size registers per state, so the estimate scales
-    to any input; it ignores row order and repeats.  States with few issuers
-    are counted exactly.
+    Each task keeps a sketch of bounded size per state, so the estimate scales to any
+    input; it ignores row order and repeats.  A sketch lists its values as long as they
+    are few, so small states are counted exactly.  ``rsd`` is the relative error of large ones.
     """
-    estimated = items.groupBy("uf_emitente").agg(
-        F.approx_count_distinct("cpf_cnpj_emitente", rsd).cast("long").alias("_estimate"),
-        F.count(F.lit(1)).alias("linhas"),
-    )
-    few = estimated.filter(F.col("_estimate") <= EXACT_ISSUERS).select(F.col("uf_emitente").alias("_uf"))
-    exact = (
-        items.join(few, F.col("uf_emitente").eqNullSafe(F.col("_uf")), "left_semi")
-        .groupBy(F.col("uf_emitente").alias("_uf")).agg(F.count_distinct("cpf_cnpj_emitente").alias("_exact"))
-    )
-    return estimated.join(exact, F.col("uf_emitente").eqNullSafe(F.col("_uf")), "left").select(
-        "uf_emitente", F.coalesce("_exact", "_estimate").alias("emitentes"), "linhas"
+    registers = ceil(2 * log2(1.04 / rsd))  # as a power of two
+    sketch = F.hll_sketch_agg("cpf_cnpj_emitente", F.lit(min(max(registers, 4), 21)))
+    return items.groupBy("uf_emitente").agg(
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("long").alias("emitentes"), F.count(F.lit(1)).alias("linhas")
     )
 
 

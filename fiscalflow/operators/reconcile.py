@@ -65,7 +65,7 @@ def match_registry_invoices(registry: DataFrame, headers: DataFrame) -> DataFram
     )
     usable = F.col("_issuer").isNotNull() & F.col("_day").isNotNull()
     candidates = (
-        latest_invoice_events(headers)
+        latest_invoice_events(headers, "evento_mais_recente", "cpf_cnpj_emitente", "data_emissao", "valor_nota_fiscal")
         .select(
             _digits(F.col("cpf_cnpj_emitente")).alias("_issuer"),
             F.col("data_emissao").cast("date").alias("_day"),

@@ -56,3 +56,22 @@ def test_key_filter_reaches_parquet(spark, sf001):
     assert df.collect()[0].Quantidade_Itens >= 0
     missing = ops.count_invoice_items(invoices.headers(spark, sf001), invoices.items(spark, sf001), "0" * 44).collect()
     assert [(r.chave_acesso, r.Quantidade_Itens) for r in missing] == [("0" * 44, 0)]
+
+
+def scans(df, table: str) -> int:
+    return sum("FileScan parquet" in line and f"{table}.parquet" in line for line in plan_of(df).splitlines())
+
+
+def test_one_scan_is_enough(spark, sf001):
+    assert scans(invoices.distinct_issuers_approx(spark, sf001), "nf_items") == 1
+    changes = benefits.roster_changes(spark, sf001)
+    assert {scans(changes, table) for table in ("hr_employees", "hr_leaves", "hr_terminations", "hr_abroad")} == {1}
+
+
+def test_no_window_over_the_issuers_of_a_recipient(spark, sf001):
+    assert "Window" not in plan_of(invoices.supplier_concentration(spark, sf001))
+
+
+def test_matching_reads_the_event_fields_it_needs(spark, sf001):
+    scan = next(line for line in plan_of(registry.match_registry_invoices(spark, sf001)).splitlines() if "nf_headers" in line and "ReadSchema" in line)
+    assert "cnpj_destinatario" not in scan.split("ReadSchema")[1] and "municipio_emitente" not in scan.split("ReadSchema")[1]
