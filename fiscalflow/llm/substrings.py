@@ -1,13 +1,12 @@
 """Removal of word sequences that an earlier document already has.
 
-Every word starts a suffix of the corpus. A suffix tree over all of them would
-show each repeat as an inner node, but would fit no machine, so the suffixes are
-split by how they begin: by their first word where few suffixes share it, by two
-words where many do, and by the whole path down to the least depth of a repeat
-where even those are too many. Each group holds one subtree, small enough for a
-task. Edges are compared by hash, which lets a suffix travel as eight bytes.
-The inner nodes at ``depth`` words and below are the repeats; runs of them that
-adjoin in a document form its maximal repeats.
+Every word starts a suffix of the corpus. Suffixes are split by how they begin: by
+their first word where few suffixes share it, by two words where many do, and by all
+``depth`` words where even those are too many, so that each group fits a task. Within a
+group no tree is laid out: that would need the words of every suffix, many times the
+corpus. A suffix travels as one 64-bit hash of its first ``depth`` words instead, and
+equal hashes stand for the node of a tree at that depth. Runs of repeats that adjoin in
+a document are removed as one passage, of any length from ``depth`` words on.
 """
 
 from __future__ import annotations
@@ -28,7 +27,7 @@ DEPTH = 13
 # Suffixes that a task holds at once, and the number of prefix classes that are counted.
 GROUP_SUFFIXES = 1_500_000
 ONE_WORD, TWO_WORDS = 1 << 12, 1 << 16
-# Groups below zero carry repeats that were found before any group was formed.
+# Groups below zero carry repeats that were found before any group was formed; a large corpus has more of them.
 SETTLED_GROUPS = 1009
 
 
@@ -118,7 +117,7 @@ def repeats(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
             group = one_word[one[starts]]
             group = np.where(group < 0, two_words[two[starts]], group)
             group = np.where(group < 0, first + (nodes % np.uint64(rest)).astype(np.int64), group)
-            group[settled] = -1 - doc[0] % SETTLED_GROUPS
+            group[settled] = -1 - doc[0] % max(SETTLED_GROUPS, blocks)
             order = np.argsort(group, kind="stable")
             bounds = np.flatnonzero(np.diff(group[order], prepend=group.min() - 1))
             rows = [order[a:b] for a, b in zip(bounds, [*bounds[1:], len(order)], strict=True)]
