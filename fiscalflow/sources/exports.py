@@ -77,7 +77,8 @@ def export_indexed_csv(df: DataFrame, order: list[str], out_dir: str, prefix: st
     name = timestamped_name(prefix)
     path = f"{out_dir.rstrip('/')}/{name}"
     lines = indexed_csv_lines(df, order, sep)
-    lines.orderBy("linha").select("texto").coalesce(1).write.mode("errorifexists").option(
+    # Sorted by the one task that writes: merging sorted partitions could put them in another order.
+    lines.repartition(1).sortWithinPartitions("linha").select("texto").write.mode("errorifexists").option(
         "lineSep", "\n"
     ).text(path)
     spark = df.sparkSession

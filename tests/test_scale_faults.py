@@ -28,6 +28,9 @@ def test_positions_are_unique_beyond_the_range_sample(spark):
     ("<?xml version='1.0'?><?style a?><NFe><infNFe/></NFe>", True),
     ("<!DOCTYPE NFe><NFe><infNFe/></NFe>", True),
     ("<NFe/>", True),
+    ("<NFe><infNFe><![CDATA[<NFe>]]></infNFe></NFe>", True),
+    ("<NFe><infNFe><![CDATA[<!--]]></infNFe></NFe><!-- end -->", True),
+    ("<NFe><infNFe><![CDATA[</NFe>]]></infNFe>", False),
     ("<NFe><infNFe/></NFe><NFe><infNFe/></NFe>", False),
     ("<NFe><infNFe></NFe>", False),
 ])
@@ -37,6 +40,7 @@ def test_xml_around_and_beside_the_root(spark, text, ok):
 
 
 def test_odd_replies_fail_alone():
+    assert parse_reply("{}")["ok"] is False
     assert parse_reply('{"cnpj": "\\ud83d"}')["ok"] is False
     assert parse_reply('{"valor":' + "[" * 100_000 + "]" * 100_000 + "}")["ok"] is False
     assert parse_reply('{"valor":[1.50,{"a":2}]}')["valor"] == '[1.50,{"a":2}]'
