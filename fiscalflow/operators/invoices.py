@@ -43,36 +43,31 @@ def exact_sum(c: Column) -> Column:
 # ----------------------------------------------------------------- typing
 
 
+def header_value(name: str, c: Column) -> Column:
+    """The exported text ``c`` of header column ``name`` as the typed table holds it; null if unreadable."""
+    if name in schemas.TIMESTAMP_COLUMNS:
+        return export_timestamp(c)
+    return decimal_text(c, 18, 2) if name == "valor_nota_fiscal" else c
+
+
+def item_value(name: str, c: Column) -> Column:
+    """The exported text ``c`` of item column ``name`` as the typed table holds it; null if unreadable."""
+    if name == "data_emissao":
+        return export_timestamp(c)
+    if name == "numero_produto":
+        return int_text(c)
+    digits = {"quantidade": (18, 4), "valor_unitario": (28, 10), "valor_total": (18, 2)}
+    return decimal_text(c, *digits[name]) if name in digits else c
+
+
 def type_headers(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw header rows -> the 21-column typed header table (one row per input row), plus ``keep``."""
-    cols = []
-    for name in schemas.HEADER_COLUMNS:
-        c = F.col(name)
-        if name in schemas.TIMESTAMP_COLUMNS:
-            c = export_timestamp(c)
-        elif name == "valor_nota_fiscal":
-            c = decimal_text(c, 18, 2)
-        cols.append(c.alias(name))
-    return raw.select(*cols, *keep)
+    return raw.select(*(header_value(name, F.col(name)).alias(name) for name in schemas.HEADER_COLUMNS), *keep)
 
 
 def type_items(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw item rows -> the 27-column typed item table (one row per input row), plus ``keep``."""
-    cols = []
-    for name in schemas.ITEM_COLUMNS:
-        c = F.col(name)
-        if name == "data_emissao":
-            c = export_timestamp(c)
-        elif name == "numero_produto":
-            c = int_text(c)
-        elif name == "quantidade":
-            c = decimal_text(c, 18, 4)
-        elif name == "valor_unitario":
-            c = decimal_text(c, 28, 10)
-        elif name == "valor_total":
-            c = decimal_text(c, 18, 2)
-        cols.append(c.alias(name))
-    return raw.select(*cols, *keep)
+    return raw.select(*(item_value(name, F.col(name)).alias(name) for name in schemas.ITEM_COLUMNS), *keep)
 
 
 # ----------------------------------------------------------------- current state

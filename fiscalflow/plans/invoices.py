@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fiscalflow.operators import invoices as inv
+from fiscalflow.operators import quality
 from fiscalflow.sources.tables import read_table
 
 DEFAULT_CITY = "são jerônimo do açaí"
@@ -74,6 +75,16 @@ def issuer_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv.issuer_revenue_growth(headers(spark, data_dir))
 
 
+def audit_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices whose access key, issuer, number, items or total contradict each other, with all their problems."""
+    return quality.audit_invoices(headers(spark, data_dir), items(spark, data_dir))
+
+
+def profile_invoice_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, unreadable and distinct values of every column in every monthly lot."""
+    return quality.profile_lots(headers(spark, data_dir), items(spark, data_dir))
+
+
 def invoice_event_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv.invoice_event_history(headers(spark, data_dir))
 
