@@ -97,9 +97,24 @@ def decode_utf8_dropping_invalid(content: Column) -> Column:
 # ------------------------------------------------------------------ NF-e XML
 
 _INF_NFE = "ide STRUCT<dhEmi: STRING>, emit STRUCT<CNPJ: STRING>, total STRUCT<ICMSTot: STRUCT<vNF: STRING>>"
-NFE_XML_SCHEMA = (
-    f"NFe STRUCT<infNFe: STRUCT<{_INF_NFE}>>, infNFe STRUCT<{_INF_NFE}>, _corrupt_record STRING"
-)
+# Elements of an item's ``prod`` -> item columns.
+NFE_ITEM_FIELDS = {
+    "cProd": "codigo_produto",
+    "xProd": "descricao_produto",
+    "NCM": "codigo_ncm_sh",
+    "CFOP": "cfop",
+    "qCom": "quantidade",
+    "uCom": "unidade",
+    "vUnCom": "valor_unitario",
+    "vProd": "valor_total",
+}
+_DET = f"det ARRAY<STRUCT<_nItem: STRING, prod: STRUCT<{', '.join(f'{name}: STRING' for name in NFE_ITEM_FIELDS)}>>>"
+
+
+def _nfe_schema(inf_nfe: str) -> str:
+    return f"NFe STRUCT<infNFe: STRUCT<{inf_nfe}>>, infNFe STRUCT<{inf_nfe}>, _corrupt_record STRING"
+
+
 # Comments, instructions and a document type may stand around the root element, and
 # character data within it may look like any of them or like elements.
 _AROUND_ROOT = r"(?s)<!\[CDATA\[.*?\]\]>|<!--.*?-->|<\?.*?\?>|<!DOCTYPE[^\[>]*(?:\[.*?\]\s*)?>"
@@ -108,9 +123,17 @@ _CLOSING_NAME = r"</(?:[A-Za-z_][\w.-]*:)?([A-Za-z_][\w.-]*)\s*>\s*\z"
 _EMPTY_ROOT = r"^\s*<[^<>]*/>\s*\z"
 
 
-def nfe_fields(content: Column) -> Column:
+def _item_texts(det: Column) -> Column:
+    """One item's columns as trimmed text; a missing or empty element is null."""
+    texts = {"numero_produto": det["_nItem"]} | {column: det["prod"][name] for name, column in NFE_ITEM_FIELDS.items()}
+    return F.struct(*(F.nullif(F.trim(text), F.lit("")).alias(column) for column, text in texts.items()))
+
+
+def nfe_fields(content: Column, items: bool = False) -> Column:
     """Struct ``(ok, cnpj, dh_emi, data_emissao, valor_total)`` read from NF-e XML bytes.
 
+    With ``items`` also ``itens``: the texts of every item, in document order.
+
     ``ok`` is false when the text is not well-formed (the parser's corrupt
     record, or content after the root element) or the root is neither
     ``nfeProc`` nor ``NFe``.  Namespaces and prefixes are ignored.
@@ -123,7 +146,7 @@ def nfe_fields(content: Column) -> Column:
     once = F.regexp_count(bare, F.concat(F.lit(r"<(?:[A-Za-z_][\w.-]*:)?"), root, F.lit(r"[\s/>]"))) == 1
     parsed = F.from_xml(
         text,
-        NFE_XML_SCHEMA,
+        _nfe_schema(f"{_INF_NFE}, {_DET}" if items else _INF_NFE),
         {
             "ignoreNamespace": "true",
             "mode": "PERMISSIVE",
@@ -147,6 +170,7 @@ def nfe_fields(content: Column) -> Column:
         F.when(ok, dh).alias("dh_emi"),
         F.when(ok, iso_date(F.substring(F.trim(dh), 1, 10))).alias("data_emissao"),
         F.when(ok, decimal_text(amount, 18, 2)).alias("valor_total"),
+        *([F.when(ok, F.transform(inf["det"], _item_texts)).alias("itens")] if items else []),
     )
 
 

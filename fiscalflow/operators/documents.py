@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fiscalflow.functions.documents import (
+    NFE_ITEM_FIELDS,
     classify_expense,
     decode_utf8_dropping_invalid,
     document_kind,
@@ -30,6 +31,7 @@ from fiscalflow.functions.documents import (
     parse_reply_col,
 )
 from fiscalflow.functions.values import br_date, decimal_text, iso_date, is_valid_br_date
+from fiscalflow.operators.invoices import item_value
 from fiscalflow.session import cap_arrow_batches, ship_package
 from fiscalflow.sources.fs import full_uri
 
@@ -87,6 +89,32 @@ def extract_nfe_fields(docs: DataFrame) -> DataFrame:
     )
 
 
+def read_nfe_documents(docs: DataFrame) -> DataFrame:
+    """Every XML upload with its content hash, its invoice fields and the texts of its items."""
+    routed = read_documents(docs).filter(F.col("kind") == "xml")
+    read = routed.select("upload_id", "arrived_at", fingerprint(F.col("content")).alias("imagem_hash"), nfe_fields(F.col("content"), items=True).alias("f"))
+    return read.select(
+        "upload_id", "arrived_at", "imagem_hash", "f.ok", F.col("f.cnpj").alias("cnpj_emitente"), "f.data_emissao", "f.valor_total", "f.itens"
+    )
+
+
+def first_of_each_content(read: DataFrame) -> DataFrame:
+    """The well-formed documents of :func:`read_nfe_documents`, each content once: its earliest upload."""
+    good = read.filter("ok")
+    first = good.groupBy("imagem_hash").agg(F.min(F.struct("arrived_at", "upload_id")).alias("first"))
+    return good.join(first.select("first.upload_id"), "upload_id", "left_semi")
+
+
+def nfe_item_rows(documents: DataFrame) -> DataFrame:
+    """One typed row per item, with its place in the document (from 1); a document without items has none."""
+    rows = documents.select("upload_id", "cnpj_emitente", "data_emissao", F.posexplode("itens").alias("posicao", "item"))
+    columns = ["numero_produto", *NFE_ITEM_FIELDS.values()]
+    return rows.select(
+        "upload_id", (F.col("posicao") + 1).alias("posicao"), "cnpj_emitente", "data_emissao",
+        *(item_value(name, F.col(f"item.{name}")).alias(name) for name in columns),
+    )
+
+
 def nfe_issue_texts(docs: DataFrame) -> DataFrame:
     """The raw ``dhEmi`` text of each well-formed NF-e document."""
     routed = read_documents(docs).filter(F.col("kind") == "xml")

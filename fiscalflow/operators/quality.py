@@ -22,10 +22,11 @@ IDENTITY = (7, 28)
 
 def is_access_key(key: Column) -> Column:
     """44 digits of which the last is the check digit of the others (weights 2 to 9 from the right, modulo 11)."""
+    weights = F.array(*(F.lit(2 + (42 - at) % 8) for at in range(43)))
     # ``ascii`` reads any character, so that no malformed key fails a cast.
-    digit = [F.ascii(F.substring(key, at + 1, 1)) - 48 for at in range(44)]
-    rest = sum((digit[at] * (2 + (42 - at) % 8) for at in range(43)), F.lit(0)) % 11
-    return key.rlike(r"^[0-9]{44}\z") & (digit[43] == F.when(rest < 2, 0).otherwise(11 - rest))
+    parts = F.zip_with(F.split(F.substring(key, 1, 43), ""), weights, lambda digit, weight: (F.ascii(digit) - 48) * weight)
+    check = F.aggregate(parts, F.lit(0), lambda a, b: a + b, lambda total: F.when(total % 11 < 2, 0).otherwise(11 - total % 11))
+    return key.rlike(r"^[0-9]{44}\z") & (F.ascii(F.substring(key, 44, 1)) - 48 == check)
 
 
 def _number(c: Column) -> Column:

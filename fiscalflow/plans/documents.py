@@ -19,7 +19,7 @@ from fiscalflow.operators import documents as ops
 from fiscalflow.operators import registry as reg
 from fiscalflow.plans import intake
 from fiscalflow.session import run_dir
-from fiscalflow.sources.tables import VersionedTable, read_table, stage
+from fiscalflow.sources.tables import VersionedTable, VersionedTables, read_table, stage
 
 RECORDED = ("reply",)
 
@@ -56,6 +56,24 @@ def extract_nfe_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.extract_nfe_fields(uploads(spark, data_dir))
 
 
+def load_nfe_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Item rows of every distinct NF-e document among the uploads.
+
+    Writes three tables together under ``out_dir``: ``notas`` (one row per document),
+    ``itens`` and ``rejeitados`` (uploads that are no well-formed NF-e). The bytes are
+    read and parsed once. Loading again replaces the tables by equal ones.
+    """
+    read = stage(ops.read_nfe_documents(uploads(spark, data_dir)), run_dir(spark, "nfe"))
+    documents = ops.first_of_each_content(read)
+    store = VersionedTables(spark, out_dir or run_dir(spark, "nfe_tables"))
+    store.publish({
+        "notas": documents.select("upload_id", "imagem_hash", "cnpj_emitente", "data_emissao", "valor_total"),
+        "itens": ops.nfe_item_rows(documents),
+        "rejeitados": read.filter(~F.col("ok")).select("upload_id", "imagem_hash"),
+    })
+    return store.read("itens")
+
+
 def classify_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.classify_expenses(uploads(spark, data_dir))
 

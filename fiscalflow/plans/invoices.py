@@ -6,11 +6,15 @@ Each job takes ``(spark, data_dir)``: ``data_dir`` holds ``nf_headers`` and
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fiscalflow.operators import invoices as inv
-from fiscalflow.operators import quality
-from fiscalflow.sources.tables import read_table
+from fiscalflow.operators import ncm, quality, sharing
+from fiscalflow.session import run_dir
+from fiscalflow.sources.tables import read_table, stage
 
 DEFAULT_CITY = "são jerônimo do açaí"
 
@@ -85,6 +89,36 @@ def profile_invoice_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.profile_lots(headers(spark, data_dir), items(spark, data_dir))
 
 
+def anonymize_invoices(spark: SparkSession, data_dir: str, secret: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Header rows without private persons; the items' copy is written to ``itens`` under ``out_dir``.
+
+    The same ``secret`` gives the same substitutes in every run. Without one, each run
+    makes its own and forgets it, so that its copies join each other but no others.
+    """
+    secret, out = secret or secrets.token_hex(32), out_dir or run_dir(spark, "anonymous")
+    heads, lines = headers(spark, data_dir), items(spark, data_dir)
+    # Written first: Spark then knows how small it is and need not shuffle the tables to join it.
+    mixed = stage(sharing.mixed_keys(heads, lines), run_dir(spark, "mixed_keys"))
+    sharing.anonymize(lines, mixed, secret).write.parquet(f"{out}/itens")
+    return sharing.anonymize(heads, mixed, secret)
+
+
+def suggest_ncm_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A product code for every item line exported without one, learned from all lines that have one.
+
+    How many lines get their code back when a tenth is held out of learning is
+    written per code to ``acuracia`` under ``out_dir``.
+    """
+    out = out_dir or run_dir(spark, "ncm")
+    lines = stage(ncm.description_lines(items(spark, data_dir)), run_dir(spark, "ncm_lines"))
+    coded = lines.where(F.col(ncm.CODE).isNotNull())
+    learned, measured = coded.where(~ncm.held_out()), coded.where(ncm.held_out())
+    trial = stage(ncm.learn(learned), run_dir(spark, "ncm_trial"))
+    ncm.accuracy(ncm.suggest(measured, trial), learned).write.parquet(f"{out}/acuracia")
+    model = stage(ncm.learn(coded), run_dir(spark, "ncm_model"))
+    return ncm.suggest(lines.where(F.col(ncm.CODE).isNull()), model).drop(ncm.CODE)
+
+
 def invoice_event_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv.invoice_event_history(headers(spark, data_dir))
 
