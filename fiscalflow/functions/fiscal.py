@@ -8,19 +8,16 @@ from pyspark.sql import functions as F
 
 from fiscalflow.functions.values import br_date, decimal_text, iso_date
 
-# Weights of the two mod-11 CNPJ check digits (digit 13 over digits 1-12,
-# digit 14 over digits 1-13).
-CNPJ_WEIGHTS_1 = [5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2]
-CNPJ_WEIGHTS_2 = [6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2]
+def digit_at(digits: Column, at: int) -> Column:
+    """The digit at a place (from 1) as a number; any other text gives some number, never an error."""
+    return F.ascii(F.substring(digits, at, 1)) - 48
 
 
-def _check_digit(digits: Column, weights: list[int]) -> Column:
-    total = sum(
-        (F.substring(digits, i + 1, 1).cast("int") * w for i, w in enumerate(weights)),
-        F.lit(0),
-    )
-    r = total % 11
-    return F.when(r < 2, F.lit(0)).otherwise(11 - r)
+def check_digit(digits: Column, count: int) -> Column:
+    """Modulo-11 check digit of the first ``count`` digits, weighted 2 to 9 over and over from the right."""
+    weights = F.array(*(F.lit(2 + (count - 1 - at) % 8) for at in range(count)))
+    parts = F.zip_with(F.split(F.substring(digits, 1, count), ""), weights, lambda digit, weight: (F.ascii(digit) - 48) * weight)
+    return F.aggregate(parts, F.lit(0), lambda a, b: a + b, lambda total: F.when(total % 11 < 2, 0).otherwise(11 - total % 11))
 
 
 def cnpj_digits(c: Column) -> Column:
@@ -33,13 +30,8 @@ def is_valid_cnpj(c: Column) -> Column:
     Null is invalid.  Pure column arithmetic: no Python evaluation.
     """
     d = cnpj_digits(c)
-    ok = (
-        (F.length(d) == 14)
-        & (d != "00000000000000")
-        & (F.substring(d, 13, 1).cast("int") == _check_digit(d, CNPJ_WEIGHTS_1))
-        & (F.substring(d, 14, 1).cast("int") == _check_digit(d, CNPJ_WEIGHTS_2))
-    )
-    return F.coalesce(F.when(F.length(d) == 14, ok), F.lit(False))
+    checked = (digit_at(d, 13) == check_digit(d, 12)) & (digit_at(d, 14) == check_digit(d, 13))
+    return F.coalesce((F.length(d) == 14) & (d != "00000000000000") & checked, F.lit(False))
 
 
 def br_to_iso(c: Column) -> Column:

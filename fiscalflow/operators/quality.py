@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fiscalflow import schemas
-from fiscalflow.functions.fiscal import cnpj_digits, is_valid_cnpj
+from fiscalflow.functions.fiscal import check_digit, cnpj_digits, digit_at, is_valid_cnpj
 from fiscalflow.functions.values import export_timestamp
 from fiscalflow.operators.invoices import KEY, header_item_reconciliation, header_value, item_value
 
@@ -22,11 +22,7 @@ IDENTITY = (7, 28)
 
 def is_access_key(key: Column) -> Column:
     """44 digits of which the last is the check digit of the others (weights 2 to 9 from the right, modulo 11)."""
-    weights = F.array(*(F.lit(2 + (42 - at) % 8) for at in range(43)))
-    # ``ascii`` reads any character, so that no malformed key fails a cast.
-    parts = F.zip_with(F.split(F.substring(key, 1, 43), ""), weights, lambda digit, weight: (F.ascii(digit) - 48) * weight)
-    check = F.aggregate(parts, F.lit(0), lambda a, b: a + b, lambda total: F.when(total % 11 < 2, 0).otherwise(11 - total % 11))
-    return key.rlike(r"^[0-9]{44}\z") & (F.ascii(F.substring(key, 44, 1)) - 48 == check)
+    return key.rlike(r"^[0-9]{44}\z") & (digit_at(key, 44) == check_digit(key, 43))
 
 
 def _number(c: Column) -> Column:
