@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import os
 from collections.abc import Callable, Iterable, Iterator
 
@@ -28,6 +30,16 @@ _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _POWERS = {}
 
 
+def free_unused_memory() -> None:
+    """Give back what this Python worker has freed; its allocators would keep it while other tasks need memory."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library keeps memory this way, and only it has the function.
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 Work = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
@@ -57,6 +69,7 @@ def map_docs(docs: DataFrame, work: Work, schema: str, *columns: str, carry: Ite
             for name in along:
                 batch = batch.append_column(name, taken[0].column(name))
             yield batch
+        free_unused_memory()
 
     return docs.select(F.col("doc_id").cast("long"), "text", *(f"`{name}`" for name in more)).mapInArrow(run, schema + types)
 
