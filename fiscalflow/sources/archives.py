@@ -12,16 +12,18 @@ from __future__ import annotations
 import csv
 import io
 import os
+import shutil
 import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fiscalflow.session import ship_package
+from fiscalflow.session import ship_package, whole_executor
 
 PACKED_SCHEMA = "archive string, member string, method int, crc long, packed binary"
 MEMBER_SCHEMA = "archive string, member string, content binary"
@@ -56,7 +58,7 @@ def _packed_members(content: bytes, suffixes: tuple[str, ...]) -> Iterator[tuple
 class _Unpacked(io.RawIOBase):
     """The bytes of a member, unpacked as they are read; fails at the end if their checksum is wrong."""
 
-    def __init__(self, member: str, method: int, crc: int, packed: bytes):
+    def __init__(self, member: str, method: int, crc: int, packed: bytes | pa.Buffer):
         self.member, self.crc, self.sum = member, crc, 0
         self.packed, self.at = memoryview(packed), 0
         self.inflate = zlib.decompressobj(-15) if method == zipfile.ZIP_DEFLATED else None
@@ -81,6 +83,14 @@ class _Unpacked(io.RawIOBase):
         return len(data)
 
 
+def _whole(member: _Unpacked) -> pa.Array:
+    """All bytes of a member as a column of one value, without a second copy of them."""
+    content = io.BytesIO()
+    shutil.copyfileobj(member, content, _CHUNK)
+    ends = pa.array([0, content.tell()], pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), 1, [None, ends, pa.py_buffer(content.getbuffer())])
+
+
 def packed_members(archives: DataFrame, *suffixes: str) -> DataFrame:
     """Packed bytes of each top-level member that ends with one of ``suffixes`` (case-sensitive), dealt out member by member."""
     ship_package(archives.sparkSession)
@@ -99,13 +109,14 @@ def packed_members(archives: DataFrame, *suffixes: str) -> DataFrame:
 def unpack_archives(archives: DataFrame, suffix: str = ".csv") -> DataFrame:
     """``(archive, member, content)`` for each top-level member ending with ``suffix`` (case-sensitive)."""
 
-    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.itertuples():
-                content = io.BufferedReader(_Unpacked(row.member, row.method, row.crc, row.packed)).read()
-                yield pd.DataFrame([(row.archive, row.member, content)], columns=["archive", "member", "content"])
+            for archive, member, method, crc, packed in zip(*batch.columns):
+                content = _whole(_Unpacked(member.as_py(), method.as_py(), crc.as_py(), packed.as_buffer()))
+                yield pa.RecordBatch.from_arrays([pa.array([archive.as_py()]), pa.array([member.as_py()]), content], ["archive", "member", "content"])
 
-    return packed_members(archives, suffix).mapInPandas(unpack, MEMBER_SCHEMA)
+    # Spark copies the bytes of a row several times on their way to a file.
+    return packed_members(archives, suffix).mapInArrow(unpack, MEMBER_SCHEMA, profile=whole_executor(archives.sparkSession))
 
 
 def archived_csv_rows(archives: DataFrame, labels: dict[str, list[str]]) -> DataFrame:
@@ -122,7 +133,7 @@ def archived_csv_rows(archives: DataFrame, labels: dict[str, list[str]]) -> Data
         for batch in batches:
             for row in batch.itertuples():
                 wanted = next(own for suffix, own in labels.items() if row.member.endswith(suffix))
-                text = io.TextIOWrapper(io.BufferedReader(_Unpacked(row.member, row.method, row.crc, row.packed)), "utf-8-sig", newline="")
+                text = io.TextIOWrapper(io.BufferedReader(_Unpacked(row.member, row.method, row.crc, row.packed), _CHUNK), "utf-8-sig", newline="")
                 lines = csv.reader(text)
                 header = next(lines, [])
                 places = [header.index(label) if label in header else None for label in wanted]

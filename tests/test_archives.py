@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fiscalflow import schemas
 from fiscalflow.plans import ingest
+from fiscalflow.sources import archives
 from fiscalflow.sources.archives import archived_csv_rows, packed_members, read_archives, unpack_archives
 
 
@@ -55,3 +56,35 @@ def test_a_damaged_member_fails_the_load_and_leaves_the_tables(spark, tmp_path):
         ingest.load_archives(spark.createDataFrame([("a.zip", good.replace(b"777", b"778", 1))], files), str(tmp_path))
     again = ingest.VersionedTables(spark, str(tmp_path)).read("headers")
     assert [row["chave_acesso"] for row in again.collect()] == ["7" * 44]
+
+
+def test_a_member_is_unpacked_without_a_second_copy():
+    """A repetitive member made up for the test."""
+    import tracemalloc
+    import zlib
+
+    text = b"0123456789abcdef" * 2_000_000
+    packer = zlib.compressobj(wbits=-15)
+    packed = packer.compress(text) + packer.flush()
+    tracemalloc.start()
+    try:
+        content = archives._whole(archives._Unpacked("a.csv", zipfile.ZIP_DEFLATED, zlib.crc32(text), packed))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 1.5 * len(text)
+    assert content.to_pylist() == [text]
+
+
+def test_on_a_cluster_an_executor_unpacks_one_member_at_a_time():
+    """Settings of a cluster made up for the test; no session is started for them."""
+    from types import SimpleNamespace
+
+    from fiscalflow.session import whole_executor
+
+    def needs(master, **conf):
+        profile = whole_executor(SimpleNamespace(sparkContext=SimpleNamespace(master=master, getConf=lambda: {f"spark.executor.{k}": v for k, v in conf.items()})))
+        return profile and profile.taskResources["cpus"].amount
+
+    assert needs("yarn", cores="5") == needs("local-cluster[2,5,1024]") == 5
+    assert needs("local[8]", cores="5") is None and needs("yarn") is None
