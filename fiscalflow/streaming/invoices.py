@@ -41,7 +41,9 @@ def _append_batch(store: VersionedTable, files: VersionedTable, typed, checkpoin
         if store.find_tag(tag) is None:
             if files.exists():
                 batch = batch.join(files.read(), FILE, "left_anti")
-            store.append(with_issue_month(typed(batch, (FILE,))), tag=tag, partition_by=(MONTH,))
+            # A file is read by one task; writing by month sorts its rows, which several tasks share.
+            rows = with_issue_month(typed(batch, (FILE,))).hint("rebalance", "chave_acesso")
+            store.append(rows, tag=tag, partition_by=(MONTH,))
         if files.find_tag(tag) is None:
             files.append(store.read_version(store.find_tag(tag)).select(FILE).distinct(), tag=tag)
         for table in (store, files):
