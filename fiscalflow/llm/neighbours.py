@@ -1,10 +1,10 @@
 """Approximate nearest neighbours by counting collisions on random projections.
 
 Every vector is projected on random lines and each line's values are sorted. A
-query opens a window around its own value on every line, and vectors in enough of
-the windows are compared with it exactly. While those found are farther away than
-such windows show reliably, the windows widen; wider windows only count what is new
-in them. The vectors lie in blocks, each with its own sorted lines, and queries
+query opens a window around its own value on every line, and the vectors in most of
+the windows are compared with it exactly. The farthest of the best of them tells how
+wide the windows must be to show every nearer vector reliably: vectors in enough of
+those windows are compared too, and no others. The vectors lie in blocks, each with its own sorted lines, and queries
 visit all blocks, so no task holds more than a block and a share of the queries.
 """
 
@@ -22,11 +22,14 @@ from pyspark.sql import functions as F
 from fiscalflow.llm.texts import stored
 from fiscalflow.session import ship_package
 
-LINES = 64
+# At most 255, as windows are counted in single bytes. Fewer lines tell near and far vectors apart less well.
+LINES = 240
 # A vector is compared if it lies in this share of a query's windows.
 THRESHOLD = 0.75
 # Chance that a neighbour as far as the last one found has been compared when a search ends.
-CERTAINTY = 0.97
+CERTAINTY = 0.9985
+# Vectors compared first, for each neighbour wanted.
+FIRST = 8
 BLOCK, QUERIES = 4096, 2048
 
 
@@ -36,7 +39,7 @@ def _reach() -> float:
     for _ in range(40):
         width = (low + high) / 2
         share = erf(width / sqrt(2))
-        spare = 2 * sqrt(share * (1 - share) / LINES)  # about two deviations below the mean
+        spare = 3 * sqrt(share * (1 - share) / LINES)  # about three deviations below the mean
         low, high = (width, high) if share - spare < THRESHOLD else (low, width)
     return high
 
@@ -44,29 +47,48 @@ def _reach() -> float:
 def search(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, own: np.ndarray, k: int, seed: int = 5) -> list:
     """For each query the ids and distances of its ``k`` nearest vectors but itself, nearest first."""
     lines = np.random.default_rng(seed).normal(size=(vectors.shape[1], LINES))
-    values, places = (vectors @ lines).T, (queries @ lines)
+    values, places = (vectors @ lines).T, (queries @ lines).T
     order = np.argsort(values, axis=1)
-    values, reach, results = np.take_along_axis(values, order, 1), _reach(), []
-    for query, place, me in zip(queries, places, own, strict=True):
-        counts, compared = np.zeros(len(vectors), int), ids == me
-        low = high = [int(np.searchsorted(line, at)) for line, at in zip(values, place, strict=True)]
-        found, distances = np.zeros(0, int), np.zeros(0)
-        half = 0.25 * float(np.median(np.abs(values - place[:, None])))
-        while True:
-            new_low = [int(np.searchsorted(line, at - half)) for line, at in zip(values, place, strict=True)]
-            new_high = [int(np.searchsorted(line, at + half, "right")) for line, at in zip(values, place, strict=True)]
-            fresh = [part for row, a, b, c, d in zip(order, new_low, low, high, new_high, strict=True) for part in (row[a:b], row[c:d])]
-            counts += np.bincount(np.concatenate(fresh), minlength=len(vectors))
-            low, high = new_low, new_high
-            close = np.flatnonzero((counts >= THRESHOLD * LINES) & ~compared)
-            compared[close] = True
-            found = np.concatenate((found, close))
-            distances = np.concatenate((distances, np.sqrt(((vectors[close] - query) ** 2).sum(1))))
-            best = np.lexsort((ids[found], distances))[:k]
-            found, distances = found[best], distances[best]
-            if compared.all() or len(found) == k and half >= reach * distances[-1]:
-                break
-            half = max(1.3 * half, 1e-12)
+    values = np.take_along_axis(values, order, 1)
+    # Small unsigned numbers: places below a window wrap round to large ones, so one comparison tells what is inside.
+    ranks = np.empty(order.shape, np.min_scalar_type(len(vectors)))
+    np.put_along_axis(ranks, order, np.arange(len(vectors), dtype=ranks.dtype)[None], 1)
+    shifted, inside = np.empty_like(ranks), np.empty(ranks.shape, bool)
+
+    def windows(half: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First rank and number of ranks in the window of each query (rows) on each line."""
+        low = np.array([np.searchsorted(line, at - half) for line, at in zip(values, places, strict=True)])
+        high = np.array([np.searchsorted(line, at + half, "right") for line, at in zip(values, places, strict=True)])
+        return low.T.astype(ranks.dtype), (high - low).T.astype(ranks.dtype)
+
+    def shared(low: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """In how many of a query's windows each vector lies."""
+        np.less(np.subtract(ranks, low[:, None], out=shifted), size[:, None], out=inside)
+        return np.add.reduce(inside.view(np.uint8), axis=0, dtype=np.uint8)
+
+    def closest(query: np.ndarray, some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        distances = np.sqrt(((vectors[some] - query) ** 2).sum(1))
+        best = np.lexsort((ids[some], distances))[:k]
+        return some[best], distances[best]
+
+    # Windows around half of the vectors: those in most of them show how far the k-th neighbour is at most.
+    middle = values[:, len(vectors) // 2]
+    half = np.median(np.abs(values[:, :: max(1, len(vectors) // 64)] - middle[:, None]))
+    firsts, farthest = [], np.zeros(len(queries))
+    for i, (query, me, low, size) in enumerate(zip(queries, own, *windows(np.full(len(queries), half)), strict=True)):
+        counts = shared(low, size)
+        counts[ids == me] = 0
+        some = np.argpartition(counts, -FIRST * k)[-FIRST * k :] if len(counts) > FIRST * k else np.arange(len(counts))
+        found, distances = closest(query, some[ids[some] != me])
+        firsts.append(found)
+        farthest[i] = distances[-1] if len(found) == k else np.inf
+    # Equal vectors may differ in the last digits of their projections.
+    half = _reach() * farthest + 1e-10 * np.sqrt((queries**2).sum(1))
+    results = []
+    for query, me, first, low, size in zip(queries, own, firsts, *windows(half), strict=True):
+        close = shared(low, size) >= THRESHOLD * LINES
+        close[first] = True
+        found, distances = closest(query, np.flatnonzero(close & (ids != me)))
         results.append((ids[found], distances))
     return results
 

@@ -204,3 +204,32 @@ def test_neighbours_reach_recall(spark):
         distances[query] = np.inf
         hits += len(found[query] & set(np.lexsort((np.arange(600), distances))[:5].tolist()))
     assert hits >= 90 and 7 in found[3] and max(found) < 20
+
+
+def test_neighbours_are_found_comparing_few_vectors():
+    """Vectors spread evenly over a sphere: the nearest are not much nearer than the others."""
+    compared = []
+
+    class Watched(np.ndarray):
+        def __getitem__(self, at):
+            if self is held:
+                compared.append(np.size(at))
+            return super().__getitem__(at)
+
+    plain = np.random.default_rng(4).normal(size=(4000, 64))
+    plain /= np.sqrt((plain**2).sum(1))[:, None]
+    held, ids = plain.view(Watched), np.arange(4000)
+    hits = 0
+    for query, (found, _) in enumerate(neighbours.search(held, ids, plain[:40], ids[:40], 10)):
+        distances = np.sqrt(((plain - plain[query]) ** 2).sum(1))
+        distances[query] = np.inf
+        hits += len({*found.tolist()} & {*np.argsort(distances)[:10].tolist()})
+    assert hits >= 380 and 0 < sum(compared) < 40 * 4000 / 2
+
+
+def test_equal_neighbours_come_by_id():
+    vectors = np.random.default_rng(6).normal(size=(900, 24))
+    vectors[300:700] = vectors[300]
+    ids = np.arange(900)[::-1]
+    (found, distances), = neighbours.search(vectors, ids, vectors[400:401], ids[400:401], 5)
+    assert found.tolist() == [200, 201, 202, 203, 204] and not distances.any()
