@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import string
 import struct
 import zlib
@@ -23,83 +24,112 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from fiscalflow.llm.texts import map_docs, stored, texts_of
 from fiscalflow.session import ship_package
 
 CAPACITY = 2048
 END = 0
-# Words after which a worker starts a new memory of ids, keeping the last one beside it, and pieces that one task numbers.
+# Parts of words after which a worker starts a new memory of ids, keeping the last one beside it, and pieces that one task numbers.
 KNOWN_WORDS = 300_000
 NUMBERED_AT_ONCE = 5000
 
 # All ASCII punctuation but ">", the last character of special tokens.
-_PUNCTUATION = string.punctuation.replace(">", "").encode()
+_PUNCTUATION = string.punctuation.replace(">", "")
+# Words of small Latin letters, which no normalising changes and no rule splits.
+_PLAIN = re.compile("[a-zß-öø-ÿ]+")
 
 
-def _core(word: bytes) -> bytes:
-    """A word without the punctuation after its last letter or digit, or the whole word if it ends otherwise.
+def _parts(words: pa.StringArray) -> pa.StringArray:
+    """Each word as two parts: up to its last letter or digit, and the punctuation after that.
 
-    A letter whose lower case is two characters may end in a mark that joins the punctuation.
+    A word that ends otherwise is a part of its own, followed by an empty one. So is one whose last
+    letter has a lower case of two characters, which may end in a mark that joins the punctuation.
     """
-    core = word.rstrip(_PUNCTUATION)
-    last = core.decode()[-1:]
-    return core if last.isalnum() and len(last.lower()) == 1 else word
+    cores = pc.ascii_rtrim(words, _PUNCTUATION)
+    last = pc.utf8_slice_codeunits(cores, -1).dictionary_encode()
+    parted = pa.array([c.isalnum() and len(c.lower()) == 1 for c in last.dictionary.to_pylist()], pa.bool_())
+    sizes = pc.binary_length(pc.if_else(parted.take(last.indices), cores, words)).to_numpy()
+    # The parts follow each other as the words do, so they share the words' characters.
+    cuts = np.zeros(2 * len(words) + 1, np.int32)
+    cuts[2::2] = np.cumsum(pc.binary_length(words).to_numpy())
+    cuts[1::2] = cuts[:-1:2] + sizes
+    return pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(cuts), words.buffers()[2])
+
+
+def _ids_of(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+    return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 class WordIds:
-    """Token ids of texts, looked up word by word.
+    """Token ids of texts, looked up once for each distinct word of a batch.
 
-    Valid for tokenizers that fold ASCII case, drop white space and never join
-    tokens across it, nor across a letter or digit and the punctuation after it.
+    Valid for byte-level tokenizers that fold ASCII case, keep letters together, drop
+    white space and never join tokens across it, nor across a letter or digit and the
+    punctuation after it.
     """
 
     def __init__(self, tokenizer: str):
         # Spark already runs a task per core; threads of the tokenizer's own would only compete.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.ids, self.older = Tokenizer.from_str(tokenizer), {}, {}
+        # The same vocabulary and merges, without the steps before them that plain words don't need.
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
+        ])
         suffix = json.loads(tokenizer)["model"]["end_of_word_suffix"]
-        self.last = np.array([number for token, number in self.tokenizer.get_vocab().items() if token.endswith(suffix)])
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(1 + max(vocabulary.values()), bool)
+        self.last[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
 
-    def _ids_of(self, texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def learn(self, words: set[bytes]) -> None:
-        """Add ``words``; those that are still known from before the last clearing aren't encoded again."""
-        self.ids.update((word, self.older[word]) for word in words if word in self.older)
-        cores = {word: _core(word) for word in words if word not in self.ids}
-        parts = {*cores.values(), *(word[len(core):] for word, core in cores.items())}
+    def learn(self, parts: list[str]) -> None:
+        """Add ``parts`` of words; those that are still known from before the last clearing aren't encoded again."""
         self.ids.update((part, self.older[part]) for part in parts if part in self.older)
-        new = [part.decode() for part in parts.difference(self.ids)]
+        plain, letters, alone = [], [], []
+        for part in parts:
+            if part not in self.ids:
+                (plain if _PLAIN.fullmatch(part) else letters if part.isalpha() else alone).append(part)
         # A word of letters has one token with the suffix, its last one, so many such words can go in one text.
-        alone, letters = [part for part in new if not part.isalpha()], [part for part in new if part.isalpha()]
-        for at in range(0, len(letters), 1000):
-            some = letters[at : at + 1000]
-            ids = np.array(self._ids_of(["\n".join(some)])[0], "<u4")
-            ends = (4 * np.flatnonzero(np.isin(ids, self.last)) + 4).tolist()
-            if len(ends) == len(some):
-                flat = ids.tobytes()
-                self.ids.update((part.encode(), flat[a:b]) for part, a, b in zip(some, [0, *ends], ends))
-            else:  # some letter is taken apart and ends a word early
-                alone += some
+        for tokenizer, words in ((self.plain, plain), (self.tokenizer, letters)):
+            for at in range(0, len(words), 200):
+                some = words[at : at + 200]
+                ids = np.array(_ids_of(tokenizer, ["\n".join(some)])[0], "<u4")
+                ends = (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
+                if len(ends) == len(some):
+                    flat = ids.tobytes()
+                    self.ids.update((part, flat[a:b]) for part, a, b in zip(some, [0, *ends], ends))
+                else:  # some letter is taken apart and ends a word early
+                    alone += some
         for at in range(0, len(alone), 5000):
             some = alone[at : at + 5000]
-            self.ids.update((part.encode(), struct.pack(f"<{len(x)}I", *x)) for part, x in zip(some, self._ids_of(some), strict=True))
-        self.ids.update((word, self.ids[core] + self.ids[word[len(core):]]) for word, core in cores.items() if core != word)
+            found = _ids_of(self.tokenizer, some)
+            self.ids.update((part, struct.pack(f"<{len(x)}I", *x)) for part, x in zip(some, found, strict=True))
+
+    def _look_up(self, words: pa.StringArray) -> pa.LargeBinaryArray:
+        """The ids of each word."""
+        found = _parts(words).dictionary_encode()
+        parts = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self.ids) > KNOWN_WORDS:
+            self.ids, self.older = {}, self.ids
+        known = [*map(self.ids.get, parts)]
+        self.learn([part for part, own in zip(parts, known) if own is None])
+        known = [self.ids[part] if own is None else own for part, own in zip(parts, known)]
+        ids = pa.array(known, pa.large_binary()).take(found.indices)
+        return pc.binary_join_element_wise(ids[::2], ids[1::2], pa.scalar(b"", pa.large_binary()))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
-        raw = [text.encode() for text in texts]
+        raw = pa.array(texts, pa.string())
         # Special tokens count only as they are written, so a text that may hold one keeps its case.
-        words = [(text if b"<|" in text else text.lower()).split() for text in raw]
-        if len(self.ids) > KNOWN_WORDS:
-            self.ids, self.older = {}, self.ids
-        if new := {word for own in words for word in own if word not in self.ids}:
-            self.learn(new)
-        return [b"".join(map(self.ids.__getitem__, own)) for own in words]
+        words = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(raw, "<|"), raw, pc.ascii_lower(raw)))
+        found = words.values.dictionary_encode()
+        ids = self._look_up(found.dictionary).take(found.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), pa.scalar(b"", pa.large_binary())).to_pylist()
 
 
 def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:

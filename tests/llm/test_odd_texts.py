@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 import time
+from collections import Counter
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -60,6 +62,32 @@ def test_word_ids_match_the_tokenizer_on_odd_words():
         assert own == b"".join(number.to_bytes(4, "little") for number in expected), text
 
 
+def test_repeated_words_are_looked_up_together():
+    asked = Counter()
+
+    class Watched(dict):
+        def __contains__(self, part):
+            asked[part] += 1
+            return super().__contains__(part)
+
+        def __getitem__(self, part):
+            asked[part] += 1
+            return super().__getitem__(part)
+
+        def get(self, part, default=None):
+            asked[part] += 1
+            return super().get(part, default)
+
+    known = packing.WordIds(read_tokenizer("word_bpe_49k.json"))
+    known.ids = Watched()
+    texts = ["Größe, größe! çà\u00a0là", "", "\tGRöße... 12 größe", "привет größe"]
+    ids = known.encode(texts * 500)
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(own, "<u4").tolist() for own in ids] == expected * 500
+    assert asked and max(asked.values()) < 10
+
+
 def test_words_that_end_in_nul_characters_differ(spark):
     words = [f"w{k}" for k in range(13)]
     rows = [(1, " ".join(words)), (2, " ".join(f"{word}\0" for word in words)), (3, " ".join(words))]
